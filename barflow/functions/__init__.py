@@ -2,6 +2,6 @@
 
 Each function takes column names and returns Spark SQL expression text, ready for ``selectExpr``, ``where``
 or ``pyspark.sql.functions.expr``. A whole formula then reaches the JVM in one call; built from ``Column``
-objects it takes thousands, which is longer than a small query runs. Values that come from users or from
-data never go into this text: operators pass those as literals.
+objects it takes thousands, which is longer than a small query runs. Symbols, dates and other values from
+users or data never go into this text: operators pass those as literal columns.
 """

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barflow import schemas
 from barflow.functions import indicators as formulas
 from barflow.functions.fixed_point import to_decimal, to_ticks
+from barflow.functions.sql_text import identifier
 
 # Forty years of trading days; the integer formulas are exact up to here.
 MAX_PERIOD = 10_000
@@ -98,7 +99,7 @@ def _over_frames(
     so_far = f"OVER ({history} ROWS UNBOUNDED PRECEDING)"
     before = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     lags = sorted({1, *averaged, rsi_period, rsi_period + 1})
-    kept = [f"`{name}`" for name in bars.columns if name not in indicators]
+    kept = [identifier(name) for name in bars.columns if name not in indicators]
     return (
         bars.selectExpr("*", f"{to_ticks('close')} AS _close_0")
         .selectExpr(
