@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
+from barflow.sources.folders import Folder
 
 LAYOUTS = {
     "watchlist": schemas.WATCHLIST,
@@ -13,6 +14,9 @@ LAYOUTS = {
     "symbol_colours": schemas.SYMBOL_COLOURS,
 }
 
+# Spark gives a scan task at least 4 MB by default. With less than this per core, most cores would be idle.
+_SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**19
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the named table lies in ``data_dir``."""
@@ -22,3 +26,20 @@ def dataset_path(data_dir: str, name: str) -> str:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table against its declared schema, so that no footer is opened while planning."""
     return spark.read.schema(LAYOUTS[name]).parquet(dataset_path(data_dir, name))
+
+
+def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the named table on disk."""
+    return Folder(spark, dataset_path(data_dir, name)).size()
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``payloads`` or ``raw_bars``, dealt out over all cores if it is too small to be split by the scan.
+
+    Their text compresses tenfold, so a few megabytes are seconds of parsing. A larger table is not shuffled.
+    """
+    table = read_dataset(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if dataset_bytes(spark, data_dir, name) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return table.repartition(cores, "arrival_seq")
+    return table
