@@ -64,7 +64,7 @@ GOLD_METRICS_SQL = analysis_sql("stock_prices")
 def sma_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-bar moving average of every bar: the fast line of the trading signal."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_moving_average(bars, 5).select(*BAR_KEY, "close", "Sma_5d")
+    return indicators.with_moving_average(bars, 5).selectExpr(*BAR_KEY, "close", "Sma_5d")
 
 
 SMA_5_SQL = f"SELECT symbol, date, close, Sma_5d FROM ({GOLD_METRICS_SQL})"
@@ -73,7 +73,7 @@ SMA_5_SQL = f"SELECT symbol, date, close, Sma_5d FROM ({GOLD_METRICS_SQL})"
 def sma_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-bar moving average of every bar: the slow line of the trading signal."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_moving_average(bars, 20).select(*BAR_KEY, "close", "Sma_20d")
+    return indicators.with_moving_average(bars, 20).selectExpr(*BAR_KEY, "close", "Sma_20d")
 
 
 SMA_20_SQL = f"SELECT symbol, date, close, Sma_20d FROM ({GOLD_METRICS_SQL})"
@@ -82,7 +82,7 @@ SMA_20_SQL = f"SELECT symbol, date, close, Sma_20d FROM ({GOLD_METRICS_SQL})"
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change of every close from its symbol's previous one."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_daily_return(bars).select(*BAR_KEY, "close", "daily_return")
+    return indicators.with_daily_return(bars).selectExpr(*BAR_KEY, "close", "daily_return")
 
 
 DAILY_RETURN_SQL = f"SELECT symbol, date, close, daily_return FROM ({GOLD_METRICS_SQL})"
@@ -91,7 +91,7 @@ DAILY_RETURN_SQL = f"SELECT symbol, date, close, daily_return FROM ({GOLD_METRIC
 def daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every bar's low to its high."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_daily_range(bars).select(*BAR_KEY, "high", "low", "daily_range")
+    return indicators.with_daily_range(bars).selectExpr(*BAR_KEY, "high", "low", "daily_range")
 
 
 DAILY_RANGE_SQL = f"SELECT symbol, date, high, low, daily_range FROM ({GOLD_METRICS_SQL})"
@@ -100,7 +100,7 @@ DAILY_RANGE_SQL = f"SELECT symbol, date, high, low, daily_range FROM ({GOLD_METR
 def signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buy, sell or hold state of every bar, with the two averages behind it."""
     averaged = indicators.with_moving_average(read_dataset(spark, data_dir, "stock_prices"), 5, 20)
-    return indicators.with_signal(averaged).select(*BAR_KEY, "Sma_5d", "Sma_20d", "signal")
+    return indicators.with_signal(averaged).selectExpr(*BAR_KEY, "Sma_5d", "Sma_20d", "signal")
 
 
 SIGNAL_SQL = f"SELECT symbol, date, Sma_5d, Sma_20d, signal FROM ({GOLD_METRICS_SQL})"
@@ -109,7 +109,7 @@ SIGNAL_SQL = f"SELECT symbol, date, Sma_5d, Sma_20d, signal FROM ({GOLD_METRICS_
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength of the fourteen returns before every bar."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_rsi(bars).select(*BAR_KEY, "close", "RSI_14d")
+    return indicators.with_rsi(bars).selectExpr(*BAR_KEY, "close", "RSI_14d")
 
 
 RSI_SQL = f"SELECT symbol, date, close, RSI_14d FROM ({GOLD_METRICS_SQL})"
@@ -118,7 +118,7 @@ RSI_SQL = f"SELECT symbol, date, close, RSI_14d FROM ({GOLD_METRICS_SQL})"
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve-bar average minus the twenty-six-bar average, for every bar."""
     bars = read_dataset(spark, data_dir, "stock_prices")
-    return indicators.with_macd(bars).select(*BAR_KEY, "close", "macd")
+    return indicators.with_macd(bars).selectExpr(*BAR_KEY, "close", "macd")
 
 
 MACD_SQL = f"SELECT symbol, date, close, macd FROM ({GOLD_METRICS_SQL})"
