@@ -31,8 +31,10 @@ def parse_price(text: str) -> str:
     # the cast. Text that still parses with an exponent appended has no padding or exponent of its own.
     looks_plain = f"{_starts_with_digit(text)} AND octet_length({text}) = length({text})"
     plain = f"if({looks_plain}, try_cast({text} || 'e0' AS {_PRICE}), NULL)"
-    # Rescaling a number like 1e-99999999 as a decimal would take minutes; as a double it is simply zero.
-    general = f"if({is_numeral(text)}, try_cast(if(double({text}) = 0, '0', {text}) AS {_PRICE}), NULL)"
+    # A wild exponent, as in 1e-99999999, makes the cast run for minutes or fail outright; a double shrugs.
+    size = f"abs(double({text}))"
+    tame = f"CASE WHEN {size} < 1e-9D THEN '0' WHEN {size} < 1e9D THEN {text} END"
+    general = f"if({is_numeral(text)}, try_cast({tame} AS {_PRICE}), NULL)"
     return f"coalesce({plain}, {general})"
 
 

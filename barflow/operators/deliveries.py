@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import validity
 from barflow.operators.cleaning import cast_bars
-from barflow.schemas import BAR_KEY, ENTRY_KEY, QUOTE_COLUMNS
+from barflow.schemas import BAR_COLUMNS, BAR_KEY, ENTRY_KEY, QUOTE_COLUMNS
 
 
 def _picked(pick: str, order: str, columns: Iterable[str] = QUOTE_COLUMNS) -> list[Column]:
@@ -23,6 +23,11 @@ def _picked(pick: str, order: str, columns: Iterable[str] = QUOTE_COLUMNS) -> li
     return [F.expr(f"{pick}({name}, {order}) AS {name}") for name in columns]
 
 
+def valid_entries(entries: DataFrame) -> DataFrame:
+    """Every storable entry as a typed bar, with its ``arrival_seq`` and ``pos``."""
+    return cast_bars(entries).where(validity.is_storable()).selectExpr(*BAR_COLUMNS, *ENTRY_KEY)
+
+
 def incoming_bars(entries: DataFrame) -> DataFrame:
     """The bar that each delivery gives for each symbol and date: its last entry, provided it is storable."""
     return (

@@ -11,9 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from barflow.functions import validity
-from barflow.operators.cleaning import cast_bars, rename_fields
-from barflow.operators.deliveries import last_wins
+from barflow.operators.cleaning import rename_fields
+from barflow.operators.deliveries import last_wins, valid_entries
 from barflow.operators.monitoring import hourly_health
 from barflow.plans.analysis import refresh_analysis
 from barflow.plans.loading import load_responses
@@ -30,8 +29,7 @@ def merge_latest_bars(raw_entries: DataFrame, table: YearlyTable) -> None:
 
     The table keeps each version's ``arrival_seq`` and ``pos``, so an older one that comes later cannot win.
     """
-    valid = cast_bars(rename_fields(raw_entries)).where(validity.is_storable())
-    updates = valid.selectExpr(*table.schema.names).persist()
+    updates = valid_entries(rename_fields(raw_entries)).persist()
     try:
         years = updates.selectExpr("collect_set(year(date))").first()[0]
         if years:

@@ -1,6 +1,7 @@
 """Small inputs for tests. Every symbol, price and response here is made up."""
 
 import json
+import random
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -65,3 +66,18 @@ def response(seq: int, symbol: str, text: str | None, status: int | None = 200,
 
 def entry(symbol: str | None, seq: int, number: int, pos: int = 0, **values: object) -> tuple:
     return symbol, seq, pos, str(day(number)), fields(**values)
+
+
+def dirty_archive(generator: random.Random) -> list[tuple]:
+    """Overlapping deliveries with a hot symbol, revisions, repeated dates, copies and unreadable values."""
+    symbols = ["HOT"] * 5 + ["hot", "HOT ", "ÅÖ", "", None, "ELEVENCHARS"]
+    rows = []
+    for seq in generator.sample(range(7_000_000_000, 7_000_000_900), 300):
+        symbol = generator.choice(symbols)
+        for pos in range(generator.randint(1, 8)):
+            date_text = generator.choice([None, "2024", *(str(day(60 * step)) for step in range(-5, 7))])
+            close = generator.choice(["10"] * 8 + ["10.00001", " 1e1", "11", "n/a", None])
+            values = generator.choice([fields(close)] * 12 + [fields(close, "0"), fields(close, "7"), None])
+            rows += [(symbol, seq, pos, date_text, values)] * generator.choice([1, 1, 1, 3])
+    generator.shuffle(rows)
+    return rows
