@@ -1,57 +1,54 @@
 """Reconciling overlapping deliveries of the same bars.
 
 A delivery is the set of entries that share an ``arrival_seq``. One symbol, one bar or one repeated row may
-make up much of the input, so rows are reduced by aggregations, which combine within each task before they
-shuffle, and windows only ever see groups of a known size.
+make up much of the input, so every step reduces its groups within each task before it shuffles them.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions import validity
 from barflow.operators.cleaning import cast_bars
+from barflow.operators.skew import first_per_group
 from barflow.schemas import BAR_COLUMNS, BAR_KEY, ENTRY_KEY, QUOTE_COLUMNS
 
 
-def _picked(pick: str, order: str, columns: Iterable[str] = QUOTE_COLUMNS) -> list[Column]:
-    """The columns of the row with the lowest or highest ``order``; rows that tie must be copies.
-
-    One aggregate per column keeps the state fixed-width. Picking a struct would force a sort.
-    """
-    return [F.expr(f"{pick}({name}, {order}) AS {name}") for name in columns]
+def keyed_entries(entries: DataFrame) -> DataFrame:
+    """The typed entries whose symbol and date name a bar, whatever the state of their prices and volume."""
+    keyed = cast_bars(entries).where(f"{validity.symbol_fits()} AND date IS NOT NULL")
+    return keyed.selectExpr(*BAR_COLUMNS, *ENTRY_KEY)
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:
     """Every storable entry as a typed bar, with its ``arrival_seq`` and ``pos``."""
-    return cast_bars(entries).where(validity.is_storable()).selectExpr(*BAR_COLUMNS, *ENTRY_KEY)
+    return keyed_entries(entries).where(validity.is_clean())
+
+
+def delivered_bars(keyed: DataFrame) -> DataFrame:
+    """:func:`incoming_bars` for entries that have been through :func:`keyed_entries` already."""
+    last = first_per_group(keyed, (*BAR_KEY, "arrival_seq"), order="pos DESC")
+    return last.where(validity.is_clean()).drop("pos")
 
 
 def incoming_bars(entries: DataFrame) -> DataFrame:
     """The bar that each delivery gives for each symbol and date: its last entry, provided it is storable."""
-    return (
-        cast_bars(entries)
-        .where(f"{validity.symbol_fits()} AND date IS NOT NULL")
-        .selectExpr("*", f"{validity.is_clean()} AS _clean")
-        .groupBy(*BAR_KEY, "arrival_seq")
-        .agg(*_picked("max_by", "pos", (*QUOTE_COLUMNS, "_clean")))
-        .where("_clean")
-        .drop("_clean")
-    )
+    return delivered_bars(keyed_entries(entries))
 
 
 def first_wins(bars: DataFrame, order: str = "arrival_seq") -> DataFrame:
-    """One bar per symbol and date, the first by ``order``, with the number of ``deliveries`` that had it."""
-    return bars.groupBy(*BAR_KEY).agg(
-        *_picked("min_by", order), F.expr(f"min({order}) AS {order}"), F.expr("count(*) AS deliveries")
-    )
+    """One bar per symbol and date, the first by ``order``, with the number of ``deliveries`` that had it.
+
+    No two bars of a key may share a value of ``order``.
+    """
+    # One aggregate per column keeps the state fixed-width; picking a struct would force a sort.
+    picked = [f"min_by({name}, {order}) AS {name}" for name in QUOTE_COLUMNS]
+    aggregates = [*picked, f"min({order}) AS {order}", "count(*) AS deliveries"]
+    return bars.groupBy(*BAR_KEY).agg(*map(F.expr, aggregates))
 
 
 def last_wins(bars: DataFrame) -> DataFrame:
     """One bar per symbol and date: the one with the highest ``arrival_seq``, then the highest ``pos``."""
-    ranked = bars.selectExpr("*", f"CAST(arrival_seq AS DECIMAL(19, 0)) * {2**32} + pos AS _rank")
-    return ranked.groupBy(*BAR_KEY).agg(*_picked("max_by", "_rank", (*QUOTE_COLUMNS, *ENTRY_KEY)))
+    return first_per_group(bars, BAR_KEY, order="arrival_seq DESC, pos DESC")
 
 
 def late_bars(incoming: DataFrame) -> DataFrame:

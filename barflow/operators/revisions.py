@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.deliveries import incoming_bars
-from barflow.operators.skew import arrival_block, has_group_over
+from barflow.operators.deliveries import delivered_bars, keyed_entries
+from barflow.operators.skew import arrival_block, groups_fit
 from barflow.schemas import BAR_KEY, QUOTE_COLUMNS
 
 _BLOCK_KEY = (*BAR_KEY, "block")
@@ -16,16 +16,16 @@ def revision_history(entries: DataFrame, max_window_rows: int = 250_000) -> Data
     ``version`` counts from 1, and a return to older values is a new version. A version held from ``from_seq``
     until just before ``to_seq``, which is null for the current one, and came in ``deliveries`` deliveries.
 
-    A first job counts the entries per bar. If any bar has more than ``max_window_rows``, runs are found within
+    A first job checks whether any bar may have over ``max_window_rows`` entries. If so, runs are found within
     stretches of arrivals and then joined up, so that no task has to go through one bar's whole history.
+    Otherwise a single shuffle and sort by bar does all the work.
     """
-    quotes = incoming_bars(entries).selectExpr(
-        *BAR_KEY, "arrival_seq", f"struct({', '.join(QUOTE_COLUMNS)}) AS quote"
-    )
-    if has_group_over(entries, ("symbol", "date_text"), max_window_rows):
-        versions = _join_up(_runs(quotes.withColumn("block", arrival_block(entries)), _BLOCK_KEY))
+    keyed = keyed_entries(entries)
+    if groups_fit(entries, ("symbol", "date_text"), max_window_rows):
+        versions = _runs(delivered_bars(keyed.repartition(*BAR_KEY)), BAR_KEY)
     else:
-        versions = _runs(quotes, BAR_KEY)
+        in_blocks = delivered_bars(keyed).withColumn("block", arrival_block(entries))
+        versions = _join_up(_runs(in_blocks, _BLOCK_KEY))
     return versions.selectExpr(*BAR_KEY, "version", "quote.*", "from_seq", "to_seq", "deliveries")
 
 
@@ -35,11 +35,12 @@ def as_of(history: DataFrame, arrival_seq: int) -> DataFrame:
     return history.where((F.col("from_seq") <= moment) & (F.isnull("to_seq") | (F.col("to_seq") > moment)))
 
 
-def _runs(quotes: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    """Collapse consecutive equal quotes within each group."""
+def _runs(bars: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    """Collapse consecutive bars with equal prices and volume within each group."""
     order = f"PARTITION BY {', '.join(group)} ORDER BY arrival_seq"
     return (
-        quotes.selectExpr(
+        bars.selectExpr(*group, "arrival_seq", f"struct({', '.join(QUOTE_COLUMNS)}) AS quote")
+        .selectExpr(
             "*",
             f"quote <=> lag(quote) OVER ({order}) AS repeats",
             f"row_number() OVER ({order}) AS place",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions import labels
+from barflow.operators.skew import first_per_group
 from barflow.schemas import BAR_COLUMNS
 
 # The line colour of a symbol that has none of its own.
@@ -32,10 +33,7 @@ def history(analysis: DataFrame) -> DataFrame:
 
 def latest_per_symbol(analysis: DataFrame) -> DataFrame:
     """Each symbol's own newest row, whichever date its history ends on."""
-    snapshot = analysis.selectExpr(
-        *SNAPSHOT_COLUMNS, "row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS _age"
-    )
-    return snapshot.where("_age = 1").drop("_age")
+    return first_per_group(analysis.selectExpr(*SNAPSHOT_COLUMNS), ["symbol"], order="date DESC")
 
 
 def distinct_symbols(bars: DataFrame) -> DataFrame:

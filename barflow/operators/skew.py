@@ -1,12 +1,24 @@
-"""Splitting groups that may be too large for one task."""
+"""Working with groups that may be too large for one task."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key that is not among this many hottest has under a thousandth of the rows, and needs no special care.
 _MAX_HOT_KEYS = 1000
+_COUNTING_CELLS = 16_384
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """The whole first row of each group.
+
+    Spark turns the filter on the rank into a limit that every task applies before the shuffle, so a group of
+    any size sends one row per task.
+    """
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def arrival_block(arrivals: DataFrame) -> Column:
@@ -17,12 +29,17 @@ def arrival_block(arrivals: DataFrame) -> Column:
     arrivals becomes a million groups of a million rows.
     """
     width = arrivals.selectExpr("ceil(sqrt(double(max(arrival_seq)) - min(arrival_seq) + 1))").scalar()
-    return F.call_function("div", F.col("arrival_seq"), width)
+    # A join on a nullable number would gain a null filter on one side, and its sides could not share a shuffle.
+    return F.coalesce(F.call_function("div", F.col("arrival_seq"), width), F.lit(0))
+
 
+def groups_fit(rows: DataFrame, group: Sequence[str], limit: int) -> bool:
+    """Whether it is certain that no group has more than ``limit`` rows. Runs a job that reads only the key.
 
-def has_group_over(rows: DataFrame, key: tuple[str, ...], limit: int) -> bool:
-    """Whether more than ``limit`` rows share a value of ``key``. Runs a job that reads only the key."""
-    return not rows.groupBy(*key).count().where(f"count > {int(limit)}").isEmpty()
+    Rows are counted by a hash of the key, which can only overstate a group and shuffles next to nothing.
+    """
+    cells = rows.groupBy(F.expr(f"pmod(hash({', '.join(group)}), {_COUNTING_CELLS})")).count()
+    return cells.selectExpr("coalesce(max(count), 0)").first()[0] <= limit
 
 
 def join_spreading_hot_keys(

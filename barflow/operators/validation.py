@@ -9,14 +9,15 @@ from barflow.functions.parsing import is_numeral
 from barflow.operators.cleaning import cast_bars
 from barflow.operators.responses import parse
 
-# The constraints that one row can break on its own. Only a price that failed to parse is looked at again.
-_UNTYPED_NUMERAL = is_numeral("{price}_text")
+# The constraints that one row can break on its own. The text of a price is examined only inside an ``if``:
+# joined by ``AND``, the pattern that two rules share would be lifted out and matched on every row.
+_NUMERAL = is_numeral("{price}_text")
 _ROW_RULES = {
     "symbol_null": "symbol IS NULL",
     "symbol_length": f"length(symbol) > {schemas.MAX_SYMBOL_LENGTH}",
     "date_null": "date IS NULL",
-    "price_null": validity.any_price("{price} IS NULL AND " + f"{_UNTYPED_NUMERAL} IS NOT TRUE"),
-    "price_range": validity.any_price("{price} IS NULL AND " + _UNTYPED_NUMERAL),
+    "price_null": validity.any_price(f"if({{price}} IS NULL, {_NUMERAL} IS NOT TRUE, false)"),
+    "price_range": validity.any_price(f"if({{price}} IS NULL, {_NUMERAL}, false)"),
     "volume_null": "volume IS NULL",
 }
 
