@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.deliveries import delivered_bars, keyed_entries
-from barflow.operators.skew import arrival_block, groups_fit
+from barflow.operators.deliveries import delivered_bars, incoming_bars, keyed_entries
+from barflow.operators.skew import arrival_block, find_large_groups
 from barflow.schemas import BAR_KEY, QUOTE_COLUMNS
 
 _BLOCK_KEY = (*BAR_KEY, "block")
@@ -16,16 +16,16 @@ def revision_history(entries: DataFrame, max_window_rows: int = 250_000) -> Data
     ``version`` counts from 1, and a return to older values is a new version. A version held from ``from_seq``
     until just before ``to_seq``, which is null for the current one, and came in ``deliveries`` deliveries.
 
-    A first job checks whether any bar may have over ``max_window_rows`` entries. If so, runs are found within
-    stretches of arrivals and then joined up, so that no task has to go through one bar's whole history.
-    Otherwise a single shuffle and sort by bar does all the work.
+    For most bars a single shuffle and sort does all the work. For those that a first job finds may have over
+    ``max_window_rows`` entries, runs are found within stretches of arrivals and then joined up, so that no
+    task has to go through such a bar's whole history.
     """
-    keyed = keyed_entries(entries)
-    if groups_fit(entries, ("symbol", "date_text"), max_window_rows):
-        versions = _runs(delivered_bars(keyed.repartition(*BAR_KEY)), BAR_KEY)
-    else:
-        in_blocks = delivered_bars(keyed).withColumn("block", arrival_block(entries))
-        versions = _join_up(_runs(in_blocks, _BLOCK_KEY))
+    is_hot = find_large_groups(entries, ("symbol", "date_text"), max_window_rows)
+    ordinary = entries.where(f"NOT {is_hot}") if is_hot else entries
+    versions = _runs(delivered_bars(keyed_entries(ordinary).repartition(*BAR_KEY)), BAR_KEY)
+    if is_hot:
+        in_blocks = incoming_bars(entries.where(is_hot)).withColumn("block", arrival_block(entries))
+        versions = versions.unionByName(_join_up(_runs(in_blocks, _BLOCK_KEY)))
     return versions.selectExpr(*BAR_KEY, "version", "quote.*", "from_seq", "to_seq", "deliveries")
 
 

@@ -33,13 +33,19 @@ def arrival_block(arrivals: DataFrame) -> Column:
     return F.coalesce(F.call_function("div", F.col("arrival_seq"), width), F.lit(0))
 
 
-def groups_fit(rows: DataFrame, group: Sequence[str], limit: int) -> bool:
-    """Whether it is certain that no group has more than ``limit`` rows. Runs a job that reads only the key.
+def find_large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> str | None:
+    """A condition that picks out, whole, every group too large for one task; ``None`` if there is none.
 
-    Rows are counted by a hash of the key, which can only overstate a group and shuffles next to nothing.
+    Runs a job that counts rows by a hash of ``group``, which shuffles next to nothing and can only overstate
+    a group. One that is not picked has at most ``limit`` rows, or else an eight-thousandth of all rows.
     """
-    cells = rows.groupBy(F.expr(f"pmod(hash({', '.join(group)}), {_COUNTING_CELLS})")).count()
-    return cells.selectExpr("coalesce(max(count), 0)").first()[0] <= limit
+    cell = f"pmod(hash({', '.join(group)}), {_COUNTING_CELLS})"
+    counts = rows.groupBy(F.expr(f"{cell} AS cell")).count()
+    total, over_limit = counts.selectExpr(
+        "sum(count)", f"collect_list(struct(cell, count)) FILTER (WHERE count > {int(limit)})"
+    ).first()
+    crowded = sorted(number for number, count in over_limit if count > 2 * total / _COUNTING_CELLS)
+    return f"{cell} IN ({', '.join(map(str, crowded))})" if crowded else None
 
 
 def join_spreading_hot_keys(

@@ -7,12 +7,12 @@ from barflow.operators.revisions import revision_history
 from barflow.plans.loading import quarantine_archive
 from barflow.plans.warehouse import Warehouse
 from barflow.schemas import BAR_COLUMNS, ENTRY_KEY, PRICE_COLUMNS, TEXT_COLUMNS
-from barflow.sources.datasets import read_dataset, read_for_parsing
+from barflow.sources.datasets import read_dataset
 from barflow.sources.folders import scratch_folder
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rename_fields(read_for_parsing(spark, data_dir, "raw_bars"))
+    return cleaning.rename_fields(read_dataset(spark, data_dir, "raw_bars"))
 
 
 def _each_price_sql(template: str, separator: str) -> str:
@@ -76,7 +76,7 @@ POSITIVE_VOLUME_SQL = f"SELECT * FROM ({DROP_INCOMPLETE_SQL}) WHERE volume > 0"
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each entry that cannot be stored to a rejects table, raw fields and all, and list them with why."""
     warehouse = Warehouse(scratch_folder(spark, "quarantine"))
-    return quarantine_archive(read_for_parsing(spark, data_dir, "raw_bars"), warehouse).drop("fields")
+    return quarantine_archive(read_dataset(spark, data_dir, "raw_bars"), warehouse).drop("fields")
 
 
 REJECTED_BARS_SQL = f"""

@@ -6,7 +6,7 @@ from barflow.operators import deliveries, quality
 from barflow.operators.cleaning import rename_fields
 from barflow.queries.analysis import GOLD_METRICS_SQL
 from barflow.queries.streams import STREAM_UPSERT_BARS_SQL
-from barflow.sources.datasets import read_dataset, read_for_parsing
+from barflow.sources.datasets import read_dataset
 
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ WINDOW history AS (PARTITION BY symbol ORDER BY date) QUALIFY missing_days > 0""
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars for which the archive's latest valid entry has other values, with both versions."""
-    entries = rename_fields(read_for_parsing(spark, data_dir, "raw_bars"))
+    entries = rename_fields(read_dataset(spark, data_dir, "raw_bars"))
     latest = deliveries.last_wins(deliveries.valid_entries(entries))
     return quality.ignored_corrections(latest, read_dataset(spark, data_dir, "stock_prices"))
 

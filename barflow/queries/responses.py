@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import cleaning, monitoring
 from barflow.operators.responses import classify, flatten, preview
 from barflow.queries.archive import CLEAN_CONDITION, typed_sql
-from barflow.sources.datasets import read_dataset, read_for_parsing
+from barflow.sources.datasets import read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import deliver_by_outcome
 
@@ -25,13 +25,9 @@ SELECT *, doc -> '$."Time Series (Daily)"' AS series,
 FROM (SELECT *, try_cast(body AS JSON) AS doc FROM payloads)"""
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "payloads")
-
-
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every response, delivered as a set of successes and a set of failures and read back."""
-    verdicts = classify(_responses(spark, data_dir)).selectExpr("arrival_seq", "symbol", "error_kind", "error")
+    verdicts = classify(read_responses(spark, data_dir)).selectExpr("arrival_seq", "symbol", "error_kind", "error")
     routed = deliver_by_outcome(verdicts, scratch_folder(spark, "verdicts"))
     return routed.successful.unionByName(routed.failed)
 
@@ -41,7 +37,7 @@ CLASSIFY_PAYLOADS_SQL = f"SELECT arrival_seq, symbol, error_kind, error FROM ({C
 
 def route_failed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the failed responses out of the way of the good ones, and return them whole for inspection."""
-    return deliver_by_outcome(classify(_responses(spark, data_dir)), scratch_folder(spark, "routed")).failed
+    return deliver_by_outcome(classify(read_responses(spark, data_dir)), scratch_folder(spark, "routed")).failed
 
 
 ROUTE_FAILED_PAYLOADS_SQL = f"""
@@ -51,7 +47,7 @@ FROM ({CLASSIFIED_RESPONSES}) WHERE error_kind IS NOT NULL"""
 
 def flatten_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every successful response as a row of text, exactly as the service wrote it."""
-    return flatten(_responses(spark, data_dir))
+    return flatten(read_responses(spark, data_dir))
 
 
 FLATTEN_SERIES_SQL = f"""
@@ -67,7 +63,7 @@ FROM (
 
 def payload_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first few entries of every successful response, for a quick look at what the service sends."""
-    return preview(_responses(spark, data_dir), rows)
+    return preview(read_responses(spark, data_dir), rows)
 
 
 PAYLOAD_PREVIEW_SQL = f"""
@@ -82,7 +78,7 @@ SELECT * EXCLUDE (first_pos, place) REPLACE (place::INTEGER AS pos) FROM placed
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, complete, traded bars of every successful response, numbered newest first."""
-    return cleaning.clean_bars(_responses(spark, data_dir))
+    return cleaning.clean_bars(read_responses(spark, data_dir))
 
 
 CLEAN_BARS_SQL = f"""
@@ -96,7 +92,7 @@ FROM (
 
 def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each response covers once cleaned: its newest bar, its oldest, and how many there are."""
-    return cleaning.head_and_tail(_responses(spark, data_dir))
+    return cleaning.head_and_tail(read_responses(spark, data_dir))
 
 
 HEAD_TAIL_SQL = f"""
@@ -109,7 +105,7 @@ FROM (
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched symbols to request again: those whose last response failed, and those without any."""
-    return monitoring.retry_queue(read_dataset(spark, data_dir, "watchlist"), _responses(spark, data_dir))
+    return monitoring.retry_queue(read_dataset(spark, data_dir, "watchlist"), read_responses(spark, data_dir))
 
 
 RETRY_QUEUE_SQL = f"""

@@ -17,7 +17,7 @@ from barflow.plans.warehouse import Warehouse
 from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
 from barflow.queries.archive import DEDUPE_FIRST_WINS_SQL
 from barflow.queries.responses import CLASSIFIED_RESPONSES, CLEAN_BARS_SQL
-from barflow.sources.datasets import LAYOUTS, dataset_bytes, read_dataset, read_for_parsing
+from barflow.sources.datasets import LAYOUTS, dataset_bytes, read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
@@ -90,7 +90,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that loading the waiting responses would add, each with the response it comes from."""
-    incoming = loading.bars_to_load(validation.screen(read_for_parsing(spark, data_dir, "payloads")))
+    incoming = loading.bars_to_load(validation.screen(read_responses(spark, data_dir)))
     return loading.new_bars(incoming, scan_table(spark, data_dir))
 
 
@@ -99,7 +99,7 @@ NEW_BARS_SQL = f"SELECT * FROM ({_FIRST_RESPONSE_BARS}) ANTI JOIN stock_prices U
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol with a waiting response: whether any succeeded, and how many rows a load would save."""
-    return preview_load(read_for_parsing(spark, data_dir, "payloads"), scan_table(spark, data_dir))
+    return preview_load(read_responses(spark, data_dir), scan_table(spark, data_dir))
 
 
 INGEST_REPORT_SQL = f"""
@@ -121,7 +121,7 @@ SELECT * FROM report UNION ALL SELECT 'TOTAL', coalesce(sum(rows_saved), 0)::BIG
 def append_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the price table from the archive, inserting only absent bars, and return the table."""
     warehouse = stocked_warehouse(spark, data_dir)
-    backfill(read_for_parsing(spark, data_dir, "raw_bars"), warehouse)
+    backfill(read_dataset(spark, data_dir, "raw_bars"), warehouse)
     return warehouse.prices.read()
 
 
@@ -165,7 +165,7 @@ FROM ({GOLD_METRICS_SQL})"""
 def rebuild_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all responses as text files, rebuild every table from those files alone, and take the snapshot."""
     landing = Landing(scratch_folder(spark, "landing"))
-    landing.write(read_for_parsing(spark, data_dir, "payloads"), run="payloads")
+    landing.write(read_responses(spark, data_dir), run="payloads")
     return rebuild_from_landing(landing, scratch_warehouse(spark, data_dir, sized_for="payloads"))
 
 

@@ -8,18 +8,19 @@ from barflow.queries.archive import CAST_BARS_SQL, STORABLE_CONDITION
 from barflow.queries.responses import CLASSIFIED_RESPONSES
 from barflow.queries.storage import IMPORTED_BARS, NEW_BARS_SQL, stocked_warehouse
 from barflow.session import session_setting
-from barflow.sources.datasets import read_dataset, read_for_parsing
+from barflow.sources.datasets import dataset_bytes, read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
-from barflow.sources.tables import ParquetTable, YearlyTable
+from barflow.sources.tables import ParquetTable, PeriodTable, period_for
 from barflow.streaming import jobs
 from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_order, replay
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Stream the archive out of order into an empty table that keeps the latest version of every bar."""
-    table = YearlyTable(scratch_folder(spark, "latest-bars"), schemas.LATEST_BARS)
+    period = period_for(dataset_bytes(spark, data_dir, "raw_bars"))
+    table = PeriodTable(scratch_folder(spark, "latest-bars"), schemas.LATEST_BARS, period)
     replay(
-        read_for_parsing(spark, data_dir, "raw_bars"),
+        read_dataset(spark, data_dir, "raw_bars"),
         batches_out_of_order(batches),
         lambda entries, checkpoint: jobs.upsert_bars(entries, table, checkpoint),
     )
@@ -40,7 +41,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, batches: int = 3) ->
     state_partitions = 1 + spark.sparkContext.defaultParallelism // 256
     with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         replay(
-            read_for_parsing(spark, data_dir, "payloads"),
+            read_responses(spark, data_dir),
             batch_number,
             lambda responses, checkpoint: jobs.track_fetch_health(responses, table, checkpoint),
         )
@@ -61,7 +62,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) ->
     """Load the responses batch by batch on top of the stored bars, and return the refreshed analysis table."""
     warehouse = stocked_warehouse(spark, data_dir)
     replay(
-        read_for_parsing(spark, data_dir, "payloads"),
+        read_responses(spark, data_dir),
         batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches),
         lambda responses, checkpoint: jobs.load_continuously(responses, warehouse, checkpoint),
     )

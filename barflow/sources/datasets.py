@@ -33,13 +33,13 @@ def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Folder(spark, dataset_path(data_dir, name)).size()
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``payloads`` or ``raw_bars``, dealt out over all cores if it is too small to be split by the scan.
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``payloads``, dealt out over all cores if it is too small for the scan to split.
 
-    Their text compresses tenfold, so a few megabytes are seconds of parsing. A larger table is not shuffled.
+    Bodies compress tenfold, so a few megabytes are seconds of parsing. A larger table is not shuffled.
     """
-    table = read_dataset(spark, data_dir, name)
+    responses = read_dataset(spark, data_dir, "payloads")
     cores = spark.sparkContext.defaultParallelism
-    if dataset_bytes(spark, data_dir, name) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return table.repartition(cores, "arrival_seq")
-    return table
+    if dataset_bytes(spark, data_dir, "payloads") < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return responses.repartition(cores, "arrival_seq")
+    return responses

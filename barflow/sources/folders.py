@@ -10,6 +10,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for short-lived files, where building dictionaries costs more than it saves.
+READ_ONCE = {"parquet.enable.dictionary": "false"}
+
 
 class Folder:
     """A path on HDFS, an object store or the local disk."""
@@ -101,5 +104,5 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
 
 def materialise(rows: DataFrame, folder: Folder) -> DataFrame:
     """Compute ``rows`` once, into an empty folder. Unlike a cache, the copy outlives any executor."""
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**READ_ONCE).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

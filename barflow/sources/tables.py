@@ -24,6 +24,7 @@ from barflow.sources.folders import Folder
 _COMPLETE = "_COMPLETE"
 _BUCKET_BYTES = 256 * 2**20
 _MAX_BUCKETS = 100_000
+_MONTHLY_FROM_BYTES = 16 * 2**30
 
 
 class Table(Protocol):
@@ -56,6 +57,11 @@ def buckets_for(spark: SparkSession, table_bytes: int) -> int:
     return min(wanted, _MAX_BUCKETS)
 
 
+def period_for(table_bytes: int) -> str:
+    """Months, so that a change rewrites little, unless the table is so small that its files would be tiny."""
+    return "month" if table_bytes >= _MONTHLY_FROM_BYTES else "year"
+
+
 class _Versions:
     """The numbered folders of one table."""
 
@@ -173,33 +179,44 @@ class BucketedTable(ParquetTable):
             self._spark.sql(f"DROP TABLE {name}")
 
 
-class YearlyTable:
-    """A table of dated rows that is replaced a calendar year at a time, leaving the other years untouched."""
+class PeriodTable:
+    """A table of dated rows that is replaced a ``year``, ``quarter``, ``month`` or ``week`` at a time."""
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, period: str = "month"):
+        if period not in ("year", "quarter", "month", "week"):
+            raise ValueError(f"not a calendar period: {period!r}")
         self.schema = schema
         self._folder = folder
+        self._period = period
+        self._first_day = f"trunc(date, '{period}')"
         self._versions = _Versions(folder)
 
-    def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """The whole table, or only the given years of it."""
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that ``rows`` fall in, by their first days. Runs a job; the calendar bounds its result."""
+        return [str(first_day) for first_day in rows.selectExpr(f"collect_set({self._first_day})").first()[0]]
+
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only the given periods of it."""
         current = self._current()
-        paths = [current[year].path for year in (current if years is None else years) if year in current]
-        return self._folder.spark.read.schema(self.schema).parquet(*paths)
+        wanted = current.keys() if periods is None else current.keys() & set(periods)
+        return self._folder.spark.read.schema(self.schema).parquet(*(current[day].path for day in wanted))
 
-    def replace_years(self, rows: DataFrame) -> None:
-        """Replace each year that has any of ``rows``, all of them at once."""
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Replace each period that has any of ``rows``, all of them at once. The others are not touched."""
         before = self._current()
         with self._versions.new() as version:
-            dated = rows.selectExpr(*self.schema.names, "year(date) AS year")
-            dated.write.mode("append").partitionBy("year").parquet(version.path)
-        self._versions.prune(keep=[year.parent for year in (*before.values(), *self._current().values())])
+            dated = rows.selectExpr(*self.schema.names, f"{self._first_day} AS {self._period}")
+            dated.write.mode("append").partitionBy(self._period).parquet(version.path)
+        self._versions.prune(keep=[folder.parent for folder in (*before.values(), *self._current().values())])
 
-    def _current(self) -> dict[int, Folder]:
-        """Each year's folder in the newest complete version that has one."""
+    def _current(self) -> dict[str, Folder]:
+        """Each period's folder in the newest complete version that has one."""
         complete = {version.name for version in self._versions.complete()}
-        return {
-            int(folder.name.removeprefix("year=")): folder
-            for folder in self._folder.matching("v[0-9]*/year=*")
-            if folder.parent.name in complete
-        }
+        current = {}
+        for folder in self._folder.matching("v[0-9]*/*=*"):
+            period, _, first_day = folder.name.partition("=")
+            if period != self._period:
+                raise ValueError(f"{self._folder.path} is stored by {period}, not by {self._period}")
+            if folder.parent.name in complete:
+                current[first_day] = folder
+        return current

@@ -17,28 +17,27 @@ from barflow.operators.monitoring import hourly_health
 from barflow.plans.analysis import refresh_analysis
 from barflow.plans.loading import load_responses
 from barflow.plans.warehouse import Warehouse
-from barflow.sources.tables import Table, YearlyTable
+from barflow.sources.tables import PeriodTable, Table
 
 
 def _for_each_batch(stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: action(batch))
 
 
-def merge_latest_bars(raw_entries: DataFrame, table: YearlyTable) -> None:
-    """Merge entries into a table of the latest version of every bar, rewriting only the years they touch.
+def merge_latest_bars(raw_entries: DataFrame, table: PeriodTable) -> None:
+    """Merge entries into a table of the latest version of every bar, rewriting only the periods they touch.
 
     The table keeps each version's ``arrival_seq`` and ``pos``, so an older one that comes later cannot win.
     """
     updates = valid_entries(rename_fields(raw_entries)).persist()
     try:
-        years = updates.selectExpr("collect_set(year(date))").first()[0]
-        if years:
-            table.replace_years(last_wins(updates.unionByName(table.read(years))))
+        if touched := table.periods_of(updates):
+            table.replace_periods(last_wins(updates.unionByName(table.read(touched))))
     finally:
         updates.unpersist()
 
 
-def upsert_bars(raw_entries: DataFrame, table: YearlyTable, checkpoint: str) -> DataStreamWriter:
+def upsert_bars(raw_entries: DataFrame, table: PeriodTable, checkpoint: str) -> DataStreamWriter:
     """Keep ``table`` at the latest version of every bar, from entries that may repeat and come in any order."""
     return _for_each_batch(raw_entries, lambda batch: merge_latest_bars(batch, table), checkpoint)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barflow.sources.folders import temporary_folder
+from barflow.sources.folders import READ_ONCE, temporary_folder
 
 
 def batches_in_arrival_order(rows: DataFrame, batches: int) -> Column:
@@ -25,12 +25,12 @@ def replay(rows: DataFrame, batch_number: Column, job: Callable[[DataFrame, str]
     """Stream all of ``rows``, unchanged, through ``job(stream, checkpoint)``, one batch at a time.
 
     The job runs the way a scheduled one does: it takes what has arrived and stops, and for the next batch it
-    resumes from its checkpoint.
+    resumes from its checkpoint. It thus never sees half a batch, even where moving a folder is not atomic.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", (folder / "inbox").create()
-        rows.withColumn("batch", batch_number).write.partitionBy("batch").parquet(waiting.path)
+        rows.withColumn("batch", batch_number).write.options(**READ_ONCE).partitionBy("batch").parquet(waiting.path)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
         writer = job(stream, (folder / "checkpoint").path).trigger(availableNow=True)
         for batch in sorted(waiting.matching("batch=*"), key=lambda found: int(found.name.partition("=")[2])):

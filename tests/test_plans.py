@@ -1,5 +1,7 @@
 """The properties of the physical plans that decide how the jobs behave on a large cluster."""
 
+import re
+
 import pytest
 
 from barflow.operators import cleaning, deliveries, indicators, monitoring, responses, selections, validation
@@ -96,12 +98,13 @@ def test_groups_are_cut_down_before_they_are_shuffled(table, entries):
         assert "WindowGroupLimit" in plan_of(result).partition(" Exchange ")[2]
 
 
-def test_a_hot_bar_is_never_shuffled_whole_to_one_task(entries):
+def test_only_hot_bars_take_the_longer_way_to_their_revisions(entries):
     assert shuffles(revision_history(entries)) == 1
-    split = plan_of(revision_history(entries, max_window_rows=1))
-    assert split.count("octet_length") == 4
-    by_bar = [part for part in split.split(" Exchange hashpartitioning(")[1:] if part.split(")")[0].count("#") == 2]
-    assert len(by_bar) == 1 and "Aggregate" in by_bar[0]
+    split = plan_of(revision_history(entries, max_window_rows=10))
+    assert re.search(r"hashpartitioning\(symbol#\d+, date#\d+, block#", split)
+    # Four prices, parsed once for the hot bars and once for the others.
+    assert split.count("octet_length") == 2 * 4
+    assert "ReusedExchange" in split
 
 
 def test_the_retry_queue_shuffles_no_bodies(table):

@@ -13,7 +13,7 @@ from barflow.operators.monitoring import hourly_health
 from barflow.plans.warehouse import Warehouse
 from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
-from barflow.sources.tables import ParquetTable, YearlyTable
+from barflow.sources.tables import ParquetTable, PeriodTable
 from barflow.streaming import jobs
 from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_order, replay
 from tests import by_hand
@@ -51,7 +51,7 @@ def stop_after_next_write(table, method: str) -> None:
 def test_upsert_keeps_the_latest_valid_entry(spark, tmp_path, cut):
     archive = frame(spark, ARCHIVE, schemas.RAW_ENTRIES)
     batches = batches_out_of_order(4) if cut == "scattered" else 9 - batches_in_arrival_order(archive, 3)
-    table = YearlyTable(Folder(spark, tmp_path), schemas.LATEST_BARS)
+    table = PeriodTable(Folder(spark, tmp_path), schemas.LATEST_BARS)
     replay(archive, batches, lambda stream, checkpoint: jobs.upsert_bars(stream, table, checkpoint))
     assert rows_of(table.read()) == latest_by_hand()
 

@@ -1,5 +1,6 @@
 """Parquet tables and scratch folders."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from barflow import schemas
 from barflow.schemas import BAR_KEY
 from barflow.sources.folders import Folder, scratch_folder, temporary_folder
-from barflow.sources.tables import BucketedTable, ParquetTable, YearlyTable, insert_if_absent
+from barflow.sources.tables import BucketedTable, ParquetTable, PeriodTable, insert_if_absent
 from tests.builders import bar, frame, rows_of
 
 
@@ -92,17 +93,26 @@ def test_a_version_keeps_the_bucket_count_it_was_written_with(spark, root):
     assert rows_of(reopened.read().where("symbol = 'S17'")) == [bar("S17", 1)]
 
 
-def test_years_are_replaced_one_by_one(spark, root):
-    table = YearlyTable(Folder(spark, root), schemas.BARS)
+def test_periods_are_replaced_one_by_one(spark, root):
+    table = PeriodTable(Folder(spark, root), schemas.BARS)
     assert table.read().isEmpty()
-    table.replace_years(bars(spark, bar("A", 0), bar("A", 1)))
+    table.replace_periods(bars(spark, bar("A", 0), bar("A", 1)))
     for close in (11, 12, 13):
-        table.replace_years(bars(spark, bar("A", 2, close)))
+        table.replace_periods(bars(spark, bar("A", 2, close)))
     with pytest.raises(Exception, match="made to fail"):
-        table.replace_years(failing(bars(spark, bar("B", 0))))
-    assert rows_of(YearlyTable(Folder(spark, root), schemas.BARS).read()) == [bar("A", 0), bar("A", 2, 13)]
-    assert rows_of(table.read([2023, 1999])) == [bar("A", 0)]
+        table.replace_periods(failing(bars(spark, bar("B", 0))))
+    assert rows_of(PeriodTable(Folder(spark, root), schemas.BARS).read()) == [bar("A", 0), bar("A", 2, 13)]
+    assert rows_of(table.read(table.periods_of(bars(spark, bar("B", -5), bar("B", 99))))) == [bar("A", 0)]
     assert versions(root) == ["v00000001", "v00000003", "v00000004"]
+    with pytest.raises(ValueError, match="stored by month"):
+        PeriodTable(Folder(spark, root), schemas.BARS, "year").read()
+
+
+def test_periods_at_the_ends_of_the_calendar(spark, root):
+    rows = bars(spark, *(("A", when, *bar("A", 1)[2:]) for when in (date.min, date(1582, 10, 10), date.max)))
+    table = PeriodTable(Folder(spark, root), schemas.BARS, "week")
+    table.replace_periods(rows)
+    assert rows_of(table.read(table.periods_of(rows))) == rows_of(rows)
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
