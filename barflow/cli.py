@@ -23,6 +23,7 @@ from barflow.sources.folders import Folder
 from barflow.sources.jdbc import Database
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
+from barflow.sources.tables import ParquetTable
 from barflow.streaming.jobs import load_continuously
 
 Results = dict[str, DataFrame]
@@ -53,6 +54,12 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {}
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Merge the warehouse's small files, and list the folders that can then be deleted."""
+    print("No longer needed:", *_warehouse(spark, args).compact(), sep="\n")
+    return {}
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Fetch every watched symbol, land the responses and store their new bars."""
     service = QuoteService(args.url, os.environ["BARFLOW_API_KEY"], connections=args.connections, pause=args.pause)
@@ -79,7 +86,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Results:
         saved = loading.import_prices(spark.read.schema(schemas.NUMBERED_BARS).parquet(args.prices), warehouse)
     else:
         archive = spark.read.schema(schemas.RAW_ENTRIES).parquet(args.archive)
-        loading.quarantine_archive(archive, warehouse)
+        if args.rejects:
+            loading.quarantine_archive(archive, ParquetTable(Folder(spark, args.rejects), schemas.REJECTED_ENTRIES))
         saved = loading.backfill(archive, warehouse)
     return {"saved": saved.selectExpr("count(*) AS rows_saved")}
 
@@ -132,9 +140,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", metavar="FOLDER", help="write the whole results here, as Parquet")
-    output.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print this many rows of each")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
+    common.add_argument("--output", metavar="FOLDER", help="write the whole results here, as Parquet")
+    common.add_argument("--show", metavar="ROWS", type=int, default=20, help="or print this many rows of each")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", metavar="FOLDER", required=True, help="where the tables are kept")
@@ -157,11 +166,12 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(job: Callable[..., Results], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.lstrip("_")
-        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[*parents, output])
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[*parents, common])
         options.set_defaults(job=job)
         return options
 
     command(_reset, warehouse)
+    command(_compact, warehouse)
 
     options = command(_ingest, watchlist, landing, warehouse)
     options.add_argument("--url", required=True, help="the quote service's address")
@@ -171,7 +181,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, landing, warehouse).add_argument("--run", help="load this run only")
 
-    source = command(_backfill, warehouse).add_mutually_exclusive_group(required=True)
+    options = command(_backfill, warehouse)
+    options.add_argument("--rejects", metavar="FOLDER", help="keep the archive's invalid entries here")
+    source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--prices", metavar="PARQUET", help="typed bars with an id")
     source.add_argument("--archive", metavar="PARQUET", help="raw entries")
 
@@ -201,7 +213,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.job is _ingest and not os.environ.get("BARFLOW_API_KEY"):
         parser.error("set BARFLOW_API_KEY to the quote service's key")
-    for name, result in args.job(get_session(), args).items():
+    spark = get_session({key: value for key, _, value in (setting.partition("=") for setting in args.conf)})
+    for name, result in args.job(spark, args).items():
         if args.output:
             result.write.parquet(f"{args.output}/{name}")
         else:

@@ -10,8 +10,8 @@ from barflow.functions.sql_text import identifier
 
 # 2^14 registers: at most 16 KB a sketch, with a standard error under one percent.
 _HLL_REGISTER_BITS = 14
-# Tasks that merge the frequent-item sketches of the scan, so that the last merge gets no more than this many.
-_MERGE_TASKS = 256
+# The sketches of the scan's tasks are first merged in 256 lanes, so that no one task has to merge them all.
+_LANE = "spark_partition_id() % 256 AS lane"
 
 
 def _column_types(table: DataFrame) -> list[str]:
@@ -58,7 +58,7 @@ def estimate_distinct_bars(entries: DataFrame) -> DataFrame:
     )
     monthly = (
         dated.where("date IS NOT NULL")
-        .groupBy(F.expr("trunc(date, 'month') AS month"))
+        .groupBy(F.expr("trunc(date, 'month') AS month"), F.expr(_LANE))
         .agg(
             F.expr("count(*) AS entries"),
             F.expr(f"hll_sketch_agg(symbol, {_HLL_REGISTER_BITS}) AS symbols"),
@@ -89,7 +89,7 @@ def estimate_hot_symbols(entries: DataFrame, share: float = 0.004, error: float
     threshold = share - error
     sketches = (
         entries.where("symbol IS NOT NULL")
-        .groupBy(F.expr(f"spark_partition_id() % {_MERGE_TASKS} AS lane"))
+        .groupBy(F.expr(_LANE))
         .agg(F.expr("count(*) AS entries"), F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
     )
     merged = f"approx_top_k_combine(sketch, {tracked})"

@@ -4,8 +4,10 @@ Every job here only inserts keys that are absent, so one that was stopped can si
 """
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.operators import deliveries, loading, validation
 from barflow.operators.cleaning import rename_fields
@@ -16,7 +18,7 @@ from barflow.schemas import BAR_KEY, ENTRY_KEY
 from barflow.sources.folders import materialise, scratch_folder, temporary_folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService, fetch
-from barflow.sources.tables import insert_if_absent
+from barflow.sources.tables import Table, insert_if_absent
 
 
 def fetch_and_land(watchlist: DataFrame, service: QuoteService, landing: Landing, run: str) -> DataFrame:
@@ -32,19 +34,25 @@ def fetch_and_land(watchlist: DataFrame, service: QuoteService, landing: Landing
     return landing.read(run)
 
 
-def store_bars(bars: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert those of ``bars``, one per symbol and date, that are not stored yet, and return them."""
-    return insert_if_absent(warehouse.prices, validation.enforce_constraints(bars), BAR_KEY)
+def store_bars(bars: DataFrame, warehouse: Warehouse, earliest: date | None = None) -> DataFrame:
+    """Insert those of ``bars``, one per symbol and date, that are not stored yet, and return them.
+
+    If the ``earliest`` date among them is known, older stored bars are not read.
+    """
+    among = None if earliest is None else F.col("date") >= F.to_date(F.lit(earliest.isoformat()))
+    return insert_if_absent(warehouse.prices, validation.enforce_constraints(bars), BAR_KEY, among)
 
 
 def load_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the new bars of landed responses, set failures and bad entries aside, and return the report."""
     with temporary_folder(warehouse.spark, "load") as staging:
         screened = materialise(validation.screen(responses), staging)
-        insert_if_absent(warehouse.failed_responses, route(screened).failed, ["arrival_seq"])
-        insert_if_absent(warehouse.rejected_entries, validation.rejected_entries(screened), ENTRY_KEY)
-        saved = store_bars(loading.bars_to_load(screened), warehouse)
-    failures = warehouse.failed_responses.read().selectExpr("arrival_seq", "error_kind")
+        first_seq, earliest = screened.selectExpr("min(arrival_seq)", "min(date)").first()
+        this_load = F.col("arrival_seq") >= first_seq
+        insert_if_absent(warehouse.failed_responses, route(screened).failed, ["arrival_seq"], this_load)
+        insert_if_absent(warehouse.rejected_entries, validation.rejected_entries(screened), ENTRY_KEY, this_load)
+        saved = store_bars(loading.bars_to_load(screened), warehouse, earliest)
+    failures = warehouse.failed_responses.read().where(this_load).selectExpr("arrival_seq", "error_kind")
     classified = responses.selectExpr("arrival_seq", "symbol").join(failures, "arrival_seq", "left")
     return loading.ingest_report(classified, saved)
 
@@ -64,10 +72,13 @@ def ingest(
     return loading.with_total(load_responses(fetch_and_land(watchlist, service, landing, run), warehouse))
 
 
-def quarantine_archive(raw_entries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Set aside the archived entries that cannot be stored, and return those that are new to the table."""
+def quarantine_archive(raw_entries: DataFrame, rejects: Table) -> DataFrame:
+    """Set aside the archived entries that cannot be stored, and return those that are new to ``rejects``.
+
+    An archive numbers its deliveries in its own way, so it needs a table apart from that of the responses.
+    """
     rejected = validation.rejected_entries(validation.with_reject_reason(rename_fields(raw_entries)))
-    return insert_if_absent(warehouse.rejected_entries, rejected, ENTRY_KEY)
+    return insert_if_absent(rejects, rejected, ENTRY_KEY)
 
 
 def backfill(raw_entries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -4,16 +4,19 @@ from barflow import schemas
 from barflow.operators.indicators import DEFAULT_PERIODS, Periods
 from barflow.sources.folders import Folder
 from barflow.sources.jdbc import Database, JdbcTable
-from barflow.sources.tables import BucketedTable, ParquetTable, Table, buckets_for
+from barflow.sources.tables import BucketedTable, ParquetTable, Table
 
 
 class Warehouse:
     """The price and analysis tables, and the two in which loads set aside what they could not use.
 
-    All four lie in ``folder``, unless a ``database`` is given to hold the first two. Choose ``buckets`` for the
-    size the price table will reach (see :func:`buckets_for`); the default is one per core.
+    All four lie in ``folder``, unless a ``database`` is given to hold the first two. For a new warehouse, choose
+    ``buckets`` by the size that the price table will reach (see :func:`barflow.sources.tables.buckets_for`).
     """
 
+    prices: Table
+    analysis: Table
+
     def __init__(
         self,
         folder: Folder,
@@ -24,24 +27,37 @@ class Warehouse:
     ):
         self.spark = folder.spark
         self.periods = periods
-        self.tables: dict[str, Table] = {}
-        for name, layout in (("stock_prices", schemas.BARS), ("stock_analysis", periods.schema)):
-            if database is None:
-                self.tables[name] = BucketedTable(folder / name, layout, buckets or buckets_for(self.spark, 0))
-            else:
-                self.tables[name] = JdbcTable(self.spark, database, name, layout)
-        for name, layout in (
-            ("failed_responses", schemas.FAILED_RESPONSES),
-            ("rejected_entries", schemas.REJECTED_ENTRIES),
-        ):
-            self.tables[name] = ParquetTable(folder / name, layout)
-        self.prices, self.analysis, self.failed_responses, self.rejected_entries = self.tables.values()
+        if database is None:
+            self.prices = prices = BucketedTable(folder / "stock_prices", schemas.BARS, buckets)
+            self.analysis = BucketedTable(folder / "stock_analysis", periods.schema, prices.buckets)
+        else:
+            self.prices = JdbcTable(self.spark, database, "stock_prices", schemas.BARS)
+            self.analysis = JdbcTable(self.spark, database, "stock_analysis", periods.schema)
+        self.failed_responses = ParquetTable(folder / "failed_responses", schemas.FAILED_RESPONSES)
+        self.rejected_entries = ParquetTable(folder / "rejected_entries", schemas.REJECTED_ENTRIES)
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {
+            "stock_prices": self.prices,
+            "stock_analysis": self.analysis,
+            "failed_responses": self.failed_responses,
+            "rejected_entries": self.rejected_entries,
+        }
 
     def reset(self) -> None:
         """Start again from empty, typed tables."""
-        for table in self.tables.values():
+        # Prices go last, so that a stop halfway cannot leave an analysis of bars that are gone.
+        for table in reversed(self.tables.values()):
             table.reset()
 
+    def compact(self) -> list[str]:
+        """Merge the small files that loads leave behind. Returns the folders that are no longer needed."""
+        on_files = [table for table in self.tables.values() if isinstance(table, ParquetTable)]
+        for table in on_files:
+            table.compact()
+        return [folder for table in on_files for folder in table.superseded()]
+
     def create_views(self) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
         for name, table in self.tables.items():

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import cleaning, deliveries, profiling, validation
 from barflow.operators.revisions import revision_history
 from barflow.plans.loading import quarantine_archive
-from barflow.plans.warehouse import Warehouse
-from barflow.schemas import BAR_COLUMNS, ENTRY_KEY, PRICE_COLUMNS, TEXT_COLUMNS
+from barflow.schemas import BAR_COLUMNS, ENTRY_KEY, PRICE_COLUMNS, REJECTED_ENTRIES, TEXT_COLUMNS
 from barflow.sources.datasets import read_dataset
 from barflow.sources.folders import scratch_folder
+from barflow.sources.tables import ParquetTable
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ POSITIVE_VOLUME_SQL = f"SELECT * FROM ({DROP_INCOMPLETE_SQL}) WHERE volume > 0"
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each entry that cannot be stored to a rejects table, raw fields and all, and list them with why."""
-    warehouse = Warehouse(scratch_folder(spark, "quarantine"))
-    return quarantine_archive(read_dataset(spark, data_dir, "raw_bars"), warehouse).drop("fields")
+    rejects = ParquetTable(scratch_folder(spark, "rejects"), REJECTED_ENTRIES)
+    return quarantine_archive(read_dataset(spark, data_dir, "raw_bars"), rejects).drop("fields")
 
 
 REJECTED_BARS_SQL = f"""

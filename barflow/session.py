@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression costs more than a small query takes to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise a plain read of one symbol would open every bucket.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Streams run the same plans batch after batch. These two let them keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

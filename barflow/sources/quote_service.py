@@ -1,5 +1,6 @@
 """Asking the quote service for daily series, one request per symbol, from the executors."""
 
+import logging
 import sys
 import time
 import urllib.error
@@ -71,8 +72,9 @@ class QuoteService:
         params = {"function": "TIME_SERIES_DAILY", "symbol": symbol, "interval": self.interval, "apikey": self.api_key}
         try:
             status_code, body = self.transport(Request(self.url, params, self.timeout, tags))
-        except Exception:
-            # The error's text is not kept: network errors tend to quote the address, key and all.
+        except Exception as error:
+            # The error's text is left out: network errors tend to quote the address, key and all.
+            logging.getLogger(__name__).warning("request for %r failed with %s", symbol, type(error).__name__)
             return None, None
         return status_code, self._without_key(body)
 

@@ -13,9 +13,8 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barflow.session import session_setting
@@ -43,12 +42,15 @@ class Table(Protocol):
         """Make the table empty."""
 
 
-def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose ``key`` is not stored yet, and return them. ``rows`` must not repeat a key."""
-    absent = rows.join(table.read(), list(key), "left_anti")
+def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
+    """Append the rows whose ``key`` is not stored yet, and return them. ``rows`` must not repeat a key.
+
+    ``among`` is a condition on the key that all of ``rows`` meet. Stored rows that fail it are not read.
+    """
+    stored = table.read() if among is None else table.read().where(among)
     # Lets a table bucketed by a part of the key be joined where it lies.
-    with session_setting(absent.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-        return table.append(absent)
+    with session_setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return table.append(rows.join(stored, list(key), "left_anti"))
 
 
 def buckets_for(spark: SparkSession, table_bytes: int) -> int:
@@ -106,17 +108,13 @@ class ParquetTable:
         return self._read(versions[-1]) if versions else self._read_files()
 
     def append(self, rows: DataFrame) -> DataFrame:
-        versions = self._versions.complete()
-        if not versions:
-            self.replace(rows)
-            return self.read()
-        before = self._data_files(versions[-1])
-        self._write(rows.selectExpr(*self.schema.names), versions[-1])
-        return self._read_files(*sorted(self._data_files(versions[-1]) - before))
+        if not self._versions.complete():
+            self.reset()
+        return self._read_files(self._add_part(rows, self._versions.complete()[-1]).path)
 
     def replace(self, rows: DataFrame) -> None:
         with self._versions.new(self._suffix) as version:
-            self._write(rows.selectExpr(*self.schema.names), version)
+            self._add_part(rows, version)
         # The version before stays for readers that are still using it.
         self._versions.prune(keep=self._versions.complete()[-2:])
 
@@ -124,54 +122,67 @@ class ParquetTable:
         with self._versions.new(self._suffix):
             pass
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as few large ones."""
+        self.replace(self._read_files(*(version.path for version in self._versions.complete()[-1:])))
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention policy may delete."""
         return [version.path for version in self._versions.complete()[:-1]]
 
-    def _read_files(self, *paths: str) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(*paths)
+    def _add_part(self, rows: DataFrame, version: Folder) -> Folder:
+        """Each write gets a folder of its own, from which exactly its rows can be read back."""
+        part = version / f"part-{uuid.uuid4().hex}"
+        self._write(rows.selectExpr(*self.schema.names), part)
+        return part
 
-    def _data_files(self, version: Folder) -> set[str]:
-        return set(map(unquote, self._read_files(version.path).inputFiles()))
+    def _read_files(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _read(self, version: Folder) -> DataFrame:
         return self._read_files(version.path)
 
-    def _write(self, rows: DataFrame, version: Folder) -> None:
-        rows.write.mode("append").parquet(version.path)
+    def _write(self, rows: DataFrame, part: Folder) -> None:
+        rows.write.parquet(part.path)
 
 
 class BucketedTable(ParquetTable):
     """A table of bars, bucketed by symbol and sorted by symbol and date in place of indexes.
 
     Reading one symbol opens one bucket, and windows and joins by symbol do not shuffle the table. ``buckets``
-    applies from the next replacement on: a version carries its own count in its name.
+    applies from the next replacement on, since a version carries its own count in its name. Left out, it stays
+    what it is, or is one per core for a new table.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, buckets: int):
+    def __init__(self, folder: Folder, schema: StructType, buckets: int | None = None):
         super().__init__(folder, schema)
-        self._suffix = f"-b{int(buckets)}"
+        if buckets is None:
+            versions = self._versions.complete()
+            buckets = self._buckets(versions[-1]) if versions else buckets_for(folder.spark, table_bytes=0)
+        self.buckets = int(buckets)
+        self._suffix = f"-b{self.buckets}"
 
     def _read(self, version: Folder) -> DataFrame:
-        with self._in_catalog(version) as name:
+        with self._in_catalog(version, self._buckets(version)) as name:
             return self._spark.table(name)
 
-    def _write(self, rows: DataFrame, version: Folder) -> None:
-        with self._in_catalog(version) as name:
-            rows.repartition(self._buckets(version), "symbol").write.insertInto(name)
+    def _write(self, rows: DataFrame, part: Folder) -> None:
+        buckets = self._buckets(part.parent)
+        with self._in_catalog(part.create(), buckets) as name:
+            rows.repartition(buckets, "symbol").write.insertInto(name)
 
     @staticmethod
     def _buckets(version: Folder) -> int:
         return int(version.name.rpartition("-b")[2])
 
     @contextmanager
-    def _in_catalog(self, version: Folder) -> Iterator[str]:
+    def _in_catalog(self, folder: Folder, buckets: int) -> Iterator[str]:
         """Spark learns of bucketing only from its catalog. Dropping an external table leaves its files."""
         name = f"barflow_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet CLUSTERED BY (symbol)"
-            f" SORTED BY (symbol, date) INTO {self._buckets(version)} BUCKETS LOCATION :location",
-            args={"location": version.path},
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)"
+            f" CLUSTERED BY (symbol) SORTED BY (symbol, date) INTO {buckets} BUCKETS LOCATION :location",
+            args={"location": folder.path},
         )
         try:
             yield name

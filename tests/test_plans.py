@@ -7,6 +7,7 @@ import pytest
 from barflow.operators import cleaning, deliveries, indicators, monitoring, responses, selections, validation
 from barflow.operators.revisions import revision_history
 from barflow.operators.serving import latest_per_symbol
+from barflow.queries.dashboard import scan_history
 from barflow.queries.storage import stocked_warehouse
 from barflow.schemas import BAR_KEY
 from barflow.session import session_setting
@@ -51,6 +52,10 @@ def test_all_indicators_share_one_shuffle_and_one_sort(table):
     assert largest_generated_method(analysis) < JIT_LIMIT
 
 
+def test_the_sorted_history_needs_no_second_shuffle(spark, data_root):
+    assert shuffles(scan_history(spark, str(data_root / "sf0.01"))) == 1
+
+
 def test_unused_indicators_and_columns_are_pruned(table):
     plan = plan_of(indicators.analyse(table("stock_prices")).select("symbol", "daily_return"))
     assert plan.count(" Window ") == 1
@@ -123,7 +128,7 @@ def test_the_selections_of_a_hot_symbol_are_spread_over_tasks(spark, table):
 def test_a_stored_table_is_analysed_and_served_without_a_shuffle(warehouse):
     prices = warehouse.prices.read()
     assert shuffles(latest_per_symbol(indicators.analyse(prices))) == 0
-    assert "SelectedBucketsCount: 1 out of" in plan_of(selections.for_symbol(prices, "QZORV").groupBy("symbol").count())
+    assert "SelectedBucketsCount: 1 out of" in plan_of(selections.for_symbol(prices, "QZORV"))
 
 
 def test_a_load_shuffles_the_incoming_bars_only(warehouse, table):

@@ -93,6 +93,17 @@ def test_a_version_keeps_the_bucket_count_it_was_written_with(spark, root):
     assert rows_of(reopened.read().where("symbol = 'S17'")) == [bar("S17", 1)]
 
 
+def test_compaction_leaves_one_file_per_bucket(spark, root):
+    rows = [bar(f"S{symbol}", number) for number in range(3) for symbol in range(10)]
+    for start in range(0, 30, 10):
+        BucketedTable(Folder(spark, root), schemas.BARS, 2).append(bars(spark, *rows[start : start + 10]))
+    table = BucketedTable(Folder(spark, root), schemas.BARS)
+    assert len(table.read().inputFiles()) == 6
+    table.compact()
+    assert len(table.read().inputFiles()) == 2
+    assert rows_of(table.read()) == sorted(rows)
+
+
 def test_periods_are_replaced_one_by_one(spark, root):
     table = PeriodTable(Folder(spark, root), schemas.BARS)
     assert table.read().isEmpty()

@@ -6,8 +6,8 @@ from pyspark.errors import PySparkException
 from barflow import schemas
 from barflow.operators import cleaning, profiling, validation
 from barflow.plans.loading import quarantine_archive
-from barflow.plans.warehouse import Warehouse
 from barflow.sources.folders import scratch_folder
+from barflow.sources.tables import ParquetTable
 from tests.builders import bar, day, fields, frame, rows_of
 
 # symbol, date, fields, reason
@@ -35,11 +35,11 @@ def entries(spark, rows):
 
 
 def test_rejects_are_stored_once_with_their_first_reason_and_raw_fields(spark):
-    warehouse = Warehouse(scratch_folder(spark, "test"))
+    rejects = ParquetTable(scratch_folder(spark, "test"), schemas.REJECTED_ENTRIES)
     archive = frame(spark, ROWS * 2, schemas.RAW_ENTRIES)
-    quarantine_archive(archive, warehouse)
-    assert quarantine_archive(archive, warehouse).count() == 0
-    assert rows_of(warehouse.rejected_entries.read()) == [
+    quarantine_archive(archive, rejects)
+    assert quarantine_archive(archive, rejects).count() == 0
+    assert rows_of(rejects.read()) == [
         (1, pos, *case, "dropped" if case[-1] in ("missing_price", "no_volume") else "rejected")
         for pos, case in enumerate(CASES)
         if case[-1]
