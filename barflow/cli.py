@@ -19,7 +19,7 @@ from barflow.plans import analysis, dashboard, loading, recovery
 from barflow.plans.warehouse import Warehouse
 from barflow.queries.catalogue import all_queries
 from barflow.session import get_session
-from barflow.sources.folders import Folder
+from barflow.sources.folders import Folder, read_parquet
 from barflow.sources.jdbc import Database
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
@@ -130,7 +130,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Results:
     analysed = _warehouse(spark, args).analysis.read()
     if analysed.isEmpty():
         raise SystemExit("the analysis table is empty: run 'ingest' and 'analyse' first")
-    colours = spark.read.schema(schemas.SYMBOL_COLOURS).parquet(*args.colours)
+    colours = read_parquet(spark, schemas.SYMBOL_COLOURS, args.colours)
     return dashboard.page(analysed, colours, args.symbol, *args.dates)._asdict()
 
 

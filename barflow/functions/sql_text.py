@@ -8,4 +8,5 @@ def identifier(name: str) -> str:
 
 def let(name: str, value: str, result: str) -> str:
     """Evaluate ``value`` once, then ``result``, which may use it any number of times as ``name``."""
-    return f"transform(array({value}), {name} -> {result})[0]"
+    # A fold over nothing hands its start value to the finishing step, and unlike ``transform`` copies nothing.
+    return f"aggregate(array(), {value}, (start, _) -> start, {name} -> {result})"

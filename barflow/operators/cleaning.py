@@ -10,8 +10,12 @@ from barflow.schemas import BAR_COLUMNS, WIRE_FIELDS
 
 def rename_fields(raw_entries: DataFrame) -> DataFrame:
     """Give archived entries the ``*_text`` columns of a flattened response. ``fields`` stays as it is."""
-    # Unlike ``fields[name]``, this lookup is not copied by the optimizer into every place that uses it.
-    texts = (f"try_element_at(fields, '{wire}') AS {name}_text" for name, wire in WIRE_FIELDS.items())
+    # A lookup decodes every key before the one it wants, so each field is first sought in its usual place.
+    texts = (
+        f"if(get(map_keys(fields), {place}) = '{wire}', get(map_values(fields), {place}), fields['{wire}'])"
+        f" AS {name}_text"
+        for place, (name, wire) in enumerate(WIRE_FIELDS.items())
+    )
     return raw_entries.selectExpr("* EXCEPT (date)", "date AS date_text", *texts)
 
 

@@ -1,7 +1,10 @@
 """Reconciling overlapping deliveries of the same bars.
 
-A delivery is the set of entries that share an ``arrival_seq``. One symbol, one bar or one repeated row may
-make up much of the input, so every step reduces its groups within each task before it shuffles them.
+A delivery is the set of entries that share an ``arrival_seq``. Its *incoming bar* for a symbol and date is its
+last entry for them, provided that entry is storable.
+
+One symbol, one bar or one repeated row may make up much of the input, so every step reduces its groups within
+each task before it shuffles them.
 """
 
 from pyspark.sql import DataFrame
@@ -13,26 +16,26 @@ from barflow.operators.skew import first_per_group
 from barflow.schemas import BAR_COLUMNS, BAR_KEY, ENTRY_KEY, QUOTE_COLUMNS
 
 
-def keyed_entries(entries: DataFrame) -> DataFrame:
-    """The typed entries whose symbol and date name a bar, whatever the state of their prices and volume."""
-    keyed = cast_bars(entries).where(f"{validity.symbol_fits()} AND date IS NOT NULL")
-    return keyed.selectExpr(*BAR_COLUMNS, *ENTRY_KEY)
-
-
 def valid_entries(entries: DataFrame) -> DataFrame:
     """Every storable entry as a typed bar, with its ``arrival_seq`` and ``pos``."""
-    return keyed_entries(entries).where(validity.is_clean())
+    return cast_bars(entries).where(validity.is_storable()).selectExpr(*BAR_COLUMNS, *ENTRY_KEY)
+
+
+def keyed_entries(entries: DataFrame) -> DataFrame:
+    """The typed entries that name a bar. One that is not clean stays: it hides earlier ones of its delivery."""
+    named = cast_bars(entries).where(f"{validity.symbol_fits()} AND date IS NOT NULL")
+    return named.selectExpr(*BAR_COLUMNS, *ENTRY_KEY, f"{validity.is_clean()} AS is_clean")
 
 
-def delivered_bars(keyed: DataFrame) -> DataFrame:
-    """:func:`incoming_bars` for entries that have been through :func:`keyed_entries` already."""
+def last_of_each_delivery(keyed: DataFrame) -> DataFrame:
+    """The incoming bars among :func:`keyed_entries`."""
     last = first_per_group(keyed, (*BAR_KEY, "arrival_seq"), order="pos DESC")
-    return last.where(validity.is_clean()).drop("pos")
+    return last.where("is_clean").drop("pos", "is_clean")
 
 
 def incoming_bars(entries: DataFrame) -> DataFrame:
-    """The bar that each delivery gives for each symbol and date: its last entry, provided it is storable."""
-    return delivered_bars(keyed_entries(entries))
+    """Every delivery's incoming bars, with its ``arrival_seq``."""
+    return last_of_each_delivery(keyed_entries(entries))
 
 
 def first_wins(bars: DataFrame, order: str = "arrival_seq") -> DataFrame:

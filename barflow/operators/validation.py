@@ -27,9 +27,9 @@ def with_reject_reason(entries: DataFrame) -> DataFrame:
     return cast_bars(entries).selectExpr("*", f"{validity.reject_reason()} AS reason")
 
 
-def rejected_entries(judged: DataFrame) -> DataFrame:
+def rejected_entries(checked: DataFrame) -> DataFrame:
     """Each entry that has a ``reason``, once, with its original text and what was done about it."""
-    rejected = judged.where("reason IS NOT NULL").selectExpr(
+    rejected = checked.where("reason IS NOT NULL").selectExpr(
         *schemas.ENTRY_KEY, "symbol", "date_text", "fields", "reason"
     )
     distinct = rejected.dropDuplicates(list(schemas.ENTRY_KEY))

@@ -1,4 +1,4 @@
-"""Judging, opening and cleaning ``payloads``, the quote service's responses that are not loaded yet."""
+"""Classifying, opening and cleaning ``payloads``, the quote service's responses that are not loaded yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 

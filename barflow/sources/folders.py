@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import copy
+import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Parquet options for short-lived files, where building dictionaries costs more than it saves.
 READ_ONCE = {"parquet.enable.dictionary": "false"}
@@ -17,12 +19,14 @@ READ_ONCE = {"parquet.enable.dictionary": "false"}
 class Folder:
     """A path on HDFS, an object store or the local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
-        self.path = str(path)
         self._created_here = False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(os.fspath(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # In full, since Spark's readers and its catalog resolve a relative path against different folders.
+        self.path: str = self._files.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> Folder:
         return self._at(f"{self.path.rstrip('/')}/{name}")
@@ -102,7 +106,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         folder.remove()
 
 
+def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str] = ()) -> DataFrame:
+    """All Parquet files at or beneath ``paths``. Without any path, an empty table."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def materialise(rows: DataFrame, folder: Folder) -> DataFrame:
     """Compute ``rows`` once, into an empty folder. Unlike a cache, the copy outlives any executor."""
     rows.write.mode("append").options(**READ_ONCE).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return read_parquet(rows.sparkSession, rows.schema, [folder.path])

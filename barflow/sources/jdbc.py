@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from barflow.schemas import MAX_SYMBOL_LENGTH
-from barflow.sources.folders import materialise, scratch_folder
+from barflow.schemas import BAR_COLUMNS, MAX_SYMBOL_LENGTH
+from barflow.sources.folders import materialise, scratch_folder, temporary_folder
 
 # Left to itself, Spark declares strings as large objects, which some databases can neither index nor compare.
 _TEXT_WIDTHS = {"symbol": MAX_SYMBOL_LENGTH, "signal": 4}
@@ -25,7 +25,11 @@ class Database:
 
 
 class JdbcTable:
-    """A table with a ``date`` column, read and written over several connections at once."""
+    """A table of bars, read and written over several connections at once.
+
+    Each connection commits on its own. Should a task run again after its commit, the table's unique key fails
+    the job instead of taking rows twice, and the job can be started again.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
         if not re.fullmatch(r"\w+(\.\w+)?", name):
@@ -49,7 +53,7 @@ class JdbcTable:
         return self._load(dbtable=self._name, **split).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Insert ``rows``, a transaction per connection. Columns with a default, such as a serial id, get it.
+        """Insert ``rows``. Any further column of the table, such as a serial id, gets its default.
 
         The rows are staged first: they usually depend on this table, and would change as it fills.
         """
@@ -58,17 +62,28 @@ class JdbcTable:
         return staged
 
     def replace(self, rows: DataFrame) -> None:
-        """Drop the table and create it anew from ``rows``, which must not be read from it."""
-        self._save(rows.selectExpr(*self.schema.names), "overwrite")
+        """Make ``rows`` the whole table, which is not touched until they have all been computed."""
+        with temporary_folder(self._spark, "replace") as staging:
+            staged = materialise(rows.selectExpr(*self.schema.names), staging)
+            self.reset()
+            self._save(staged, "append")
 
     def reset(self) -> None:
-        """Create the table, or empty it. Its constraints and indexes stay if the database can truncate."""
-        self._save(self._spark.createDataFrame([], self.schema).limit(0), "overwrite", truncate=True)
+        """Drop the table if it exists, and create it empty with its unique key and an index on the date."""
+        layout = StructType([StructField(f.name, f.dataType, f.name not in BAR_COLUMNS) for f in self.schema])
+        texts = (f"{name} VARCHAR({width})" for name, width in _TEXT_WIDTHS.items() if name in layout.names)
+        empty = self._spark.createDataFrame([], layout).limit(0)
+        self._save(empty, "overwrite", createTableColumnTypes=", ".join(texts))
+        index = self._name.rpartition(".")[2]
+        self._execute(f'CREATE UNIQUE INDEX {index}_key ON {self._name} ("symbol", "date")')
+        self._execute(f'CREATE INDEX {index}_date ON {self._name} ("date")')
+
+    def _execute(self, statement: str) -> None:
+        """Spark runs a statement of one's own only as the prelude to a read."""
+        self._load(query=f"SELECT count(*) AS n FROM {self._name}", sessionInitStatement=statement).first()
 
     def _load(self, **options: object) -> DataFrame:
         return self._spark.read.format("jdbc").options(**{**self._options, **options}).load()
 
     def _save(self, rows: DataFrame, mode: str, **options: object) -> None:
-        texts = (f"{name} VARCHAR({width})" for name, width in _TEXT_WIDTHS.items() if name in rows.columns)
-        options = {**self._options, "dbtable": self._name, "createTableColumnTypes": ", ".join(texts), **options}
-        rows.write.format("jdbc").mode(mode).options(**options).save()
+        rows.write.format("jdbc").mode(mode).options(**{**self._options, "dbtable": self._name, **options}).save()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barflow.session import session_setting
-from barflow.sources.folders import Folder
+from barflow.sources.folders import Folder, read_parquet
 
 _COMPLETE = "_COMPLETE"
 _BUCKET_BYTES = 256 * 2**20
@@ -137,7 +137,7 @@ class ParquetTable:
         return part
 
     def _read_files(self, *paths: str) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return read_parquet(self._spark, self.schema, paths)
 
     def _read(self, version: Folder) -> DataFrame:
         return self._read_files(version.path)
@@ -210,7 +210,7 @@ class PeriodTable:
         """The whole table, or only the given periods of it."""
         current = self._current()
         wanted = current.keys() if periods is None else current.keys() & set(periods)
-        return self._folder.spark.read.schema(self.schema).parquet(*(current[day].path for day in wanted))
+        return read_parquet(self._folder.spark, self.schema, [current[first_day].path for first_day in wanted])
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace each period that has any of ``rows``, all of them at once. The others are not touched."""

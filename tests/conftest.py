@@ -14,7 +14,8 @@ from barflow.session import get_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # Tests spend their time planning small queries, which the JVM's quick compiler serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -13,6 +13,8 @@ from tests.builders import bar, day, dirty_archive, entry, frame, in_order, rows
 
 ARCHIVE = dirty_archive(random.Random(3))
 INCOMING = by_hand.incoming_bars(ARCHIVE)
+# With these limits no bar is hot, the busiest symbol's bars are, and nearly all are.
+HOT_FROM = [1_000_000, 40, 5]
 
 
 def entries(spark, rows=ARCHIVE):
@@ -66,9 +68,9 @@ def versions_by_hand(incoming):
             yield (*key, version, *quote, seqs[0], end, len(seqs))
 
 
-@pytest.mark.parametrize("max_window_rows", [1_000_000, 5])
-def test_revision_history_is_the_same_whole_and_split(spark, max_window_rows):
-    found = revisions.revision_history(entries(spark), max_window_rows)
+@pytest.mark.parametrize("hot_from", HOT_FROM)
+def test_revision_history_is_the_same_whole_and_split(spark, hot_from):
+    found = revisions.revision_history(entries(spark), hot_from)
     assert rows_of(found) == in_order(versions_by_hand(INCOMING))
 
 
@@ -80,7 +82,7 @@ def test_versions_that_span_many_stretches_are_joined_up(spark):
         for seq in range(-700, 900):
             close = 3 - close if generator.random() < chance else close
             rows.append(entry(symbol, seq, 1, pos, close=str(close)))
-    found = revisions.revision_history(entries(spark, rows), max_window_rows=100)
+    found = revisions.revision_history(entries(spark, rows), hot_from=100)
     assert rows_of(found) == in_order(versions_by_hand(by_hand.incoming_bars(rows)))
 
 

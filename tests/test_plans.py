@@ -105,7 +105,7 @@ def test_groups_are_cut_down_before_they_are_shuffled(table, entries):
 
 def test_only_hot_bars_take_the_longer_way_to_their_revisions(entries):
     assert shuffles(revision_history(entries)) == 1
-    split = plan_of(revision_history(entries, max_window_rows=10))
+    split = plan_of(revision_history(entries, hot_from=10))
     assert re.search(r"hashpartitioning\(symbol#\d+, date#\d+, block#", split)
     # Four prices, parsed once for the hot bars and once for the others.
     assert split.count("octet_length") == 2 * 4

@@ -69,6 +69,24 @@ def test_a_resumed_run_asks_for_and_lands_each_symbol_once(spark, tmp_path):
     assert landing.read().count() == 7
 
 
+def test_a_worker_lost_halfway_leaves_no_response_twice(spark, tmp_path):
+    crashed = str(tmp_path / "crashed")
+    answered = []
+
+    def transport(request):
+        answered.append(request)
+        if len(answered) == 700 and not os.path.exists(crashed):
+            os.mkdir(crashed)
+            os._exit(1)
+        return 200, request.params["symbol"]
+
+    symbols = sorted(f"S{number}" for number in range(1000))
+    service, landing = QuoteService(URL, KEY, transport, connections=1), Landing(Folder(spark, tmp_path / "landing"))
+    landed = fetch_and_land(watchlist(spark, *symbols), service, landing, "monday")
+    assert os.path.exists(crashed)
+    assert rows_of(landed, "symbol", "body") == [(symbol, symbol) for symbol in symbols]
+
+
 def test_the_default_transport(monkeypatch):
     addresses = []
 

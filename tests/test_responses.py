@@ -66,21 +66,21 @@ def table_of(spark, *bodies):
 
 
 @pytest.fixture
-def judged(spark):
+def examples(spark):
     rows = [response(seq, "A", text, status) for seq, (status, text, _, _) in enumerate(VERDICTS)]
     return frame(spark, rows, schemas.RESPONSES).repartition(2)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("operator", [responses.classify, responses.parse])
-def test_verdicts(spark, judged, operator, ansi):
+def test_verdicts(spark, examples, operator, ansi):
     with session_setting(spark, "spark.sql.ansi.enabled", ansi):
-        found = rows_of(operator(judged), "arrival_seq", "status_code", "body", "error_kind", "error")
+        found = rows_of(operator(examples), "arrival_seq", "status_code", "body", "error_kind", "error")
     assert [row[1:] for row in found] == VERDICTS
 
 
-def test_the_two_sets_hold_every_response_once(spark, judged):
-    classified = responses.classify(judged)
+def test_the_two_sets_hold_every_response_once(spark, examples):
+    classified = responses.classify(examples)
     good = [(seq,) for seq, verdict in enumerate(VERDICTS) if verdict[2] is None]
     for routed in (responses.route(classified), deliver_by_outcome(classified, scratch_folder(spark, "test"))):
         assert rows_of(routed.successful, "arrival_seq") == good

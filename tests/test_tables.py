@@ -1,5 +1,6 @@
 """Parquet tables and scratch folders."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -85,6 +86,12 @@ def test_reset_gives_an_empty_typed_table(spark, open_table):
     assert open_table().read().schema == schemas.BARS
 
 
+def test_a_relative_path_means_the_same_folder_to_writers_and_readers(spark, root):
+    table = BucketedTable(Folder(spark, os.path.relpath(root)), schemas.BARS, 1)
+    assert rows_of(table.append(bars(spark, bar("A", 1)))) == rows_of(table.read()) == [bar("A", 1)]
+    assert list(root.rglob("*.parquet"))
+
+
 def test_a_version_keeps_the_bucket_count_it_was_written_with(spark, root):
     rows = [bar(f"S{number}", 1) for number in range(20)]
     BucketedTable(Folder(spark, root), schemas.BARS, 3).replace(bars(spark, *rows[:10]))
@@ -128,7 +135,7 @@ def test_periods_at_the_ends_of_the_calendar(spark, root):
 
 def test_scratch_space_is_in_the_shared_folder(spark):
     with temporary_folder(spark, "test") as folder:
-        assert folder.parent.path == spark.conf.get("spark.checkpoint.dir")
+        assert folder.parent.path == "file:" + spark.conf.get("spark.checkpoint.dir")
         assert folder.exists()
     assert not folder.exists()
 
