@@ -7,7 +7,7 @@ BARFLOW_DB_PASSWORD, so that none of them shows in a process list.
 import argparse
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -175,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(_ingest, watchlist, landing, warehouse)
     options.add_argument("--url", required=True, help="the quote service's address")
-    options.add_argument("--run", default=date.today().isoformat(), help="a run's name; repeat it to resume")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H%M%S")
+    options.add_argument("--run", default=now, help="the run's name, by default the time; repeat one to resume it")
     options.add_argument("--connections", type=int, help="requests at a time")
     options.add_argument("--pause", type=float, default=0.0, help="seconds between a connection's requests")
 
@@ -187,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--prices", metavar="PARQUET", help="typed bars with an id")
     source.add_argument("--archive", metavar="PARQUET", help="raw entries")
 
-    command(_analyse, warehouse).add_argument("--full", action="store_true", help="needed for new periods")
+    command(_analyse, warehouse).add_argument("--full", action="store_true", help="recompute every row")
 
     options = command(_follow, landing, warehouse)
     options.add_argument("--checkpoint", metavar="FOLDER", required=True, help="where progress is kept")

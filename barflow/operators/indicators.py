@@ -51,6 +51,8 @@ class Periods:
 
     def __post_init__(self) -> None:
         _check_periods(astuple(self))
+        if self.fast_sma == self.slow_sma:
+            raise ValueError("the signal needs two moving averages with different periods")
 
     @property
     def averaged(self) -> tuple[int, ...]:

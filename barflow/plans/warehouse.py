@@ -1,5 +1,7 @@
 """The stored tables of one deployment."""
 
+from dataclasses import astuple
+
 from barflow import schemas
 from barflow.operators.indicators import DEFAULT_PERIODS, Periods
 from barflow.sources.folders import Folder
@@ -11,7 +13,8 @@ class Warehouse:
     """The price and analysis tables, and the two in which loads set aside what they could not use.
 
     All four lie in ``folder``, unless a ``database`` is given to hold the first two. For a new warehouse, choose
-    ``buckets`` by the size that the price table will reach (see :func:`barflow.sources.tables.buckets_for`).
+    ``buckets`` by the size that the price table will reach (see :func:`barflow.sources.tables.buckets_for`). Other
+    ``periods`` than the default get an analysis table of their own, so that a refresh never mixes definitions.
     """
 
     prices: Table
@@ -27,12 +30,15 @@ class Warehouse:
     ):
         self.spark = folder.spark
         self.periods = periods
+        analysis = "stock_analysis"
+        if periods != DEFAULT_PERIODS:
+            analysis = "_".join([analysis, *map(str, astuple(periods))])
         if database is None:
             self.prices = prices = BucketedTable(folder / "stock_prices", schemas.BARS, buckets)
-            self.analysis = BucketedTable(folder / "stock_analysis", periods.schema, prices.buckets)
+            self.analysis = BucketedTable(folder / analysis, periods.schema, prices.buckets)
         else:
             self.prices = JdbcTable(self.spark, database, "stock_prices", schemas.BARS)
-            self.analysis = JdbcTable(self.spark, database, "stock_analysis", periods.schema)
+            self.analysis = JdbcTable(self.spark, database, analysis, periods.schema)
         self.failed_responses = ParquetTable(folder / "failed_responses", schemas.FAILED_RESPONSES)
         self.rejected_entries = ParquetTable(folder / "rejected_entries", schemas.REJECTED_ENTRIES)
 

@@ -92,8 +92,9 @@ def filter_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_SYMBOL_SQL = f"""
-SELECT selection_id, history.* FROM selections JOIN ({_HISTORY_SQL}) AS history
-ON history.symbol = coalesce(selections.symbol, (SELECT min(symbol) FROM stock_prices))"""
+SELECT selection_id, history.*
+FROM (SELECT * REPLACE (coalesce(symbol, (SELECT min(symbol) FROM stock_prices)) AS symbol) FROM selections)
+JOIN ({_HISTORY_SQL}) AS history USING (symbol)"""
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from barflow.plans.warehouse import Warehouse
 from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
 from barflow.queries.archive import DEDUPE_FIRST_WINS_SQL
 from barflow.queries.responses import CLASSIFIED_RESPONSES, CLEAN_BARS_SQL
-from barflow.sources.datasets import LAYOUTS, dataset_bytes, read_dataset, read_responses
+from barflow.sources.datasets import LAYOUTS, file_bytes, read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
@@ -30,7 +30,7 @@ WHERE length(symbol) <= 10 QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITIO
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, sized_for: str = "stock_prices") -> Warehouse:
     """A new warehouse in the shared scratch space, with enough buckets for the named table."""
-    buckets = buckets_for(spark, dataset_bytes(spark, data_dir, sized_for))
+    buckets = buckets_for(spark, file_bytes(read_dataset(spark, data_dir, sized_for)))
     return Warehouse(scratch_folder(spark, "warehouse"), buckets=buckets)
 
 

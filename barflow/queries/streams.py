@@ -1,5 +1,7 @@
 """The streaming jobs, run to the end over a replay of the input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
@@ -8,7 +10,7 @@ from barflow.queries.archive import CAST_BARS_SQL, STORABLE_CONDITION
 from barflow.queries.responses import CLASSIFIED_RESPONSES
 from barflow.queries.storage import IMPORTED_BARS, NEW_BARS_SQL, stocked_warehouse
 from barflow.session import session_setting
-from barflow.sources.datasets import dataset_bytes, read_dataset, read_responses
+from barflow.sources.datasets import file_bytes, read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.tables import ParquetTable, PeriodTable, period_for
 from barflow.streaming import jobs
@@ -17,13 +19,11 @@ from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_or
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Stream the archive out of order into an empty table that keeps the latest version of every bar."""
-    period = period_for(dataset_bytes(spark, data_dir, "raw_bars"))
-    table = PeriodTable(scratch_folder(spark, "latest-bars"), schemas.LATEST_BARS, period)
-    replay(
-        read_dataset(spark, data_dir, "raw_bars"),
-        batches_out_of_order(batches),
-        lambda entries, checkpoint: jobs.upsert_bars(entries, table, checkpoint),
-    )
+    archive = read_dataset(spark, data_dir, "raw_bars")
+    folder = scratch_folder(spark, "latest-bars")
+    table = PeriodTable(folder / "table", schemas.LATEST_BARS, period_for(file_bytes(archive)))
+    job = partial(jobs.upsert_bars, table=table, checkpoint=(folder / "checkpoint").path)
+    replay(archive, batches_out_of_order(batches), job)
     return table.read().drop("pos")
 
 
@@ -35,16 +35,14 @@ QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY arrival_seq DESC,
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Stream the responses as they arrived into hourly counts of successes and of failures by cause."""
-    table = ParquetTable(scratch_folder(spark, "fetch-health"), schemas.HOURLY_HEALTH)
+    folder = scratch_folder(spark, "fetch-health")
+    table = ParquetTable(folder / "table", schemas.HOURLY_HEALTH)
+    job = partial(jobs.track_fetch_health, table=table, checkpoint=(folder / "checkpoint").path)
     batch_number = batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches)
     # Tasks count before they shuffle, so all that reaches the state is a row per task and hour.
     state_partitions = 1 + spark.sparkContext.defaultParallelism // 256
     with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
-        replay(
-            read_responses(spark, data_dir),
-            batch_number,
-            lambda responses, checkpoint: jobs.track_fetch_health(responses, table, checkpoint),
-        )
+        replay(read_responses(spark, data_dir), batch_number, job)
     return table.read()
 
 
@@ -61,11 +59,9 @@ FROM ({CLASSIFIED_RESPONSES}) GROUP BY hour_start"""
 def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Load the responses batch by batch on top of the stored bars, and return the refreshed analysis table."""
     warehouse = stocked_warehouse(spark, data_dir)
-    replay(
-        read_responses(spark, data_dir),
-        batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches),
-        lambda responses, checkpoint: jobs.load_continuously(responses, warehouse, checkpoint),
-    )
+    job = partial(jobs.load_continuously, warehouse=warehouse, checkpoint=scratch_folder(spark, "checkpoint").path)
+    batch_number = batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches)
+    replay(read_responses(spark, data_dir), batch_number, job)
     return warehouse.analysis.read()
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
-from barflow.sources.folders import Folder
 
 LAYOUTS = {
     "watchlist": schemas.WATCHLIST,
@@ -28,9 +27,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LAYOUTS[name]).parquet(dataset_path(data_dir, name))
 
 
-def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of the named table on disk."""
-    return Folder(spark, dataset_path(data_dir, name)).size()
+def file_bytes(table: DataFrame) -> int:
+    """The size on disk of a table as :func:`read_dataset` returns it, from the listing Spark has already made."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +39,6 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_dataset(spark, data_dir, "payloads")
     cores = spark.sparkContext.defaultParallelism
-    if dataset_bytes(spark, data_dir, "payloads") < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    if file_bytes(responses) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
         return responses.repartition(cores, "arrival_seq")
     return responses

@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Parquet options for short-lived files, where building dictionaries costs more than it saves.
-READ_ONCE = {"parquet.enable.dictionary": "false"}
+# Parquet options for short-lived files. Dictionaries cost more to build than they save, and small row groups
+# let many tasks read what few have written.
+READ_ONCE = {"parquet.enable.dictionary": False, "parquet.block.size": 4 * 2**20}
 
 
 class Folder:
@@ -27,6 +28,8 @@ class Folder:
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # In full, since Spark's readers and its catalog resolve a relative path against different folders.
         self.path: str = self._files.makeQualified(location).toString()
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.path} as a pattern, not as the folder it was written to")
 
     def __truediv__(self, name: str) -> Folder:
         return self._at(f"{self.path.rstrip('/')}/{name}")
@@ -50,10 +53,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path(self.path))
 
-    def size(self) -> int:
-        """The bytes in all files at or beneath the path."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
-
     def matching(self, pattern: str) -> list[Folder]:
         """The paths beneath this one that match a glob pattern, in order of name."""
         found = self._files.globStatus(self._hadoop_path((self / pattern).path)) or []

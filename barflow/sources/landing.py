@@ -13,10 +13,14 @@ _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFA
 
 
 class Landing:
-    """A folder of JSON-lines files, one line per response, with a subfolder per named run."""
+    """A folder of JSON-lines files, one line per response, with a subfolder per named run.
 
-    def __init__(self, folder: Folder):
+    ``compression``, such as ``gzip``, applies to new files. Reading takes any mixture.
+    """
+
+    def __init__(self, folder: Folder, compression: str = "none"):
         self._folder = folder
+        self._compression = compression
 
     def has(self, run: str) -> bool:
         """Whether the run has started landing."""
@@ -25,7 +29,7 @@ class Landing:
     def write(self, responses: DataFrame, run: str) -> None:
         """Add responses to a run. They appear only when the job succeeds, once however often tasks retry."""
         lines = responses.selectExpr(*RESPONSES.names).write.options(**_FORMAT)
-        lines.mode("append").json(self._run_folder(run).path)
+        lines.mode("append").json(self._run_folder(run).path, compression=self._compression)
 
     def read(self, run: str | None = None) -> DataFrame:
         """The responses of one run, or of all."""

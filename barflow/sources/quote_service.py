@@ -1,11 +1,11 @@
 """Asking the quote service for daily series, one request per symbol, from the executors."""
 
-import logging
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -74,7 +74,7 @@ class QuoteService:
             status_code, body = self.transport(Request(self.url, params, self.timeout, tags))
         except Exception as error:
             # The error's text is left out: network errors tend to quote the address, key and all.
-            logging.getLogger(__name__).warning("request for %r failed with %s", symbol, type(error).__name__)
+            warnings.warn(f"requests to the quote service fail with {type(error).__name__}", RuntimeWarning, 2)
             return None, None
         return status_code, self._without_key(body)
 

@@ -21,8 +21,8 @@ def batches_out_of_order(batches: int) -> Column:
     return F.expr(f"pmod(hash(arrival_seq, pos), {int(batches)})")
 
 
-def replay(rows: DataFrame, batch_number: Column, job: Callable[[DataFrame, str], DataStreamWriter]) -> None:
-    """Stream all of ``rows``, unchanged, through ``job(stream, checkpoint)``, one batch at a time.
+def replay(rows: DataFrame, batch_number: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Stream all of ``rows``, unchanged, through ``job``, one batch at a time.
 
     The job runs the way a scheduled one does: it takes what has arrived and stops, and for the next batch it
     resumes from its checkpoint. It thus never sees half a batch, even where moving a folder is not atomic.
@@ -32,7 +32,7 @@ def replay(rows: DataFrame, batch_number: Column, job: Callable[[DataFrame, str]
         waiting, inbox = folder / "waiting", (folder / "inbox").create()
         rows.withColumn("batch", batch_number).write.options(**READ_ONCE).partitionBy("batch").parquet(waiting.path)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-        writer = job(stream, (folder / "checkpoint").path).trigger(availableNow=True)
+        writer = job(stream).trigger(availableNow=True)
         for batch in sorted(waiting.matching("batch=*"), key=lambda found: int(found.name.partition("=")[2])):
             batch.move_to(inbox / batch.name)
             writer.start().awaitTermination()

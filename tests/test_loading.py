@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from barflow import schemas
-from barflow.operators.indicators import analyse
+from barflow.operators.indicators import Periods, analyse
 from barflow.operators.loading import with_audit_columns, with_total
 from barflow.plans import loading
 from barflow.plans.analysis import Refresh, refresh_analysis
@@ -95,6 +95,14 @@ def test_import_then_backfill(spark, warehouse):
     assert rows_of(spark.sql("SELECT date, close FROM stock_prices")) == [(day(1), 1), (day(2), 4)]
 
 
+def test_other_periods_get_an_analysis_table_of_their_own(spark, warehouse, tmp_path):
+    loading.store_bars(frame(spark, [bar("A", 1, close=10), bar("A", 2, close=20)], schemas.BARS), warehouse)
+    other = Warehouse(Folder(spark, tmp_path / "warehouse"), periods=Periods(macd_short=1))
+    assert refresh_analysis(warehouse) is refresh_analysis(other) is Refresh.REBUILT
+    assert rows_of(warehouse.analysis.read(), "macd") == [(0,), (0,)]
+    assert rows_of(other.analysis.read(), "macd") == [(0,), (5,)]
+
+
 def test_recovery_uses_the_landed_files_alone(spark, warehouse, tmp_path):
     loading.store_bars(frame(spark, [bar("A", 1, close=99), bar("STALE", 1)], schemas.BARS), warehouse)
     landing = Landing(Folder(spark, tmp_path / "landing"))

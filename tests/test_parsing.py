@@ -29,7 +29,7 @@ PRICES = {
     "1e-99999999999999": "0",
 }
 NOT_PRICES = [None, "", " ", ".", "-", "n/a", "NaN", "Infinity", "12,5000", "1 000", "1e", "1d", "0x10", "1_0"]
-NOT_PRICES += ["999999.99995", "1000000", "1e400", "1e2147483647", "\t1", "1\n", "1٢", "１", " 1"]
+NOT_PRICES += ["999999.99995", "1000000", "1e400", "1e2147483647", "\t1", "1\n", "1٢", "１", "\u00a01"]
 
 
 def parsed(spark, reader, texts) -> dict:

@@ -106,14 +106,16 @@ def test_the_default_transport(monkeypatch):
     assert addresses == [(f"{URL}?{query}", 3)]
     status, page = service.daily_series("BUSY", {})
     assert status == 503 and page.endswith("apikey=[API key]")
-    assert service.daily_series("DOWN", {}) == (None, None)
+    with pytest.warns(RuntimeWarning, match="fail with URLError$"):
+        assert service.daily_series("DOWN", {}) == (None, None)
 
 
-def test_any_response_survives_the_landing_files(spark, tmp_path):
-    bodies = [None, "", " ", "null", "a\r\nb\n", '"\\n\\"', "é—😀 \x00\x7f﻿", '{"cut": "off', "x" * 300_000]
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_any_response_survives_the_landing_files(spark, tmp_path, compression):
+    bodies = [None, "", " ", "null", "a\r\nb\n", '"\\n\\"', "é—😀\u2028\x00\x7f\ufeff", '{"cut": "off', "x" * 300_000]
     moment = datetime(2024, 10, 6, 2, 30, 1, 123456)
     rows = [response(seq, " Å\n", text, seq or None, moment) for seq, text in enumerate(bodies)]
-    landing = Landing(Folder(spark, tmp_path))
+    landing = Landing(Folder(spark, tmp_path), compression)
     landing.write(frame(spark, rows, schemas.RESPONSES), "2024-10-06")
     assert rows_of(landing.read()) == rows
 

@@ -51,8 +51,8 @@ def stop_after_next_write(table, method: str) -> None:
 def test_upsert_keeps_the_latest_valid_entry(spark, tmp_path, cut):
     archive = frame(spark, ARCHIVE, schemas.RAW_ENTRIES)
     batches = batches_out_of_order(4) if cut == "scattered" else 9 - batches_in_arrival_order(archive, 3)
-    table = PeriodTable(Folder(spark, tmp_path), schemas.LATEST_BARS)
-    replay(archive, batches, lambda stream, checkpoint: jobs.upsert_bars(stream, table, checkpoint))
+    table = PeriodTable(Folder(spark, tmp_path / "table"), schemas.LATEST_BARS)
+    replay(archive, batches, lambda stream: jobs.upsert_bars(stream, table, str(tmp_path / "checkpoint")))
     assert rows_of(table.read()) == latest_by_hand()
 
     jobs.merge_latest_bars(archive.where("pos = 0"), table)
@@ -60,11 +60,11 @@ def test_upsert_keeps_the_latest_valid_entry(spark, tmp_path, cut):
     assert rows_of(table.read()) == latest_by_hand()
 
 
-def test_replay_delivers_every_row_once_in_rising_batches(spark):
+def test_replay_delivers_every_row_once_in_rising_batches(spark, tmp_path):
     seen = []
 
-    def record(stream, checkpoint):
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    def record(stream):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path))
         return writer.foreachBatch(lambda batch, number: seen.append((number, rows_of(batch))))
 
     rows = frame(spark, [(seq,) for seq in (10**15, -5, 3, 2, 1, 4)], "arrival_seq bigint")

@@ -92,6 +92,11 @@ def test_a_relative_path_means_the_same_folder_to_writers_and_readers(spark, roo
     assert list(root.rglob("*.parquet"))
 
 
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Folder(spark, tmp_path / "prices[old]")
+
+
 def test_a_version_keeps_the_bucket_count_it_was_written_with(spark, root):
     rows = [bar(f"S{number}", 1) for number in range(20)]
     BucketedTable(Folder(spark, root), schemas.BARS, 3).replace(bars(spark, *rows[:10]))
