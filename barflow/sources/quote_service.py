@@ -14,6 +14,7 @@ from itertools import count, islice
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow.schemas import RESPONSES
@@ -102,9 +103,11 @@ def fetch(symbols: DataFrame, service: QuoteService, first_seq: int = 0) -> Data
         return dict(zip(layout.names, (arrival_seq, symbol, fetched_at, *answer)))
 
     def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(first_seq + TaskContext.get().partitionId() % connections, connections)
+        numbers = count(first_seq + TaskContext.get().partitionId(), connections)
         responses = map(respond, numbers, (row for batch in batches for row in batch.to_pylist()))
         while ready := list(islice(responses, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(ready, layout)
 
-    return symbols.repartition(connections, "symbol").mapInArrow(connection, RESPONSES)
+    # Split by the symbol itself, this would pass for a repeat of an earlier shuffle and be dropped, and Spark
+    # would then merge the tiny partitions into a single connection.
+    return symbols.repartition(connections, F.xxhash64("symbol")).mapInArrow(connection, RESPONSES)

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from barflow.session import get_session
 
+# Tests spend their time planning small queries, which the quick compiler and a simple collector serve best.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseSerialGC", "-Xmn256m"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,9 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A task may fail once, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            # Tests spend their time planning small queries, which the JVM's quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
+            # Hadoop starts a process for every local file it creates, so tests write few, and no checksums.
+            "spark.default.parallelism": "3",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and off the hour, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Australia/Adelaide",

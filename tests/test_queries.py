@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on the generated tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,14 +29,25 @@ def empty_dir(tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_as_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, empty_dir):
+    """The selected comparisons, run a few at a time: a small query keeps little more than one core busy."""
+
+    def compare(name: str, tables: str) -> None:
+        folder = empty_dir if tables == "empty" else data_dir
+        assert_same_as_sql(QUERIES[name](spark.newSession(), folder), equivalent_sql(QUERIES[name]), folder)
+
+    # What PySpark sets up on the first use of foreachBatch must not be set up by two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_as_sql(QUERIES[name](spark, empty_dir), equivalent_sql(QUERIES[name]), empty_dir)
+@pytest.mark.parametrize("tables", ["generated", "empty"])
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_the_queries_without_sql_are_the_ones_tested_otherwise():

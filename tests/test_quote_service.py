@@ -10,6 +10,7 @@ from datetime import datetime
 from email import message_from_string
 
 import pytest
+from pyspark import TaskContext
 
 from barflow import schemas
 from barflow.plans.loading import fetch_and_land
@@ -69,6 +70,15 @@ def test_a_resumed_run_asks_for_and_lands_each_symbol_once(spark, tmp_path):
     assert landing.read().count() == 7
 
 
+def test_a_short_watchlist_still_uses_every_connection(spark, tmp_path):
+    connections = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    service = QuoteService(URL, KEY, lambda _: (200, str(TaskContext.get().partitionId())), connections=connections)
+    symbols = watchlist(spark, *(f"S{number}" for number in range(200)))
+    landed = fetch_and_land(symbols, service, Landing(Folder(spark, tmp_path)), "monday")
+    assert len(set(rows_of(landed, "body"))) == connections
+    assert len(set(rows_of(landed, "arrival_seq"))) == 200
+
+
 def test_a_worker_lost_halfway_leaves_no_response_twice(spark, tmp_path):
     crashed = str(tmp_path / "crashed")
     answered = []
