@@ -36,11 +36,6 @@ def drop_untraded(typed: DataFrame) -> DataFrame:
     return typed.where(validity.was_traded())
 
 
-def newest_first(bars: DataFrame) -> DataFrame:
-    """Add ``row_index``, which numbers the bars of each symbol from 0, newest first."""
-    return bars.selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY date DESC) - 1 AS row_index")
-
-
 def _bars_by_response(responses: DataFrame) -> DataFrame:
     """Each response's clean bars as an array, newest first. It is never larger than the body it came from."""
     typed = f"transform({json_body.last_entry_per_date('series')}, entry -> {parse_bar('entry')})"

@@ -3,11 +3,11 @@
 Frames count bars, not days, and a frame that the start of a history cuts short still gives a value.
 
 A frame's total is kept as a running sum of what enters the frame minus what leaves it, so a bar costs the
-same whatever the periods are, and all indicators share one shuffle and one sort. The price table holds one
-bar per symbol and day: however often a symbol is polled, its window has at most 366 rows a year.
+same whatever the periods are, and all indicators share one shuffle and one sort. A history too long for
+one task is cut up first (see :mod:`barflow.operators.histories`), with exactly the same results.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from barflow import schemas
 from barflow.functions import indicators as formulas
 from barflow.functions.fixed_point import to_decimal, to_ticks
 from barflow.functions.sql_text import identifier
+from barflow.operators.histories import history_window, over_trailing_bars
+from barflow.operators.skew import HOT_GROUP_ROWS, by_group_size
 
 # Forty years of trading days; the integer formulas are exact up to here.
 MAX_PERIOD = 10_000
@@ -39,6 +41,11 @@ def _check_periods(periods: Iterable[int]) -> None:
             raise ValueError(f"a period must lie between 1 and {MAX_PERIOD} bars, not {period}")
 
 
+def _reach(averaged: Sequence[int], rsi_period: int) -> int:
+    # The RSI looks at the returns before a bar, and the earliest of those needs one close more.
+    return max([*averaged, rsi_period + 2])
+
+
 @dataclass(frozen=True)
 class Periods:
     """The frame lengths of the analysis table, in bars."""
@@ -62,7 +69,7 @@ class Periods:
     @property
     def reach(self) -> int:
         """How many bars, its own included, decide a bar's indicators."""
-        return max(*self.averaged, self.rsi + 2)
+        return _reach(self.averaged, self.rsi)
 
     @property
     def schema(self) -> StructType:
@@ -82,26 +89,29 @@ class Periods:
 DEFAULT_PERIODS = Periods()
 
 
-def _history(bars: DataFrame, direction: str = "ASC") -> str:
-    """A symbol's bars by date. Should a table repeat a date, insertion order keeps the result repeatable."""
-    order = ["date", "id"] if "id" in bars.columns else ["date"]
-    return "PARTITION BY symbol ORDER BY " + ", ".join(f"{name} {direction}" for name in order)
-
-
 def _over_frames(
-    bars: DataFrame, indicators: dict[str, str], averaged: Iterable[int] = (), rsi_period: int = 1
+    bars: DataFrame,
+    indicators: dict[str, str],
+    averaged: Sequence[int] = (),
+    rsi_period: int = 1,
+    hot_from: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Total up the trailing frames of every bar, and add ``indicators`` computed from those totals.
-
-    The optimizer drops the totals, and with them any window pass, that no indicator refers to.
-    """
-    averaged = sorted(set(averaged))
+    """Add ``indicators``, which are formulas over the totals of each bar's trailing frames."""
     _check_periods([*averaged, rsi_period])
-    history = _history(bars)
+
+    def compute(rows: DataFrame, history: str) -> DataFrame:
+        kept = [identifier(name) for name in rows.columns if name not in indicators]
+        added = [f"{formula} AS {name}" for name, formula in indicators.items()]
+        return _frame_totals(rows, history, sorted(set(averaged)), rsi_period).selectExpr(*kept, *added)
+
+    return over_trailing_bars(bars, compute, _reach(averaged, rsi_period), hot_from)
+
+
+def _frame_totals(bars: DataFrame, history: str, averaged: Sequence[int], rsi_period: int) -> DataFrame:
+    """The optimizer drops the totals, and with them any window pass, that no indicator refers to."""
     so_far = f"OVER ({history} ROWS UNBOUNDED PRECEDING)"
     before = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     lags = sorted({1, *averaged, rsi_period, rsi_period + 1})
-    kept = [identifier(name) for name in bars.columns if name not in indicators]
     return (
         bars.selectExpr("*", f"{to_ticks('close')} AS _close_0")
         .selectExpr(
@@ -118,7 +128,6 @@ def _over_frames(
             f"least(_bar_number - 1, {rsi_period}) AS _returns",
         )
         .selectExpr("*", f"{formulas.estimate_rsi('_gains', '_losses', '_returns')} AS _rsi_estimate")
-        .selectExpr(*kept, *(f"{formula} AS {name}" for name, formula in indicators.items()))
     )
 
 
@@ -185,15 +194,20 @@ def with_macd(
     return _over_frames(bars, _macd(short_period, long_period), averaged=(short_period, long_period))
 
 
-def with_indicators(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """Add every indicator in one pass, keeping all input columns."""
+def with_indicators(
+    bars: DataFrame, periods: Periods = DEFAULT_PERIODS, hot_from: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add every indicator in one pass, keeping all input columns.
+
+    ``hot_from=None`` skips the search for overlong histories, for bars known to be one per symbol and day.
+    """
     indicators = {
         **_moving_averages(periods.fast_sma, periods.slow_sma),
         **_daily_return(),
         **_rsi(periods.rsi),
         **_macd(periods.macd_short, periods.macd_long),
     }
-    framed = _over_frames(bars, indicators, periods.averaged, periods.rsi)
+    framed = _over_frames(bars, indicators, periods.averaged, periods.rsi, hot_from)
     return with_signal(with_daily_range(framed), periods)
 
 
@@ -202,11 +216,23 @@ def analyse(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     return with_indicators(bars, periods).selectExpr(*periods.schema.names)
 
 
+def analyse_in_order(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """The analysis table sorted by symbol and date. One shuffle by ranges serves the windows and the order."""
+    analysed = by_group_size(
+        bars,
+        ["symbol"],
+        HOT_GROUP_ROWS,
+        ordinary=lambda short: with_indicators(short.repartitionByRange("symbol"), periods, hot_from=None),
+        hot=lambda long: with_indicators(long, periods),
+    )
+    return analysed.selectExpr(*periods.schema.names).orderBy(*schemas.BAR_KEY)
+
+
 def analyse_newest(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The analysis row of each symbol's newest bar, for when no analysis table is stored.
 
     Every task discards all but the last ``periods.reach`` bars of a symbol before the shuffle.
     """
-    aged = bars.selectExpr("*", f"row_number() OVER ({_history(bars, 'DESC')}) AS _age")
-    recent = with_indicators(aged.where(f"_age <= {periods.reach}"), periods)
+    aged = bars.selectExpr("*", f"row_number() OVER ({history_window(bars, 'DESC')}) AS _age")
+    recent = with_indicators(aged.where(f"_age <= {periods.reach}"), periods, hot_from=None)
     return recent.where("_age = 1").selectExpr(*periods.schema.names)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.responses import classify
-from barflow.operators.skew import arrival_block
+from barflow.operators.skew import sequence_block
 from barflow.schemas import ERROR_KEYS
 
 # The failure kinds behind each count of the hourly report.
@@ -55,11 +55,11 @@ def retry_queue(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
 def _failure_streaks(responses: DataFrame) -> DataFrame:
     """Per symbol: its ``latest`` response, its last ``success``, and the ``failures`` since.
 
-    One symbol may have most of the responses, so streaks are merged within stretches of arrivals first.
+    One symbol may have most of the responses, so streaks are merged within blocks of arrivals first.
     """
     single = (
         classify(responses)
-        .withColumn("block", arrival_block(responses))
+        .withColumn("block", sequence_block(responses, "arrival_seq"))
         .selectExpr(
             "symbol",
             "block",
@@ -72,7 +72,7 @@ def _failure_streaks(responses: DataFrame) -> DataFrame:
 
 
 def _merge_streaks(streaks: DataFrame, *group: str) -> DataFrame:
-    """Merge the streaks of consecutive stretches: only those that no success follows still count."""
+    """Merge the streaks of consecutive blocks: only those that no success follows still count."""
     last_success = f"max(success.arrival_seq) OVER (PARTITION BY {', '.join(group)})"
     return (
         streaks.selectExpr("*", f"latest.arrival_seq < {last_success} AS ended")

@@ -39,7 +39,9 @@ def history_gaps(bars: DataFrame) -> DataFrame:
     """
     before = "OVER (PARTITION BY symbol ORDER BY date)"
     return (
-        bars.join(F.broadcast(trading_calendar(bars)), "date")
+        bars.selectExpr(*BAR_KEY)
+        .distinct()
+        .join(F.broadcast(trading_calendar(bars)), "date")
         .selectExpr(
             "symbol",
             f"lag(date) {before} AS last_before",

@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.deliveries import incoming_bars, keyed_entries, last_of_each_delivery
-from barflow.operators.skew import arrival_block, find_large_groups
+from barflow.operators.skew import HOT_GROUP_ROWS, by_group_size, sequence_block, spread
 from barflow.schemas import BAR_KEY, QUOTE_COLUMNS
 
 _BLOCK_KEY = (*BAR_KEY, "block")
 
 
-def revision_history(entries: DataFrame, hot_from: int = 250_000) -> DataFrame:
+def revision_history(entries: DataFrame, hot_from: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """One row per version of a bar: a run of consecutive deliveries that agree on its prices and volume.
 
     ``version`` counts from 1, and a return to older values is a new version. A version held from ``from_seq``
     until just before ``to_seq``, which is null for the current one, and came in ``deliveries`` deliveries.
 
-    For most bars a single shuffle and sort does all the work. For those that a first job finds may have over
-    ``hot_from`` entries, runs are found within stretches of arrivals and then joined up, so that no task has
-    to go through such a bar's whole history.
+    For most bars a single shuffle and sort does all the work. For those that may have over ``hot_from``
+    entries, runs are found within blocks of arrivals and then joined up, so that no task has to go through
+    such a bar's whole history.
     """
-    is_hot = find_large_groups(entries, ("symbol", "date_text"), hot_from)
-    ordinary = keyed_entries(entries.where(f"NOT {is_hot}") if is_hot else entries)
-    versions = _runs(last_of_each_delivery(ordinary.repartition(*BAR_KEY)), BAR_KEY)
-    if is_hot:
-        in_blocks = incoming_bars(entries.where(is_hot)).withColumn("block", arrival_block(entries))
-        versions = versions.unionByName(_join_up(_runs(in_blocks, _BLOCK_KEY)))
+
+    def whole(few: DataFrame) -> DataFrame:
+        return _runs(last_of_each_delivery(keyed_entries(few).repartition(*BAR_KEY)), BAR_KEY)
+
+    def in_blocks(many: DataFrame) -> DataFrame:
+        blocked = incoming_bars(many).withColumn("block", sequence_block(many, "arrival_seq"))
+        return _join_up(_runs(spread(blocked, *_BLOCK_KEY), _BLOCK_KEY))
+
+    versions = by_group_size(entries, ("symbol", "date_text"), hot_from, whole, in_blocks)
     return versions.selectExpr(*BAR_KEY, "version", "quote.*", "from_seq", "to_seq", "deliveries")
 
 

@@ -1,14 +1,21 @@
 """Working with groups that may be too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.session import estimated_bytes
+
+# A group with more rows than this is hot. One task gets through this many in about a second.
+HOT_GROUP_ROWS = 250_000
+_BYTES_PER_ROW = 64
+_COUNTING_CELLS = 16_384
 # A key that is not among this many hottest has under a thousandth of the rows, and needs no special care.
 _MAX_HOT_KEYS = 1000
-_COUNTING_CELLS = 16_384
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -21,23 +28,48 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFr
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def arrival_block(arrivals: DataFrame) -> Column:
-    """Number the stretch of ``arrival_seq`` that a row falls in, for work that needs arrival order.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle the pieces of a hot group so that they stay apart.
 
-    Ordered work runs within each stretch and then over one summary row per stretch. Stretches are as wide as
-    the square root of the span of ``arrivals``, which bounds both steps: a group with a trillion consecutive
-    arrivals becomes a million groups of a million rows.
+    Such rows compress well, and Spark would merge their partitions again unless their number is stated.
     """
-    width = arrivals.selectExpr("ceil(sqrt(double(max(arrival_seq)) - min(arrival_seq) + 1))").scalar()
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
+def sequence_block(rows: DataFrame, counter: str) -> Column:
+    """Number the range of values of ``counter`` that a row falls in, for work that must follow its order.
+
+    Ordered work runs within each block and then over one summary row per block. Blocks are as wide as the
+    square root of the counter's span in ``rows``, which bounds both steps: a group with a trillion consecutive
+    values becomes a million groups of a million rows.
+    """
+    width = rows.selectExpr(f"ceil(sqrt(double(max({counter})) - min({counter}) + 1))").scalar()
     # A join on a nullable number would gain a null filter on one side, and its sides could not share a shuffle.
-    return F.coalesce(F.call_function("div", F.col("arrival_seq"), width), F.lit(0))
+    return F.coalesce(F.call_function("div", F.col(counter), width), F.lit(0))
+
+
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], hot_from: int | None, ordinary: Step, hot: Step
+) -> DataFrame:
+    """Apply ``hot`` to the groups that may have over ``hot_from`` rows, and the cheaper ``ordinary`` to the rest.
+
+    Finding them takes a job over the key columns. It is skipped for a table of a few megabytes, and when
+    ``hot_from`` is ``None`` because the caller knows a bound.
+    """
+    worth_a_look = hot_from is not None and estimated_bytes(rows) > hot_from * _BYTES_PER_ROW
+    is_hot = _find_large_groups(rows, group, hot_from) if worth_a_look else None
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
 
 
-def find_large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> str | None:
+def _find_large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> str | None:
     """A condition that picks out, whole, every group too large for one task; ``None`` if there is none.
 
-    Runs a job that counts rows by a hash of ``group``, which shuffles next to nothing and can only overstate
-    a group. One that is not picked has at most ``limit`` rows, or else an eight-thousandth of all rows.
+    Rows are counted by a hash of ``group``, which shuffles next to nothing and can only overstate a group.
+    One that is not picked has at most ``limit`` rows, or else an eight-thousandth of all rows.
     """
     cell = f"pmod(hash({', '.join(group)}), {_COUNTING_CELLS})"
     counts = rows.groupBy(F.expr(f"{cell} AS cell")).count()
@@ -69,9 +101,5 @@ def join_spreading_hot_keys(
     shards = F.get(F.lit(shard_counts), F.array_position(F.lit(hot_keys), F.col(key)).cast("int") - 1)
     dealt = requests.where(is_hot).withColumn("_shard", F.pmod(F.hash(request_id), shards))
     copied = lookup.where(is_hot).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    # A stated number of partitions is not merged again on account of how small they are before the join.
-    tasks = min(sum(shard_counts), 4 * requests.sparkSession.sparkContext.defaultParallelism)
-    spread = dealt.repartition(tasks, key, "_shard").join(
-        copied.repartition(tasks, key, "_shard").hint("merge"), [key, "_shard"]
-    )
-    return requests.where(~is_hot).join(lookup, key).unionByName(spread.drop("_shard"))
+    sharded = spread(dealt, key, "_shard").join(spread(copied, key, "_shard").hint("merge"), [key, "_shard"])
+    return requests.where(~is_hot).join(lookup, key).unionByName(sharded.drop("_shard"))

@@ -4,7 +4,7 @@ from enum import Enum
 
 from pyspark.sql import functions as F
 
-from barflow.operators.indicators import analyse, with_indicators
+from barflow.operators.indicators import with_indicators
 from barflow.plans.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ class Refresh(Enum):
 
 def rebuild_analysis(warehouse: Warehouse) -> None:
     """Compute every indicator afresh and replace the analysis table. Bucketed tables are not shuffled."""
-    warehouse.analysis.replace(analyse(warehouse.prices.read(), warehouse.periods))
+    warehouse.analysis.replace(with_indicators(warehouse.prices.read(), warehouse.periods, hot_from=None))
 
 
 def refresh_analysis(warehouse: Warehouse) -> Refresh:
@@ -39,7 +39,8 @@ def refresh_analysis(warehouse: Warehouse) -> Refresh:
         if price_rows == analysed_rows == covered_rows:
             return Refresh.UNCHANGED
         if covered_rows == analysed_rows:
-            warehouse.analysis.append(with_indicators(prices, warehouse.periods).where(f"NOT {covered}"))
+            everything = with_indicators(prices, warehouse.periods, hot_from=None)
+            warehouse.analysis.append(everything.where(f"NOT {covered}"))
             return Refresh.EXTENDED
     rebuild_analysis(warehouse)
     return Refresh.REBUILT

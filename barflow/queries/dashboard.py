@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions import labels
 from barflow.operators import serving
-from barflow.operators.indicators import analyse, analyse_newest
+from barflow.operators.indicators import analyse_in_order, analyse_newest
 from barflow.operators.selections import for_selected_symbols, for_selections
 from barflow.queries.analysis import GOLD_METRICS_SQL, gold_metrics
 from barflow.schemas import BAR_KEY
@@ -18,9 +18,7 @@ _DIRECTION_SQL = "CASE WHEN daily_return >= 0 THEN 'up' WHEN daily_return < 0 TH
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the history that the dashboard shows, in order of symbol and date."""
-    # One shuffle by ranges of symbols serves both the indicators' windows and the order.
-    bars = read_dataset(spark, data_dir, "stock_prices").repartitionByRange("symbol")
-    return serving.history(analyse(bars)).orderBy(*BAR_KEY)
+    return serving.history(analyse_in_order(read_dataset(spark, data_dir, "stock_prices")))
 
 
 _HISTORY_SQL = f"SELECT * EXCLUDE (RSI_14d, macd) FROM ({GOLD_METRICS_SQL})"

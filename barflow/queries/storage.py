@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators import cleaning, loading, profiling, validation
+from barflow.operators import histories, loading, profiling, validation
 from barflow.operators.selections import for_symbol
 from barflow.plans.analysis import rebuild_analysis
 from barflow.plans.loading import backfill, import_prices, preview_load
@@ -17,7 +17,8 @@ from barflow.plans.warehouse import Warehouse
 from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
 from barflow.queries.archive import DEDUPE_FIRST_WINS_SQL
 from barflow.queries.responses import CLASSIFIED_RESPONSES, CLEAN_BARS_SQL
-from barflow.sources.datasets import LAYOUTS, file_bytes, read_dataset, read_responses
+from barflow.session import estimated_bytes
+from barflow.sources.datasets import LAYOUTS, read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
@@ -30,7 +31,7 @@ WHERE length(symbol) <= 10 QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITIO
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, sized_for: str = "stock_prices") -> Warehouse:
     """A new warehouse in the shared scratch space, with enough buckets for the named table."""
-    buckets = buckets_for(spark, file_bytes(read_dataset(spark, data_dir, sized_for)))
+    buckets = buckets_for(spark, estimated_bytes(read_dataset(spark, data_dir, sized_for)))
     return Warehouse(scratch_folder(spark, "warehouse"), buckets=buckets)
 
 
@@ -70,11 +71,11 @@ SELECT * FROM stock_prices WHERE symbol = coalesce(
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's stored bars, numbered from 0 for the newest."""
-    return cleaning.newest_first(scan_table(spark, data_dir).drop("id"))
+    return histories.newest_first(scan_table(spark, data_dir)).drop("id")
 
 
 NEWEST_FIRST_SQL = """
-SELECT * EXCLUDE id, (row_number() OVER (PARTITION BY symbol ORDER BY date DESC) - 1)::INTEGER AS row_index
+SELECT * EXCLUDE id, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) - 1 AS row_index
 FROM stock_prices"""
 
 

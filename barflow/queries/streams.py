@@ -9,8 +9,8 @@ from barflow.queries.analysis import analysis_sql
 from barflow.queries.archive import CAST_BARS_SQL, STORABLE_CONDITION
 from barflow.queries.responses import CLASSIFIED_RESPONSES
 from barflow.queries.storage import IMPORTED_BARS, NEW_BARS_SQL, stocked_warehouse
-from barflow.session import session_setting
-from barflow.sources.datasets import file_bytes, read_dataset, read_responses
+from barflow.session import estimated_bytes, session_setting
+from barflow.sources.datasets import read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.tables import ParquetTable, PeriodTable, period_for
 from barflow.streaming import jobs
@@ -21,7 +21,7 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str, batches: int = 3) ->
     """Stream the archive out of order into an empty table that keeps the latest version of every bar."""
     archive = read_dataset(spark, data_dir, "raw_bars")
     folder = scratch_folder(spark, "latest-bars")
-    table = PeriodTable(folder / "table", schemas.LATEST_BARS, period_for(file_bytes(archive)))
+    table = PeriodTable(folder / "table", schemas.LATEST_BARS, period_for(estimated_bytes(archive)))
     job = partial(jobs.upsert_bars, table=table, checkpoint=(folder / "checkpoint").path)
     replay(archive, batches_out_of_order(batches), job)
     return table.read().drop("pos")

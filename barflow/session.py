@@ -1,9 +1,9 @@
-"""Session set-up for the command line, and settings that a job needs for a single action."""
+"""Session set-up, and the little that jobs need to ask of a session or tell it."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -36,3 +36,8 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, without running a job. For a plain read, its size on disk."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
+from barflow.session import estimated_bytes
 
 LAYOUTS = {
     "watchlist": schemas.WATCHLIST,
@@ -27,11 +28,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LAYOUTS[name]).parquet(dataset_path(data_dir, name))
 
 
-def file_bytes(table: DataFrame) -> int:
-    """The size on disk of a table as :func:`read_dataset` returns it, from the listing Spark has already made."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``payloads``, dealt out over all cores if it is too small for the scan to split.
 
@@ -39,6 +35,6 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_dataset(spark, data_dir, "payloads")
     cores = spark.sparkContext.defaultParallelism
-    if file_bytes(responses) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    if estimated_bytes(responses) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
         return responses.repartition(cores, "arrival_seq")
     return responses

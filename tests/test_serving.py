@@ -7,7 +7,7 @@ import pytest
 
 from barflow import schemas
 from barflow.functions import labels
-from barflow.operators import cleaning, selections, serving
+from barflow.operators import histories, selections, serving
 from barflow.operators.indicators import analyse
 from barflow.plans.dashboard import page
 from barflow.sources.folders import materialise, scratch_folder
@@ -118,5 +118,5 @@ def test_too_many_symbols_are_refused_rather_than_cut_off(spark):
 
 
 def test_bars_are_numbered_newest_first_within_their_symbol(analysis):
-    numbered = rows_of(cleaning.newest_first(analysis), "symbol", "row_index", "day(date)")
+    numbered = rows_of(histories.newest_first(analysis), "symbol", "row_index", "day(date)")
     assert numbered[:5] == [("B", 0, 5), ("B", 1, 3), ("B", 2, 2), ("B", 3, 1), ("O'X.Y", 0, 2)]
