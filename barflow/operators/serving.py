@@ -82,9 +82,11 @@ def return_series(selected: DataFrame) -> DataFrame:
 def detail_table(selected: DataFrame) -> DataFrame:
     """The table beneath the charts. ``row_index`` numbers a selection's rows from 0, newest first."""
     key = _series_key(selected)
-    row_index = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY date DESC) - 1 AS row_index"
-    shown = ["date", "close", *_averages(selected), "daily_return", "daily_range", "signal", "volume"]
-    return selected.selectExpr(*key, row_index, *shown)
+    figures = ["close", *_averages(selected), "daily_return", "daily_range", "signal", "volume"]
+    # The figures only decide the order if the table repeats a date.
+    order = ", ".join(["date DESC", *figures])
+    row_index = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) - 1 AS row_index"
+    return selected.selectExpr(*key, row_index, "date", *figures)
 
 
 def with_colours(bars: DataFrame, colours: DataFrame) -> DataFrame:

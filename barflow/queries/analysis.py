@@ -22,7 +22,7 @@ def _decimal_sql(ticks: str, precision: int) -> str:
     return f"(({ticks})::DECIMAL(30, 0) * 0.0001)::DECIMAL({precision}, 4)"
 
 
-def analysis_sql(prices: str) -> str:
+def analysis_sql(prices: str, keep_id: bool = False) -> str:
     """SQL for the analysis table of ``prices``, a relation with the columns of ``stock_prices``."""
     return f"""
 WITH ticked AS (
@@ -42,7 +42,7 @@ WITH ticked AS (
         coalesce({_rounded_sql("1000000 * ratio_13", "10000000000000 + ratio_13")}, 1000000) AS strength
     FROM framed
 )
-SELECT symbol, date, open, high, low, close, volume,
+SELECT {"id, " if keep_id else ""}symbol, date, open, high, low, close, volume,
     {_decimal_sql(_rounded_sql("mean_5", "10000"), 11)} AS Sma_5d,
     {_decimal_sql(_rounded_sql("mean_20", "10000"), 11)} AS Sma_20d,
     {_decimal_sql("change", 20)} AS daily_return,

@@ -6,7 +6,7 @@ from barflow.functions import labels
 from barflow.operators import serving
 from barflow.operators.indicators import analyse_in_order, analyse_newest
 from barflow.operators.selections import for_selected_symbols, for_selections
-from barflow.queries.analysis import GOLD_METRICS_SQL, gold_metrics
+from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
 from barflow.schemas import BAR_KEY
 from barflow.sources.datasets import read_dataset
 
@@ -31,8 +31,8 @@ def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_PER_SYMBOL_SQL = f"""
-SELECT symbol, date, close, daily_return, volume, signal FROM ({GOLD_METRICS_SQL})
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1"""
+SELECT symbol, date, close, daily_return, volume, signal FROM ({analysis_sql("stock_prices", keep_id=True)})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) = 1"""
 
 
 def snapshot_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,10 @@ def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETAIL_TABLE_SQL = f"""
 SELECT selection_id, symbol,
-    (row_number() OVER (PARTITION BY selection_id ORDER BY date DESC) - 1)::INTEGER AS row_index,
+    (row_number() OVER (
+        PARTITION BY selection_id
+        ORDER BY date DESC, close, Sma_5d, Sma_20d, daily_return NULLS FIRST, daily_range, signal, volume
+    ) - 1)::INTEGER AS row_index,
     date, close, Sma_5d, Sma_20d, daily_return, daily_range, signal, volume
 FROM ({FILTER_DATE_RANGE_SQL})"""
 

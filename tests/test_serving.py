@@ -73,6 +73,12 @@ def test_a_date_range_includes_its_ends_and_leaves_indicators_alone(analysis, co
     assert page(analysis, colours, "B", day(2), None).prices.count() == 4
 
 
+def test_a_repeated_date_has_a_fixed_place_in_the_detail_table(analysis):
+    row = analysis.where("symbol = 'b'")
+    copies = row.selectExpr("* EXCEPT (volume)", "explode(array(3L, 1L, 2L)) AS volume")
+    assert rows_of(serving.detail_table(copies), "row_index", "volume") == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_symbol_is_a_value_and_never_sql(analysis):
     assert selections.for_symbol(analysis, "O'X.Y").count() == 1
     assert selections.for_symbol(analysis, "' OR '' = '").count() == 0
