@@ -21,11 +21,6 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
-def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
-    """Add these fields of a struct as columns, replacing columns of the same name."""
-    return rows.withColumns({name: record[name] for name in names})
-
-
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into the shared scratch folder, so that later steps survive the loss of executors."""
     return materialise(rows, scratch_folder(rows.sparkSession, purpose))

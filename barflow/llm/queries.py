@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import exact_dedup, packing
+from barflow.llm.mixing import Mix, cyclic_weights, plan_mix
+from barflow.llm.quality import QualityModel, fit_quality_model, score_quality
+from barflow.llm.simhash import SimHash, near_duplicate_groups
 from barflow.llm.token_counts import count_tokens
+from barflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from barflow.llm.training import Fold
 from barflow.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 from barflow.sources.datasets import dataset_path
 
+QUALITY_TEST_FOLD, GOOD_FROM = Fold(remainder=2, folds=4), 0.7
+TOXICITY_TEST_FOLD, TOXIC_FROM = Fold(remainder=0, folds=5), 0.5
+SIMHASH = SimHash(shingle_words=3, radius=2, seed=42)
+MIX, SOURCE_WEIGHTS = Mix(share=1.0, max_copies=3), (1, 2, 3)
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
 URL_RULES = (
@@ -23,6 +32,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """A quality classifier for ``docs`` that has seen no label of the test fold."""
+    return fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~QUALITY_TEST_FOLD.holds()))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether its label was held out from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _predictions(score_quality(docs, quality_model(spark, docs, sf_dir)), QUALITY_TEST_FOLD, GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~TOXICITY_TEST_FOLD.holds()))
+    return _predictions(score_toxicity(docs, model), TOXICITY_TEST_FOLD, TOXIC_FROM)
+
+
+def _predictions(scored: DataFrame, test_fold: Fold, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", test_fold.holds().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that the mix takes from every document, beside its source's size and target."""
+    docs = read_table(spark, sf_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id in its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), SIMHASH)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows the model's context."""
     counted = count_tokens(read_table(spark, sf_dir, "documents"))
@@ -31,7 +76,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's host and path, with the rule that allows or blocks it. A page that no rule fits is allowed."""
-    return judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 URL_VERDICTS_SQL = f"""
