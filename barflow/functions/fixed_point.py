@@ -6,12 +6,19 @@ Spark divides decimals with arbitrary-precision objects. The same results come s
 
 from pyspark.sql.types import DecimalType
 
+from barflow.schemas import PRICE
+
 TICKS_PER_UNIT = 10_000
 
 
+def as_price(value: str) -> str:
+    """Rounded to the price type. A double such as 0.57 lies just below its decimal, and would lose a tick."""
+    return f"CAST({value} AS {PRICE.simpleString()})"
+
+
 def to_ticks(value: str) -> str:
-    """A four-decimal value as a whole number of ticks."""
-    return f"bigint({value} * {TICKS_PER_UNIT})"
+    """A price of any numeric type as a whole number of ticks."""
+    return f"bigint({as_price(value)} * {TICKS_PER_UNIT})"
 
 
 def to_decimal(whole: str, result: DecimalType, places: int = 4) -> str:

@@ -5,7 +5,7 @@ treats ``round(avg(price), 4)``, so these formulas and their plain decimal spell
 """
 
 from barflow import schemas
-from barflow.functions.fixed_point import TICKS_PER_UNIT, rounded_quotient, to_decimal
+from barflow.functions.fixed_point import TICKS_PER_UNIT, as_price, rounded_quotient, to_decimal
 
 _HUNDRED_PERCENT = 100 * TICKS_PER_UNIT
 # In ticks; a thousand times the largest gap between the floating-point RSI and the decimal one.
@@ -56,7 +56,7 @@ def rsi(estimate: str, gains: str, losses: str, rows: str) -> str:
 
 def daily_range(high: str, low: str) -> str:
     """High minus low; negative when a feed has swapped the two."""
-    return f"CAST({high} - {low} AS {schemas.SPREAD.simpleString()})"
+    return f"CAST({as_price(high)} - {as_price(low)} AS {schemas.SPREAD.simpleString()})"
 
 
 def signal(fast: str, slow: str) -> str:

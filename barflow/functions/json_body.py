@@ -11,25 +11,28 @@ _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unreadable')"
 )
-_END_MARK = "end_of_body_5f3c9a"
+_END_MARK = "end_of_body"
 _SERIES_FIELD = identifier(SERIES_KEY)
 _MEMBERS = "MAP<STRING, STRING>"
 _FIELDS = "STRUCT<" + ", ".join(f"{identifier(name)}: STRING" for name in WIRE_FIELDS.values()) + ">"
 # A bare JSON number after a key. A quote that follows a word character can only be closing a string.
 _BARE_NUMBER = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
 _RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
+# In valid JSON: everything from the previous number on, strings taken whole, and then the next number.
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def _whole_object(body: str, layout: str) -> str:
     """The body as ``layout``, or null unless it is one JSON object of that layout and nothing more.
 
     ``from_json`` ignores whatever follows the first value, so the body is read as the first item of a list
-    whose second and last item must turn out to be the end mark.
+    whose second and last item must turn out to be the end mark. That holds the body's digest, which the body
+    itself cannot.
     """
-    framed = f"""'{{"items":[' || {body} || ',{{"{_END_MARK}":""}}]}}'"""
+    framed = f"""'{{"items":[' || {body} || ',{{"{_END_MARK}":"' || digest || '"}}]}}'"""
     parsed = f"from_json({framed}, 'items ARRAY<{layout}>, unreadable STRING', {_OPTIONS})"
-    whole = f"doc.unreadable IS NULL AND size(doc.items) = 2 AND get(doc.items, 1).{_END_MARK} IS NOT NULL"
-    return let("doc", parsed, f"if({whole}, doc.items[0], NULL)")
+    whole = f"doc.unreadable IS NULL AND size(doc.items) = 2 AND get(doc.items, 1).{_END_MARK} = digest"
+    return let("digest", f"md5({body})", let("doc", parsed, f"if({whole}, doc.items[0], NULL)"))
 
 
 def _is_filled_object(text: str) -> str:
@@ -48,6 +51,17 @@ def last_value(mapping: str, key: str) -> str:
     return f"get(map_values({mapping}), size({mapping}) - {from_end})"
 
 
+def member_as_written(body: str, key: str) -> str:
+    """Like :func:`last_value` of a valid body's members, but with every number in the digits of the body.
+
+    The parser would pass numbers through a double, so they cross it as strings tagged with the body's digest.
+    """
+    tagged = f"""regexp_replace({body}, r'{_UP_TO_A_NUMBER}', '$1"' || tag || '$2"')"""
+    value = let("members", f"from_json({tagged}, '{_MEMBERS}')", last_value("members", key))
+    untagged = f"""replace(regexp_replace({value}, '"' || tag || '([^"]*)"', '$1'), tag)"""
+    return let("tag", f"md5({body})", untagged)
+
+
 def has_series(body: str, members: str) -> str:
     """Whether the series key holds an object with at least one entry."""
     # A string that holds JSON looks the same among the members, but cannot be written without a backslash.
@@ -77,7 +91,7 @@ def irregular_series(members: str) -> str:
 
 
 def quote_bare_numbers(body: str) -> str:
-    """The body with numbers in quotes, where the parser would otherwise turn ``1.50`` into ``1.5``."""
+    """The body with numbers in quotes, where the parser would otherwise pass them through a double."""
     quoted = f"""regexp_replace({body}, r'{_BARE_NUMBER}', '":"$1"')"""
     return f"if({body} RLIKE r'{_RESPELLED_NUMBER}', {quoted}, {body})"
 

@@ -7,7 +7,6 @@ of each other, so nothing here shuffles, and no response, however broken, can st
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barflow.functions import json_body
 from barflow.schemas import ENTRY_KEY, ERROR_KEYS, TEXT_COLUMNS
@@ -34,10 +33,11 @@ def _error_kind() -> str:
 
 
 def _error() -> str:
-    announced = (
-        f"WHEN '{kind}' THEN {json_body.last_value('_members', repr(key))}" for kind, key in ERROR_KEYS.items()
-    )
-    return f"CASE error_kind WHEN 'http' THEN 'HTTP error ' || status_code {' '.join(announced)} END"
+    key = f"CASE error_kind {' '.join(f'WHEN {kind!r} THEN {name!r}' for kind, name in ERROR_KEYS.items())} END"
+    return f"""CASE
+        WHEN error_kind = 'http' THEN 'HTTP error ' || status_code
+        WHEN error_kind IN {tuple(ERROR_KEYS)} THEN {json_body.member_as_written("body", key)}
+    END"""
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -58,14 +58,16 @@ def parse(responses: DataFrame) -> DataFrame:
     """Like :func:`classify`, but also add each successful response's ``series``; a failure's is null.
 
     A body of the usual shape is read once. Only the others, most of them short error notes, are read again.
+    A bare number in the series keeps the digits it was written with.
     """
     irregular = "status_code = 200 AND _regular IS NULL"
     series = f"if(error_kind IS NULL, coalesce(_regular, {json_body.irregular_series('_members')}), NULL)"
     return (
-        responses.selectExpr("*", f"if(status_code = 200, {json_body.regular_series('body')}, NULL) AS _regular")
-        .selectExpr("*", f"if({irregular}, {json_body.top_level_members('body')}, NULL) AS _members")
+        responses.selectExpr("*", f"{json_body.quote_bare_numbers('body')} AS _quoted")
+        .selectExpr("*", f"if(status_code = 200, {json_body.regular_series('_quoted')}, NULL) AS _regular")
+        .selectExpr("*", f"if({irregular}, {json_body.top_level_members('_quoted')}, NULL) AS _members")
         .selectExpr("*", f"if(_regular IS NULL, {_error_kind()}, NULL) AS error_kind")
-        .selectExpr("* EXCEPT (_regular, _members)", f"{_error()} AS error", f"{series} AS series")
+        .selectExpr("* EXCEPT (_quoted, _regular, _members)", f"{_error()} AS error", f"{series} AS series")
     )
 
 
@@ -75,8 +77,7 @@ def route(classified: DataFrame) -> Routed:
 
 
 def _entries_as_written(responses: DataFrame, entries: str) -> DataFrame:
-    verbatim = parse(responses.withColumn("body", F.expr(json_body.quote_bare_numbers("body"))))
-    return verbatim.selectExpr("arrival_seq", "symbol", f"inline({entries})").selectExpr(*_ENTRY_COLUMNS)
+    return parse(responses).selectExpr("arrival_seq", "symbol", f"inline({entries})").selectExpr(*_ENTRY_COLUMNS)
 
 
 def flatten(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Classifying, flattening and cleaning responses. All bodies, the corrupted ones too, are made up."""
 
+import hashlib
 import json
 import random
 from decimal import Decimal
@@ -7,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from barflow import schemas
-from barflow.operators import cleaning, responses
+from barflow.operators import cleaning, responses, validation
 from barflow.session import session_setting
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import deliver_by_outcome
@@ -41,6 +42,8 @@ VERDICTS = [
     (200, GOOD + GOOD, "malformed", None),
     (200, f"{GOOD},{GOOD}", "malformed", None),
     (200, GOOD + ",{}]}", "malformed", None),
+    (200, GOOD + ',{"end_of_body":""}]} junk', "malformed", None),
+    (200, GOOD + ',{"end_of_body":"' + hashlib.md5(GOOD.encode()).hexdigest() + '"}]} junk', "malformed", None),
     (200, GOOD.replace('"', "'"), "malformed", None),
     (200, '{"x": NaN, ' + BARS + "}", "malformed", None),
     (200, '{"Information": "cut off', "malformed", None),
@@ -50,6 +53,10 @@ VERDICTS = [
     (200, '{"error": ""}', "error", ""),
     (200, '{"error": "first", "error": "last"}', "error", "last"),
     (200, '{"error": {"why": "é", "code": [4, true]}}', "error", '{"why":"é","code":[4,true]}'),
+    (200, '{"error": 1e400}', "error", "1e400"),
+    (200, '{"error": 0.12345678901234567890123}', "error", "0.12345678901234567890123"),
+    (200, '{"error": [-0, {"a-1": 1.50}, "2.50 \\" 3.0"]}', "error", '[-0,{"a-1":1.50},"2.50 \\" 3.0"]'),
+    (200, '{"error": "limit: 1.50, or -2"}', "error", "limit: 1.50, or -2"),
     (200, "{}", "no_series", None),
     (200, '{"Note": "slow down"}', "no_series", None),
     (200, GOOD.lower(), "no_series", None),
@@ -184,3 +191,16 @@ def test_damaged_bodies_are_read_as_by_a_strict_json_parser(spark):
         for key, values in dict(entries).items()
         if (typed := by_hand.read_bar(key, values))
     )
+
+
+def test_a_bare_price_is_rounded_once_like_a_quoted_one(spark):
+    closes = {"2.0000499999999999": "2.0000", "999999.99994999999999": "999999.9999", "2.00005": "2.0001"}
+    quoted = body(*((day(number), fields(numeral)) for number, numeral in enumerate(closes, 1)))
+    bare = quoted
+    for numeral in closes:
+        bare = bare.replace(f'"{numeral}"', numeral)
+    table = table_of(spark, quoted, bare)
+    expected = [(seq, day(number), Decimal(close)) for seq in (0, 1) for number, close in enumerate(closes.values(), 1)]
+    for bars in (cleaning.clean_bars(table), validation.storable(validation.screen(table))):
+        assert rows_of(bars, "arrival_seq", "date", "close") == expected
+    assert rows_of(cleaning.head_and_tail(table).where("edge = 'oldest'"), "close", "bar_count") == [(2, 3)] * 2
