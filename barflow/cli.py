@@ -35,7 +35,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
         login = {"user": os.environ.get("BARFLOW_DB_USER"), "password": os.environ.get("BARFLOW_DB_PASSWORD")}
         database = Database(args.jdbc_url, {name: value for name, value in login.items() if value})
     periods = Periods(*args.periods) if args.periods else DEFAULT_PERIODS
-    return Warehouse(Folder(spark, args.warehouse), database=database, buckets=args.buckets, periods=periods)
+    folder = Folder(spark, args.warehouse)
+    return Warehouse(folder, database=database, buckets=args.buckets, periods=periods, audited=args.audit)
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", metavar="FOLDER", required=True, help="where the tables are kept")
     warehouse.add_argument("--jdbc-url", help="keep the price and analysis tables in this database")
     warehouse.add_argument("--buckets", type=int, help="buckets of tables that are created or replaced")
+    warehouse.add_argument("--audit", action="store_true", help="give analysis rows an id and a processing time")
     warehouse.add_argument(
         "--periods", type=int, nargs=5, metavar=("FAST", "SLOW", "RSI", "SHORT", "LONG"), help="frames, in bars"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import validity
 from barflow.operators.cleaning import cast_bars
-from barflow.operators.skew import first_per_group
+from barflow.operators.skew import HOT_GROUP_ROWS, Step, by_group_size, first_per_group
 from barflow.schemas import BAR_COLUMNS, BAR_KEY, ENTRY_KEY, QUOTE_COLUMNS
 
 
@@ -38,6 +38,20 @@ def incoming_bars(entries: DataFrame) -> DataFrame:
     return last_of_each_delivery(keyed_entries(entries))
 
 
+def over_incoming_bars(entries: DataFrame, step: Step, hot_from: int = HOT_GROUP_ROWS) -> DataFrame:
+    """``step(incoming_bars(entries))``, for a step that treats each symbol on its own.
+
+    Symbols of up to ``hot_from`` entries are shuffled just once, whatever ``step`` goes on to group them by.
+    """
+    return by_group_size(
+        entries,
+        ["symbol"],
+        hot_from,
+        ordinary=lambda few: step(last_of_each_delivery(keyed_entries(few).repartition("symbol"))),
+        hot=lambda many: step(incoming_bars(many)),
+    )
+
+
 def first_wins(bars: DataFrame, order: str = "arrival_seq") -> DataFrame:
     """One bar per symbol and date, the first by ``order``, with the number of ``deliveries`` that had it.
 

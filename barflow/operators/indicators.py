@@ -216,18 +216,40 @@ def analyse(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     return with_indicators(bars, periods).selectExpr(*periods.schema.names)
 
 
-def analyse_in_order(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+def analyse_in_order(
+    bars: DataFrame, periods: Periods = DEFAULT_PERIODS, hot_from: int = HOT_GROUP_ROWS
+) -> DataFrame:
     """The analysis table sorted by symbol and date. One shuffle by ranges serves the windows and the order."""
     analysed = by_group_size(
         bars,
         ["symbol"],
-        HOT_GROUP_ROWS,
+        hot_from,
         ordinary=lambda short: with_indicators(short.repartitionByRange("symbol"), periods, hot_from=None),
-        hot=lambda long: with_indicators(long, periods),
+        hot=lambda long: with_indicators(long, periods, hot_from),
     )
     return analysed.selectExpr(*periods.schema.names).orderBy(*schemas.BAR_KEY)
 
 
+def reanalyse(bars: DataFrame, new: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """The analysis rows that ``new`` bars add or change: those with one of them within reach of their frames.
+
+    ``bars`` has one bar per symbol and day, the new ones included. Indicators are computed over nothing but these
+    rows and the bars that their frames reach back to.
+    """
+    keys, span = new.selectExpr(*schemas.BAR_KEY, "true AS _new"), periods.reach - 1
+    touched = bars.join(keys.select("symbol").distinct(), "symbol", "left_semi")
+    history = history_window(bars)
+    earlier = f"max(if(_new, _place, NULL)) OVER ({history} ROWS UNBOUNDED PRECEDING)"
+    later = f"lead(if(_new, _place, NULL)) IGNORE NULLS OVER ({history})"
+    needed = (
+        touched.join(keys, list(schemas.BAR_KEY), "left")
+        .selectExpr("*", f"row_number() OVER ({history}) AS _place")
+        .selectExpr("*", f"_place - {earlier} <= {span} AS _changed", f"{later} - _place <= {span} AS _leads_in")
+        .where("_changed OR _leads_in")
+    )
+    return with_indicators(needed, periods, hot_from=None).where("_changed").selectExpr(*periods.schema.names)
+
+
 def analyse_newest(bars: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The analysis row of each symbol's newest bar, for when no analysis table is stored.
 

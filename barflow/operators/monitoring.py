@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.responses import classify
-from barflow.operators.skew import sequence_block
+from barflow.operators.skew import join_groups, salts_in_group
 from barflow.schemas import ERROR_KEYS
 
 # The failure kinds behind each count of the hourly report.
@@ -45,41 +45,36 @@ def retry_queue(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
             "symbol",
             "if(failures IS NULL, 'never_fetched', 'failed') AS reason",
             "coalesce(failures, 0) AS failures",
-            "latest.status_code AS last_status_code",
-            "latest.fetched_at AS last_fetched_at",
-            "success.fetched_at AS last_success_at",
+            "last_status_code",
+            "last_fetched_at",
+            "last_success_at",
         )
     )
 
 
 def _failure_streaks(responses: DataFrame) -> DataFrame:
-    """Per symbol: its ``latest`` response, its last ``success``, and the ``failures`` since.
+    """Per symbol: its last response, the time of its last success, and the ``failures`` since.
 
-    One symbol may have most of the responses, so streaks are merged within blocks of arrivals first.
+    Whatever follows the last success is a failure, so the second pass needs no bodies. One symbol may have most of
+    the responses: both passes aggregate before they shuffle, and the join between them is salted.
     """
-    single = (
+    success_seq = "if(error_kind IS NULL, arrival_seq, NULL)"
+    successes = (
         classify(responses)
-        .withColumn("block", sequence_block(responses, "arrival_seq"))
-        .selectExpr(
-            "symbol",
-            "block",
-            "struct(arrival_seq, status_code, fetched_at) AS latest",
-            "if(error_kind IS NULL, struct(arrival_seq, fetched_at), NULL) AS success",
-            "if(error_kind IS NULL, 0, 1) AS failures",
+        .groupBy("symbol")
+        .agg(
+            F.expr(f"max({success_seq}) AS success_seq"),
+            F.expr(f"max_by(fetched_at, {success_seq}) AS success_at"),
+            salts_in_group("arrival_seq").alias("salts"),
         )
     )
-    return _merge_streaks(_merge_streaks(single, "symbol", "block"), "symbol")
-
-
-def _merge_streaks(streaks: DataFrame, *group: str) -> DataFrame:
-    """Merge the streaks of consecutive blocks: only those that no success follows still count."""
-    last_success = f"max(success.arrival_seq) OVER (PARTITION BY {', '.join(group)})"
     return (
-        streaks.selectExpr("*", f"latest.arrival_seq < {last_success} AS ended")
-        .groupBy(*group)
+        join_groups(responses, successes, ["symbol"], "arrival_seq")
+        .groupBy("symbol")
         .agg(
-            F.expr("max(latest) AS latest"),
-            F.expr("max(success) AS success"),
-            F.expr("sum(if(ended, 0, failures)) AS failures"),
+            F.expr("count_if(success_seq IS NULL OR arrival_seq > success_seq) AS failures"),
+            F.expr("max_by(status_code, arrival_seq) AS last_status_code"),
+            F.expr("max_by(fetched_at, arrival_seq) AS last_fetched_at"),
+            F.expr("max(success_at) AS last_success_at"),
         )
     )

@@ -1,6 +1,8 @@
 """What a table holds: its shape, its missing values, and one-pass estimates for tables too large to count."""
 
 import math
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ def table_shape(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`table_shape` for several tables by name."""
+    return reduce(DataFrame.unionByName, (table_shape(table, name) for name, table in tables.items()))
+
+
 def null_profile(table: DataFrame) -> DataFrame:
     """One row per column, also of an empty table: its position, type and nulls, and the table's shape."""
     filled = ", ".join(f"count({identifier(name)})" for name in table.columns)

@@ -1,7 +1,6 @@
 """Reports on what loading lets through: it checks neither plausibility nor completeness, and never corrects."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barflow.operators.indicators import with_daily_return
 from barflow.schemas import BAR_COLUMNS, BAR_KEY, QUOTE_COLUMNS
@@ -41,7 +40,7 @@ def history_gaps(bars: DataFrame) -> DataFrame:
     return (
         bars.selectExpr(*BAR_KEY)
         .distinct()
-        .join(F.broadcast(trading_calendar(bars)), "date")
+        .join(trading_calendar(bars), "date")
         .selectExpr(
             "symbol",
             f"lag(date) {before} AS last_before",

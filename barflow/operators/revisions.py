@@ -16,7 +16,7 @@ def revision_history(entries: DataFrame, hot_from: int | None = HOT_GROUP_ROWS)
     ``version`` counts from 1, and a return to older values is a new version. A version held from ``from_seq``
     until just before ``to_seq``, which is null for the current one, and came in ``deliveries`` deliveries.
 
-    For most bars a single shuffle and sort does all the work. For those that may have over ``hot_from``
+    For most bars a single shuffle and sort does all the work. For those that have over ``hot_from``
     entries, runs are found within blocks of arrivals and then joined up, so that no task has to go through
     such a bar's whole history.
     """

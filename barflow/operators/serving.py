@@ -3,8 +3,6 @@
 The series work on one selection or on many: a ``selection_id`` column is carried along if there is one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from barflow.schemas import BAR_COLUMNS
 
 # The line colour of a symbol that has none of its own.
 DEFAULT_COLOUR = "#FFFFFF"
-MAX_COMPARED_SYMBOLS = 200
 SNAPSHOT_COLUMNS = ("symbol", "date", "close", "daily_return", "volume", "signal")
 
 
@@ -118,16 +115,6 @@ def comparison_lines(bars: DataFrame, colours: DataFrame) -> DataFrame:
     return with_colours(bars.selectExpr("symbol", "date", "close"), colours)
 
 
-def comparable_symbols(featured: DataFrame) -> list[str]:
-    """The symbols of a short list in sort order, for :func:`compare_closes`. A long list is refused."""
-    listed = featured.select("symbol").orderBy("symbol").take(MAX_COMPARED_SYMBOLS + 1)
-    if len(listed) > MAX_COMPARED_SYMBOLS:
-        raise ValueError(f"over {MAX_COMPARED_SYMBOLS} symbols do not fit side by side; use comparison_lines")
-    return [row.symbol for row in listed]
-
-
-def compare_closes(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """Closes side by side: a row for every date in ``bars``, and a column for each of ``symbols``."""
-    # A pivot first groups by date and symbol, so all other symbols are folded into one before it.
-    folded = bars.withColumn("symbol", F.when(F.col("symbol").isin(*symbols), F.col("symbol")))
-    return folded.groupBy("date").pivot("symbol", list(symbols)).agg(F.max("close"))
+def compare_closes(bars: DataFrame, featured: DataFrame) -> DataFrame:
+    """The closes of any number of ``featured`` symbols, a row per date and symbol, to draw on one date axis."""
+    return bars.join(featured, "symbol", "left_semi").selectExpr("date", "symbol", "close")

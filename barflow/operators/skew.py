@@ -6,14 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import estimated_bytes
+from barflow.sources.folders import stored
 
 # A group with more rows than this is hot. One task gets through this many in about a second.
 HOT_GROUP_ROWS = 250_000
-_BYTES_PER_ROW = 64
-_COUNTING_CELLS = 16_384
-# A key that is not among this many hottest has under a thousandth of the rows, and needs no special care.
-_MAX_HOT_KEYS = 1000
+# As many as the bits of the mask in which a group records its salts.
+_SALTS = 64
+_SAMPLES_PER_BLOCK = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,68 +37,84 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
+def place_among(value: str, cuts: Sequence[int]) -> Column:
+    """How many of the ascending ``cuts`` lie below ``value``, by binary search; 0 for null."""
+    listed = f"CAST(split('{','.join(map(str, cuts or [2**63 - 1]))}', ',') AS ARRAY<BIGINT>)"
+    steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
+    search = f"aggregate(array({steps}), 0, (at, step) -> if(get({listed}, at + step - 1) < {value}, at + step, at))"
+    # A join on a nullable number would gain a null filter on one side, and its sides could not share a shuffle.
+    return F.expr(f"coalesce({search}, 0)")
+
+
 def sequence_block(rows: DataFrame, counter: str) -> Column:
     """Number the range of values of ``counter`` that a row falls in, for work that must follow its order.
 
-    Ordered work runs within each block and then over one summary row per block. Blocks are as wide as the
-    square root of the counter's span in ``rows``, which bounds both steps: a group with a trillion consecutive
-    values becomes a million groups of a million rows.
+    Ordered work runs within each block and then over one summary row per block. Blocks end at quantiles of a
+    sample, and so hold about the square root of the rows each, however the values are spaced. That bounds both
+    steps, and what is collected: a trillion rows become a million blocks of a million. Runs two narrow jobs.
     """
-    width = rows.selectExpr(f"ceil(sqrt(double(max({counter})) - min({counter}) + 1))").scalar()
-    # A join on a nullable number would gain a null filter on one side, and its sides could not share a shuffle.
-    return F.coalesce(F.call_function("div", F.col(counter), width), F.lit(0))
+    one_in = max(math.isqrt(rows.count()) // _SAMPLES_PER_BLOCK, 1)
+    sample = rows.where(f"pmod(xxhash64({counter}), {one_in}) = 0")
+    quantiles = f"filter(sort_array(collect_set({counter})), (_, place) -> place % {_SAMPLES_PER_BLOCK} = 0)"
+    return place_among(counter, sample.selectExpr(quantiles).first()[0])
 
 
 def by_group_size(
     rows: DataFrame, group: Sequence[str], hot_from: int | None, ordinary: Step, hot: Step
 ) -> DataFrame:
-    """Apply ``hot`` to the groups that may have over ``hot_from`` rows, and the cheaper ``ordinary`` to the rest.
+    """Apply ``hot`` to every group of over ``hot_from`` rows, and the cheaper ``ordinary`` to the rest.
 
-    Finding them takes a job over the key columns. It is skipped for a table of a few megabytes, and when
+    The groups are counted by a hash of their key, in a job over the key columns. It is skipped only when
     ``hot_from`` is ``None`` because the caller knows a bound.
     """
-    worth_a_look = hot_from is not None and estimated_bytes(rows) > hot_from * _BYTES_PER_ROW
-    is_hot = _find_large_groups(rows, group, hot_from) if worth_a_look else None
-    if is_hot is None:
+    if hot_from is None:
+        return ordinary(rows)
+    key = F.xxhash64(*group)
+    crowded = rows.groupBy(key.alias("_hot_key")).count().where(f"count > {int(hot_from)}").drop("count")
+    if crowded.isEmpty():
         return ordinary(rows)
-    return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
+    crowded = stored(crowded, "hot-groups")
+    few, many = (rows.join(crowded, key == F.col("_hot_key"), how) for how in ("left_anti", "left_semi"))
+    return ordinary(few).unionByName(hot(many))
 
 
-def _find_large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> str | None:
-    """A condition that picks out, whole, every group too large for one task; ``None`` if there is none.
+def salts_in_group(row_id: str) -> Column:
+    """An aggregate for :func:`join_groups`: the mask of the salts in a group. Masks are merged with ``bit_or``."""
+    return F.expr(f"bit_or(shiftleft(1L, {_salt(row_id)}))")
 
-    Rows are counted by a hash of ``group``, which shuffles next to nothing and can only overstate a group.
-    One that is not picked has at most ``limit`` rows, or else an eight-thousandth of all rows.
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Attach to each row the one row of ``groups`` with its ``key``, however many rows share that key.
+
+    ``groups`` has a column ``salts`` from ``salts_in_group(row_id)``. A group is copied once for each salt that
+    its rows have, so a hot group is spread out and a group of one row costs nothing extra.
     """
-    cell = f"pmod(hash({', '.join(group)}), {_COUNTING_CELLS})"
-    counts = rows.groupBy(F.expr(f"{cell} AS cell")).count()
-    total, over_limit = counts.selectExpr(
-        "sum(count)", f"collect_list(struct(cell, count)) FILTER (WHERE count > {int(limit)})"
-    ).first()
-    crowded = sorted(number for number, count in over_limit if count > 2 * total / _COUNTING_CELLS)
-    return f"{cell} IN ({', '.join(map(str, crowded))})" if crowded else None
+    copies = groups.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    copies = copies.where("getbit(salts, _salt) = 1").drop("salts")
+    return rows.selectExpr("*", f"{_salt(row_id)} AS _salt").join(copies, [*key, "_salt"]).drop("_salt")
+
+
+def _salt(row_id: str) -> str:
+    return f"pmod(hash({row_id}), {_SALTS})"
 
 
 def join_spreading_hot_keys(
     requests: DataFrame, lookup: DataFrame, key: str, request_id: str, rows_per_task: int
 ) -> DataFrame:
-    """Inner join on ``key``, where any share of ``requests`` may ask for the same bounded group of ``lookup``.
+    """Inner join on ``key``, where any share of ``requests`` may ask for the same group of ``lookup``.
 
     Adaptive execution cannot see this skew: a hot key's input is small, and only its output is large. A first
     job therefore finds the keys with more than ``rows_per_task`` requests. Their requests are dealt out over
     as many shards as they need, each of which gets a copy of the key's ``lookup`` rows. All other keys are
     joined as they are, which keeps whatever partitioning ``lookup`` already has.
     """
-    counts = requests.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {int(rows_per_task)}")
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    if not hottest:
+    counts = requests.where(f"{key} IS NOT NULL").groupBy(key).count()
+    hot = counts.selectExpr(key, f"ceil(count / {int(rows_per_task)}) AS _shards").where("_shards > 1")
+    if hot.isEmpty():
         return requests.join(lookup, key)
 
-    hot_keys = [row[key] for row in hottest]
-    shard_counts = [math.ceil(row["count"] / rows_per_task) for row in hottest]
-    is_hot = F.col(key).isin(hot_keys)
-    shards = F.get(F.lit(shard_counts), F.array_position(F.lit(hot_keys), F.col(key)).cast("int") - 1)
-    dealt = requests.where(is_hot).withColumn("_shard", F.pmod(F.hash(request_id), shards))
-    copied = lookup.where(is_hot).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    hot = stored(hot, "hot-keys")
+    dealt = requests.join(hot, key).selectExpr("* EXCEPT (_shards)", f"pmod(hash({request_id}), _shards) AS _shard")
+    copied = lookup.join(hot, key).selectExpr("* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard")
     sharded = spread(dealt, key, "_shard").join(spread(copied, key, "_shard").hint("merge"), [key, "_shard"])
-    return requests.where(~is_hot).join(lookup, key).unionByName(sharded.drop("_shard"))
+    return requests.join(hot, key, "left_anti").join(lookup, key).unionByName(sharded.drop("_shard"))

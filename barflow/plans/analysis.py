@@ -1,10 +1,13 @@
-"""Keeping the analysis table in step with the price table."""
+"""Keeping the analysis table in step with the price table.
 
-from enum import Enum
+``run_time`` is what an audited warehouse stores as ``processed_at`` in the rows written; by default it is now.
+"""
 
-from pyspark.sql import functions as F
+from datetime import datetime
+from enum import Enum
 
-from barflow.operators.indicators import with_indicators
+from barflow.operators.indicators import reanalyse, with_indicators
+from barflow.operators.loading import with_audit_columns
 from barflow.plans.warehouse import Warehouse
 
 
@@ -12,35 +15,31 @@ class Refresh(Enum):
     """What a refresh had to do."""
 
     UNCHANGED = "unchanged"
-    EXTENDED = "extended"
+    UPDATED = "updated"
     REBUILT = "rebuilt"
 
 
-def rebuild_analysis(warehouse: Warehouse) -> None:
+def rebuild_analysis(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Compute every indicator afresh and replace the analysis table. Bucketed tables are not shuffled."""
-    warehouse.analysis.replace(with_indicators(warehouse.prices.read(), warehouse.periods, hot_from=None))
+    analysed = with_indicators(warehouse.prices.read(), warehouse.periods, hot_from=None)
+    warehouse.analysis.replace(with_audit_columns(analysed, run_time))
+    warehouse.mark_analysed()
 
 
-def refresh_analysis(warehouse: Warehouse) -> Refresh:
-    """Bring the analysis table up to date, with the same result as a rebuild but usually far less writing.
+def refresh_analysis(warehouse: Warehouse, run_time: datetime | None = None) -> Refresh:
+    """Bring the analysis table up to date, with the same result as a rebuild.
 
-    A bar never changes the indicators of earlier ones, so bars beyond the end of their symbol's analysis are
-    just appended. A late bar shifts the frames that follow it, and the table is rebuilt. The choice rests on
-    the two tables alone, so it is also right after a load that was stopped before its refresh.
+    It starts from the bars that loads have saved since the last refresh, and writes only their rows and the few
+    after a late one whose frames it enters. Loads stay pending until that is done, so a job that was stopped
+    anywhere between a load and the end of its refresh is made good by the next.
     """
-    analysed = warehouse.analysis.read()
-    analysed_rows = analysed.count()
-    if analysed_rows:
-        ends = analysed.groupBy("symbol").agg(F.expr("max(date) AS _analysed_to"))
-        prices = warehouse.prices.read().join(ends, "symbol", "left")
-        covered = "coalesce(date <= _analysed_to, false)"
-        covered_rows, price_rows = prices.selectExpr(f"count_if({covered})", "count(*)").first()
-        # The price table only grows, so equal counts mean equal keys.
-        if price_rows == analysed_rows == covered_rows:
-            return Refresh.UNCHANGED
-        if covered_rows == analysed_rows:
-            everything = with_indicators(prices, warehouse.periods, hot_from=None)
-            warehouse.analysis.append(everything.where(f"NOT {covered}"))
-            return Refresh.EXTENDED
-    rebuild_analysis(warehouse)
-    return Refresh.REBUILT
+    new = warehouse.unanalysed_bars()
+    if new is None:
+        rebuild_analysis(warehouse, run_time)
+        return Refresh.REBUILT
+    outcome = Refresh.UNCHANGED if new.isEmpty() else Refresh.UPDATED
+    if outcome is Refresh.UPDATED:
+        changed = reanalyse(warehouse.prices.read(), new, warehouse.periods)
+        warehouse.analysis.upsert(with_audit_columns(changed, run_time))
+    warehouse.mark_analysed()
+    return outcome

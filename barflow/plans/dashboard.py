@@ -1,4 +1,4 @@
-"""Every dataset of one dashboard page."""
+"""Serving the dashboard from the stored analysis table."""
 
 from datetime import date
 from typing import NamedTuple
@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from barflow.operators import serving
-from barflow.operators.selections import for_dates, for_symbol
+from barflow.operators.selections import for_dates, for_selections, for_symbol
 
 
 class Page(NamedTuple):
@@ -41,3 +41,8 @@ def page(
         returns=serving.return_series(selected).orderBy("date"),
         details=serving.detail_table(selected).orderBy("row_index"),
     )
+
+
+def saved_views(analysis: DataFrame, colours: DataFrame, selections: DataFrame) -> DataFrame:
+    """The charts and table of every one of ``selections`` at once, in a row per selection and day."""
+    return serving.chart_points(for_selections(serving.with_colours(serving.history(analysis), colours), selections))

@@ -3,7 +3,10 @@
 Every job here only inserts keys that are absent, so one that was stopped can simply be run again.
 """
 
+import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,22 +18,38 @@ from barflow.operators.monitoring import watched_symbols
 from barflow.operators.responses import route
 from barflow.plans.warehouse import Warehouse
 from barflow.schemas import BAR_KEY, ENTRY_KEY
-from barflow.sources.folders import materialise, scratch_folder, temporary_folder
+from barflow.sources.folders import materialise, stored, temporary_folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService, fetch
 from barflow.sources.tables import Table, insert_if_absent
 
+_LEAST_SLICES = 4
 
-def fetch_and_land(watchlist: DataFrame, service: QuoteService, landing: Landing, run: str) -> DataFrame:
+
+def fetch_and_land(
+    watchlist: DataFrame, service: QuoteService, landing: Landing, run: str, requests_per_commit: int = 500
+) -> DataFrame:
     """Request each watched symbol that ``run`` has not landed yet, and return all the run's responses.
 
+    Symbols are landed a slice at a time, so a stop loses only the slice in progress: about a quarter of them, or
+    ``requests_per_commit`` on each connection if that is less.
+
     Failures are landed like any other response; ask for those symbols again under a new run. Responses are
     numbered on from the current time in microseconds, which orders runs without reading the earlier ones.
     """
-    pending = watched_symbols(watchlist)
+    spark, pending = watchlist.sparkSession, watched_symbols(watchlist)
     if landing.has(run):
         pending = pending.join(landing.read(run).select("symbol"), "symbol", "left_anti")
-    landing.write(fetch(pending, service, first_seq=time.time_ns() // 1000), run)
+    else:
+        landing.begin(run)
+    with temporary_folder(spark, "pending-symbols") as folder:
+        pending = materialise(pending, folder)
+        symbols, connections = pending.count(), service.connections or spark.sparkContext.defaultParallelism
+        slices = max(min(symbols, _LEAST_SLICES), math.ceil(symbols / connections / requests_per_commit))
+        for number in range(slices):
+            # Hashed otherwise than between the connections, so that every slice uses all of them.
+            chosen = pending.where(f"pmod(hash(symbol), {slices}) = {number}")
+            landing.write(fetch(chosen, service, first_seq=time.time_ns() // 1000), run)
     return landing.read(run)
 
 
@@ -43,26 +62,36 @@ def store_bars(bars: DataFrame, warehouse: Warehouse, earliest: date | None = No
     return insert_if_absent(warehouse.prices, validation.enforce_constraints(bars), BAR_KEY, among)
 
 
-def load_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the new bars of landed responses, set failures and bad entries aside, and return the report."""
+@contextmanager
+def _loaded(responses: DataFrame, warehouse: Warehouse) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Load in one pass over the bodies. Gives the screened responses, for the block only, and the bars saved."""
     with temporary_folder(warehouse.spark, "load") as staging:
         screened = materialise(validation.screen(responses), staging)
         first_seq, earliest = screened.selectExpr("min(arrival_seq)", "min(date)").first()
         this_load = F.col("arrival_seq") >= first_seq
         insert_if_absent(warehouse.failed_responses, route(screened).failed, ["arrival_seq"], this_load)
         insert_if_absent(warehouse.rejected_entries, validation.rejected_entries(screened), ENTRY_KEY, this_load)
-        saved = store_bars(loading.bars_to_load(screened), warehouse, earliest)
-    failures = warehouse.failed_responses.read().where(this_load).selectExpr("arrival_seq", "error_kind")
-    classified = responses.selectExpr("arrival_seq", "symbol").join(failures, "arrival_seq", "left")
-    return loading.ingest_report(classified, saved)
+        yield screened, store_bars(loading.bars_to_load(screened), warehouse, earliest)
+
+
+def store_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the new bars of landed responses and return them. Failures and bad entries are set aside."""
+    with _loaded(responses, warehouse) as (_, saved):
+        return saved
+
+
+def load_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Like :func:`store_responses`, but return the report."""
+    with _loaded(responses, warehouse) as (screened, saved):
+        return stored(loading.ingest_report(screened, saved), "report")
 
 
-def preview_load(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """The report that loading ``responses`` on top of the bars in ``stored`` would give. No table changes."""
+def preview_load(responses: DataFrame, prices: DataFrame) -> DataFrame:
+    """The report that loading ``responses`` on top of the bars in ``prices`` would give. No table changes."""
     verdicts = validation.screen(responses).selectExpr(*BAR_KEY, "error_kind", "reason")
-    screened = materialise(verdicts, scratch_folder(responses.sparkSession, "preview"))
+    screened = stored(verdicts, "preview")
     keys = validation.storable(screened).selectExpr(*BAR_KEY).distinct()
-    return loading.ingest_report(screened, loading.new_bars(keys, stored))
+    return loading.ingest_report(screened, loading.new_bars(keys, prices))
 
 
 def ingest(

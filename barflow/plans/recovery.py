@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.serving import latest_per_symbol
 from barflow.plans.analysis import rebuild_analysis
-from barflow.plans.loading import load_responses
+from barflow.plans.loading import store_responses
 from barflow.plans.warehouse import Warehouse
 from barflow.sources.landing import Landing
 
@@ -18,7 +18,7 @@ def rebuild_from_landing(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """
     responses = landing.read()
     warehouse.reset()
-    load_responses(responses, warehouse)
+    store_responses(responses, warehouse)
     rebuild_analysis(warehouse)
     analysis = warehouse.analysis.read()
     extent = analysis.groupBy("symbol").agg(F.expr("count(*) AS bars"), F.expr("min(date) AS first_date"))

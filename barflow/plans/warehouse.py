@@ -2,23 +2,27 @@
 
 from dataclasses import astuple
 
+from pyspark.sql import DataFrame
+
 from barflow import schemas
 from barflow.operators.indicators import DEFAULT_PERIODS, Periods
+from barflow.schemas import ANALYSIS_TABLE, BAR_KEY, PRICE_TABLE
 from barflow.sources.folders import Folder
 from barflow.sources.jdbc import Database, JdbcTable
-from barflow.sources.tables import BucketedTable, ParquetTable, Table
+from barflow.sources.tables import BUCKET_BYTES, BucketedTable, ParquetTable, RevisedTable, Table
 
 
 class Warehouse:
     """The price and analysis tables, and the two in which loads set aside what they could not use.
 
-    All four lie in ``folder``, unless a ``database`` is given to hold the first two. For a new warehouse, choose
-    ``buckets`` by the size that the price table will reach (see :func:`barflow.sources.tables.buckets_for`). Other
-    ``periods`` than the default get an analysis table of their own, so that a refresh never mixes definitions.
+    All four lie in ``folder``, unless a ``database`` is given to hold the first two. A new warehouse starts with
+    ``buckets``, by default one per core, and :meth:`compact` adds more as it grows. Other ``periods`` than the
+    default get an analysis table of their own, so that a refresh never mixes definitions. In an ``audited``
+    warehouse every analysis row also has an ``id`` and the time it was ``processed_at``.
     """
 
-    prices: Table
-    analysis: Table
+    prices: BucketedTable | JdbcTable
+    analysis: RevisedTable | JdbcTable
 
     def __init__(
         self,
@@ -27,41 +31,71 @@ class Warehouse:
         database: Database | None = None,
         buckets: int | None = None,
         periods: Periods = DEFAULT_PERIODS,
+        audited: bool = False,
     ):
         self.spark = folder.spark
         self.periods = periods
-        analysis = "stock_analysis"
+        self._on_files = database is None
+        analysis = ANALYSIS_TABLE
         if periods != DEFAULT_PERIODS:
             analysis = "_".join([analysis, *map(str, astuple(periods))])
-        if database is None:
-            self.prices = prices = BucketedTable(folder / "stock_prices", schemas.BARS, buckets)
-            self.analysis = BucketedTable(folder / analysis, periods.schema, prices.buckets)
+        layout = schemas.audited(periods.schema) if audited else periods.schema
+        if self._on_files:
+            self.prices = BucketedTable(folder / PRICE_TABLE, schemas.BARS, buckets)
+            self.analysis = RevisedTable(folder / analysis, layout, self.prices.buckets)
         else:
-            self.prices = JdbcTable(self.spark, database, "stock_prices", schemas.BARS)
-            self.analysis = JdbcTable(self.spark, database, analysis, periods.schema)
+            self.prices = JdbcTable(self.spark, database, PRICE_TABLE, schemas.BARS)
+            self.analysis = JdbcTable(self.spark, database, analysis, layout)
         self.failed_responses = ParquetTable(folder / "failed_responses", schemas.FAILED_RESPONSES)
         self.rejected_entries = ParquetTable(folder / "rejected_entries", schemas.REJECTED_ENTRIES)
 
     @property
     def tables(self) -> dict[str, Table]:
         return {
-            "stock_prices": self.prices,
-            "stock_analysis": self.analysis,
+            PRICE_TABLE: self.prices,
+            ANALYSIS_TABLE: self.analysis,
             "failed_responses": self.failed_responses,
             "rejected_entries": self.rejected_entries,
         }
 
+    def unanalysed_bars(self) -> DataFrame | None:
+        """The stored bars that the analysis table has yet to take in; ``None`` if it must be built afresh.
+
+        On files every load is a part of the price table, and the analysis table is marked with the parts that it
+        has seen, so only the new bars are read. A database is asked for the keys of both tables.
+        """
+        if self._on_files:
+            loads, seen = self.prices.parts(), self.analysis.marks()
+            return self.prices.read_parts(loads - seen) if seen and seen <= loads else None
+        analysed = self.analysis.read()
+        return None if analysed.isEmpty() else self.prices.read().join(analysed, list(BAR_KEY), "left_anti")
+
+    def mark_analysed(self) -> None:
+        """Record that the analysis table has taken in every load so far."""
+        if self._on_files:
+            self.analysis.mark(self.prices.parts())
+
     def reset(self) -> None:
         """Start again from empty, typed tables."""
         # Prices go last, so that a stop halfway cannot leave an analysis of bars that are gone.
         for table in reversed(self.tables.values()):
             table.reset()
 
-    def compact(self) -> list[str]:
-        """Merge the small files that loads leave behind. Returns the folders that are no longer needed."""
+    def compact(self, bucket_bytes: int = BUCKET_BYTES) -> list[str]:
+        """Merge the small files that loads leave behind, into buckets of at most about ``bucket_bytes`` of bars.
+
+        Returns the folders that are no longer needed.
+        """
+        self.failed_responses.compact()
+        self.rejected_entries.compact()
+        if self._on_files:
+            up_to_date = self.analysis.marks() == self.prices.parts()
+            self.prices.compact(bucket_bytes)
+            self.analysis.buckets = self.prices.buckets
+            self.analysis.replace(self.analysis.read())
+            if up_to_date:
+                self.mark_analysed()
         on_files = [table for table in self.tables.values() if isinstance(table, ParquetTable)]
-        for table in on_files:
-            table.compact()
         return [folder for table in on_files for folder in table.superseded()]
 
     def create_views(self) -> None:

@@ -1,10 +1,10 @@
-"""Indicators over the stored bars in ``stock_prices``."""
+"""Indicators over the stored bars."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import indicators
-from barflow.schemas import BAR_KEY
-from barflow.sources.datasets import read_dataset
+from barflow.schemas import BAR_KEY, PRICE_TABLE
+from barflow.sources.datasets import read_prices
 
 
 def _rounded_sql(dividend: str, divisor: str) -> str:
@@ -23,7 +23,7 @@ def _decimal_sql(ticks: str, precision: int) -> str:
 
 
 def analysis_sql(prices: str, keep_id: bool = False) -> str:
-    """SQL for the analysis table of ``prices``, a relation with the columns of ``stock_prices``."""
+    """SQL for the analysis table of ``prices``, a relation with the columns of the price table."""
     return f"""
 WITH ticked AS (
     SELECT *, (close * 10000)::HUGEINT AS ticks, lag(ticks) OVER history AS previous
@@ -55,15 +55,15 @@ FROM weighed"""
 
 def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: every stored bar with its averages, return, range, signal, RSI and MACD."""
-    return indicators.analyse(read_dataset(spark, data_dir, "stock_prices"))
+    return indicators.analyse(read_prices(spark, data_dir))
 
 
-GOLD_METRICS_SQL = analysis_sql("stock_prices")
+GOLD_METRICS_SQL = analysis_sql(PRICE_TABLE)
 
 
 def sma_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-bar moving average of every bar: the fast line of the trading signal."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_moving_average(bars, 5).selectExpr(*BAR_KEY, "close", "Sma_5d")
 
 
@@ -72,7 +72,7 @@ SMA_5_SQL = f"SELECT symbol, date, close, Sma_5d FROM ({GOLD_METRICS_SQL})"
 
 def sma_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-bar moving average of every bar: the slow line of the trading signal."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_moving_average(bars, 20).selectExpr(*BAR_KEY, "close", "Sma_20d")
 
 
@@ -81,7 +81,7 @@ SMA_20_SQL = f"SELECT symbol, date, close, Sma_20d FROM ({GOLD_METRICS_SQL})"
 
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change of every close from its symbol's previous one."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_daily_return(bars).selectExpr(*BAR_KEY, "close", "daily_return")
 
 
@@ -90,7 +90,7 @@ DAILY_RETURN_SQL = f"SELECT symbol, date, close, daily_return FROM ({GOLD_METRIC
 
 def daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every bar's low to its high."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_daily_range(bars).selectExpr(*BAR_KEY, "high", "low", "daily_range")
 
 
@@ -99,7 +99,7 @@ DAILY_RANGE_SQL = f"SELECT symbol, date, high, low, daily_range FROM ({GOLD_METR
 
 def signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buy, sell or hold state of every bar, with the two averages behind it."""
-    averaged = indicators.with_moving_average(read_dataset(spark, data_dir, "stock_prices"), 5, 20)
+    averaged = indicators.with_moving_average(read_prices(spark, data_dir), 5, 20)
     return indicators.with_signal(averaged).selectExpr(*BAR_KEY, "Sma_5d", "Sma_20d", "signal")
 
 
@@ -108,7 +108,7 @@ SIGNAL_SQL = f"SELECT symbol, date, Sma_5d, Sma_20d, signal FROM ({GOLD_METRICS_
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength of the fourteen returns before every bar."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_rsi(bars).selectExpr(*BAR_KEY, "close", "RSI_14d")
 
 
@@ -117,7 +117,7 @@ RSI_SQL = f"SELECT symbol, date, close, RSI_14d FROM ({GOLD_METRICS_SQL})"
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve-bar average minus the twenty-six-bar average, for every bar."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return indicators.with_macd(bars).selectExpr(*BAR_KEY, "close", "macd")
 
 

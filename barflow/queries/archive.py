@@ -139,7 +139,7 @@ SELECT * FROM (
 
 def dedupe_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per symbol and day, from the first delivery with a valid one, as an insert-only load keeps."""
-    return deliveries.first_wins(deliveries.incoming_bars(_entries(spark, data_dir)))
+    return deliveries.over_incoming_bars(_entries(spark, data_dir), deliveries.first_wins)
 
 
 DEDUPE_FIRST_WINS_SQL = f"""
@@ -169,7 +169,7 @@ FROM numbered GROUP BY symbol, date, version, open, high, low, close, volume"""
 
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that first came after newer ones of their symbol, and so changed indicators already shown."""
-    return deliveries.late_bars(deliveries.incoming_bars(_entries(spark, data_dir)))
+    return deliveries.over_incoming_bars(_entries(spark, data_dir), deliveries.late_bars)
 
 
 LATE_BARS_SQL = f"""

@@ -6,9 +6,11 @@ from barflow.functions import labels
 from barflow.operators import serving
 from barflow.operators.indicators import analyse_in_order, analyse_newest
 from barflow.operators.selections import for_selected_symbols, for_selections
+from barflow.plans.dashboard import saved_views
 from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
-from barflow.schemas import BAR_KEY
-from barflow.sources.datasets import read_dataset
+from barflow.queries.storage import scratch_warehouse
+from barflow.schemas import BAR_KEY, PRICE_TABLE
+from barflow.sources.datasets import read_dataset, read_prices
 
 _VOLUME_LABEL_SQL = """CASE WHEN volume >= 1000000 THEN printf('%.2fM', volume / 1000000)
     WHEN volume >= 1000 THEN printf('%.1fK', volume / 1000) ELSE volume::VARCHAR END"""
@@ -18,7 +20,7 @@ _DIRECTION_SQL = "CASE WHEN daily_return >= 0 THEN 'up' WHEN daily_return < 0 TH
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the history that the dashboard shows, in order of symbol and date."""
-    return serving.history(analyse_in_order(read_dataset(spark, data_dir, "stock_prices")))
+    return serving.history(analyse_in_order(read_prices(spark, data_dir)))
 
 
 _HISTORY_SQL = f"SELECT * EXCLUDE (RSI_14d, macd) FROM ({GOLD_METRICS_SQL})"
@@ -27,11 +29,11 @@ SCAN_HISTORY_SQL = f"{_HISTORY_SQL} ORDER BY symbol, date"
 
 def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot: each symbol's newest close, return, volume and signal."""
-    return analyse_newest(read_dataset(spark, data_dir, "stock_prices")).selectExpr(*serving.SNAPSHOT_COLUMNS)
+    return analyse_newest(read_prices(spark, data_dir)).selectExpr(*serving.SNAPSHOT_COLUMNS)
 
 
 LATEST_PER_SYMBOL_SQL = f"""
-SELECT symbol, date, close, daily_return, volume, signal FROM ({analysis_sql("stock_prices", keep_id=True)})
+SELECT symbol, date, close, daily_return, volume, signal FROM ({analysis_sql(PRICE_TABLE, keep_id=True)})
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) = 1"""
 
 
@@ -49,11 +51,11 @@ FROM ({LATEST_PER_SYMBOL_SQL})"""
 
 def format_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's volume with its short label, such as ``1.25M``."""
-    bars = read_dataset(spark, data_dir, "stock_prices")
+    bars = read_prices(spark, data_dir)
     return bars.selectExpr(*BAR_KEY, "volume", f"{labels.volume_label('volume')} AS volume_label")
 
 
-FORMAT_VOLUME_SQL = f"SELECT symbol, date, volume, {_VOLUME_LABEL_SQL} AS volume_label FROM stock_prices"
+FORMAT_VOLUME_SQL = f"SELECT symbol, date, volume, {_VOLUME_LABEL_SQL} AS volume_label FROM {PRICE_TABLE}"
 
 
 def signal_badge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +69,20 @@ SIGNAL_BADGE_SQL = f"SELECT symbol, date, signal, {_BADGE_SQL} AS badge FROM ({G
 
 def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the symbol selector, in sort order."""
-    return serving.distinct_symbols(read_dataset(spark, data_dir, "stock_prices"))
+    return serving.distinct_symbols(read_prices(spark, data_dir))
 
 
-DISTINCT_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM stock_prices ORDER BY symbol"
+DISTINCT_SYMBOLS_SQL = f"SELECT DISTINCT symbol FROM {PRICE_TABLE} ORDER BY symbol"
 
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last stored date and the number of rows."""
-    return serving.coverage(read_dataset(spark, data_dir, "stock_prices"))
+    return serving.coverage(read_prices(spark, data_dir))
 
 
-COVERAGE_SQL = """
+COVERAGE_SQL = f"""
 SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS row_count, count(*) = 0 AS is_empty
-FROM stock_prices"""
+FROM {PRICE_TABLE}"""
 
 
 def filter_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def filter_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILTER_SYMBOL_SQL = f"""
 SELECT selection_id, history.*
-FROM (SELECT * REPLACE (coalesce(symbol, (SELECT min(symbol) FROM stock_prices)) AS symbol) FROM selections)
+FROM (SELECT * REPLACE (coalesce(symbol, (SELECT min(symbol) FROM {PRICE_TABLE})) AS symbol) FROM selections)
 JOIN ({_HISTORY_SQL}) AS history USING (symbol)"""
 
 
@@ -149,10 +151,11 @@ FROM ({FILTER_DATE_RANGE_SQL})"""
 
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that each saved selection shows, in one row per selection and day."""
-    colours = read_dataset(spark, data_dir, "symbol_colours")
-    coloured = serving.with_colours(serving.history(gold_metrics(spark, data_dir)), colours)
-    return serving.chart_points(for_selections(coloured, read_dataset(spark, data_dir, "selections")))
+    """Store the analysis table, and serve from it all that each saved selection shows: a row per selection and day."""
+    analysis = scratch_warehouse(spark, data_dir).analysis
+    analysis.replace(gold_metrics(spark, data_dir))
+    colours, selections = (read_dataset(spark, data_dir, name) for name in ("symbol_colours", "selections"))
+    return saved_views(analysis.read(), colours, selections)
 
 
 DASHBOARD_VIEW_SQL = f"""
@@ -165,15 +168,17 @@ FROM ({FILTER_DATE_RANGE_SQL}) LEFT JOIN symbol_colours USING (symbol)"""
 def symbol_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the comparison chart: every symbol's closes in its colour, white unless featured."""
     colours = read_dataset(spark, data_dir, "symbol_colours")
-    return serving.comparison_lines(read_dataset(spark, data_dir, "stock_prices"), colours)
+    return serving.comparison_lines(read_prices(spark, data_dir), colours)
 
 
-SYMBOL_LOOKUP_SQL = """
+SYMBOL_LOOKUP_SQL = f"""
 SELECT symbol, date, close, coalesce(colour, '#FFFFFF') AS colour
-FROM stock_prices LEFT JOIN symbol_colours USING (symbol)"""
+FROM {PRICE_TABLE} LEFT JOIN symbol_colours USING (symbol)"""
 
 
 def compare_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes of the featured symbols side by side, on the date axis that all symbols share."""
-    featured = serving.comparable_symbols(read_dataset(spark, data_dir, "symbol_colours"))
-    return serving.compare_closes(read_dataset(spark, data_dir, "stock_prices"), featured)
+    """The closes of the featured symbols, a row per date and symbol."""
+    return serving.compare_closes(read_prices(spark, data_dir), read_dataset(spark, data_dir, "symbol_colours"))
+
+
+COMPARE_CLOSES_SQL = f"SELECT date, symbol, close FROM {PRICE_TABLE} SEMI JOIN symbol_colours USING (symbol)"

@@ -6,12 +6,13 @@ from barflow.operators import deliveries, quality
 from barflow.operators.cleaning import rename_fields
 from barflow.queries.analysis import GOLD_METRICS_SQL
 from barflow.queries.streams import STREAM_UPSERT_BARS_SQL
-from barflow.sources.datasets import read_dataset
+from barflow.schemas import PRICE_TABLE
+from barflow.sources.datasets import read_dataset, read_prices
 
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that are probably wrong and are distorting the indicators, a row per issue."""
-    return quality.implausible_bars(read_dataset(spark, data_dir, "stock_prices"))
+    return quality.implausible_bars(read_prices(spark, data_dir))
 
 
 IMPLAUSIBLE_BARS_SQL = f"""
@@ -25,13 +26,13 @@ UNION ALL SELECT *, 'price_jump' FROM bars WHERE daily_return >= 400 OR daily_re
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes and halts inside each symbol's history, measured in days on which other symbols traded."""
-    return quality.history_gaps(read_dataset(spark, data_dir, "stock_prices"))
+    return quality.history_gaps(read_prices(spark, data_dir))
 
 
-HISTORY_GAPS_SQL = """
+HISTORY_GAPS_SQL = f"""
 SELECT symbol, lag(date) OVER history AS last_before, date AS first_after,
     (day_number - lag(day_number) OVER history - 1)::INTEGER AS missing_days
-FROM (SELECT symbol, date, dense_rank() OVER (ORDER BY date) AS day_number FROM stock_prices)
+FROM (SELECT symbol, date, dense_rank() OVER (ORDER BY date) AS day_number FROM {PRICE_TABLE})
 WINDOW history AS (PARTITION BY symbol ORDER BY date) QUALIFY missing_days > 0"""
 
 
@@ -39,7 +40,7 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars for which the archive's latest valid entry has other values, with both versions."""
     entries = rename_fields(read_dataset(spark, data_dir, "raw_bars"))
     latest = deliveries.last_wins(deliveries.valid_entries(entries))
-    return quality.ignored_corrections(latest, read_dataset(spark, data_dir, "stock_prices"))
+    return quality.ignored_corrections(latest, read_prices(spark, data_dir))
 
 
 IGNORED_CORRECTIONS_SQL = f"""
@@ -49,5 +50,5 @@ SELECT symbol, date, arrival_seq,
         if(kept.volume != latest.volume, 'volume', NULL)) AS changed,
     kept.open AS stored_open, latest.open, kept.high AS stored_high, latest.high, kept.low AS stored_low,
     latest.low, kept.close AS stored_close, latest.close, kept.volume AS stored_volume, latest.volume
-FROM ({STREAM_UPSERT_BARS_SQL}) AS latest JOIN stock_prices AS kept USING (symbol, date)
+FROM ({STREAM_UPSERT_BARS_SQL}) AS latest JOIN {PRICE_TABLE} AS kept USING (symbol, date)
 WHERE changed != ''"""

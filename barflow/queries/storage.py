@@ -3,7 +3,7 @@
 The data folder is never written to. A query that stores something does so in a new scratch warehouse.
 """
 
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,40 +14,43 @@ from barflow.plans.analysis import rebuild_analysis
 from barflow.plans.loading import backfill, import_prices, preview_load
 from barflow.plans.recovery import rebuild_from_landing
 from barflow.plans.warehouse import Warehouse
-from barflow.queries.analysis import GOLD_METRICS_SQL, analysis_sql, gold_metrics
+from barflow.queries.analysis import analysis_sql
 from barflow.queries.archive import DEDUPE_FIRST_WINS_SQL
 from barflow.queries.responses import CLASSIFIED_RESPONSES, CLEAN_BARS_SQL
+from barflow.schemas import PRICE_TABLE
 from barflow.session import estimated_bytes
-from barflow.sources.datasets import LAYOUTS, read_dataset, read_responses
+from barflow.sources.datasets import LAYOUTS, read_dataset, read_prices, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
 
-IMPORTED_BARS = "SELECT * FROM stock_prices QUALIFY id = min(id) OVER (PARTITION BY symbol, date)"
+IMPORTED_BARS = f"SELECT * FROM {PRICE_TABLE} QUALIFY id = min(id) OVER (PARTITION BY symbol, date)"
 _FIRST_RESPONSE_BARS = f"""
 SELECT symbol, date, open, high, low, close, volume, arrival_seq FROM ({CLEAN_BARS_SQL})
 WHERE length(symbol) <= 10 QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITION BY symbol, date)"""
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, sized_for: str = "stock_prices") -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, sized_for: str = PRICE_TABLE, audited: bool = False
+) -> Warehouse:
     """A new warehouse in the shared scratch space, with enough buckets for the named table."""
     buckets = buckets_for(spark, estimated_bytes(read_dataset(spark, data_dir, sized_for)))
-    return Warehouse(scratch_folder(spark, "warehouse"), buckets=buckets)
+    return Warehouse(scratch_folder(spark, "warehouse"), buckets=buckets, audited=audited)
 
 
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that has taken over ``stock_prices``."""
+    """A scratch warehouse that has taken over the stored bars."""
     warehouse = scratch_warehouse(spark, data_dir)
-    import_prices(read_dataset(spark, data_dir, "stock_prices"), warehouse)
+    import_prices(read_prices(spark, data_dir), warehouse)
     return warehouse
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price table, read against its declared schema."""
-    return read_dataset(spark, data_dir, "stock_prices")
+    return read_prices(spark, data_dir)
 
 
-SCAN_TABLE_SQL = "SELECT * FROM stock_prices"
+SCAN_TABLE_SQL = f"SELECT * FROM {PRICE_TABLE}"
 
 
 def scan_symbol(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
@@ -63,10 +66,10 @@ def _most_selected_symbol(selections: DataFrame) -> str | None:
     return top.symbol if top else None
 
 
-SCAN_SYMBOL_SQL = """
-SELECT * FROM stock_prices WHERE symbol = coalesce(
+SCAN_SYMBOL_SQL = f"""
+SELECT * FROM {PRICE_TABLE} WHERE symbol = coalesce(
     (SELECT symbol FROM selections WHERE symbol IS NOT NULL GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1),
-    (SELECT min(symbol) FROM stock_prices))"""
+    (SELECT min(symbol) FROM {PRICE_TABLE}))"""
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,19 +77,14 @@ def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.newest_first(scan_table(spark, data_dir)).drop("id")
 
 
-NEWEST_FIRST_SQL = """
+NEWEST_FIRST_SQL = f"""
 SELECT * EXCLUDE id, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) - 1 AS row_index
-FROM stock_prices"""
-
-
-def _shapes(tables: dict[str, DataFrame]) -> DataFrame:
-    shapes = (profiling.table_shape(table, name) for name, table in tables.items())
-    return reduce(lambda earlier, shape: earlier.unionByName(shape), shapes)
+FROM {PRICE_TABLE}"""
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and column types of every input table."""
-    return _shapes({name: read_dataset(spark, data_dir, name) for name in LAYOUTS})
+    return profiling.table_shapes({name: read_dataset(spark, data_dir, name) for name in LAYOUTS})
 
 
 def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,7 @@ def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.new_bars(incoming, scan_table(spark, data_dir))
 
 
-NEW_BARS_SQL = f"SELECT * FROM ({_FIRST_RESPONSE_BARS}) ANTI JOIN stock_prices USING (symbol, date)"
+NEW_BARS_SQL = f"SELECT * FROM ({_FIRST_RESPONSE_BARS}) ANTI JOIN {PRICE_TABLE} USING (symbol, date)"
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,39 +128,17 @@ APPEND_NEW_BARS_SQL = f"""
 SELECT * EXCLUDE id FROM ({IMPORTED_BARS})
 UNION ALL
 SELECT * EXCLUDE (arrival_seq, deliveries)
-FROM ({DEDUPE_FIRST_WINS_SQL}) ANTI JOIN stock_prices USING (symbol, date)"""
+FROM ({DEDUPE_FIRST_WINS_SQL}) ANTI JOIN {PRICE_TABLE} USING (symbol, date)"""
 
 
-def overwrite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored analysis table with freshly computed indicators, and return what was stored."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.analysis.replace(gold_metrics(spark, data_dir))
+def audit_columns(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """The analysis table of an audited warehouse: with row ids, and ``processed_at`` the run's time or else now."""
+    warehouse = scratch_warehouse(spark, data_dir, audited=True)
+    import_prices(read_prices(spark, data_dir), warehouse)
+    rebuild_analysis(warehouse, run_time)
     return warehouse.analysis.read()
 
 
-OVERWRITE_GOLD_SQL = GOLD_METRICS_SQL
-
-
-def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse from scratch: create its tables, fill them from ``stock_prices``, list their shapes."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.reset()
-    import_prices(scan_table(spark, data_dir), warehouse)
-    rebuild_analysis(warehouse)
-    return _shapes({name: table.read() for name, table in warehouse.tables.items()})
-
-
-def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis table with row ids and a processing time: that of the latest fetch, so reruns agree."""
-    latest_fetch = read_dataset(spark, data_dir, "payloads").selectExpr("max(fetched_at)").first()[0]
-    return loading.with_audit_columns(gold_metrics(spark, data_dir), latest_fetch)
-
-
-AUDIT_COLUMNS_SQL = f"""
-SELECT md5(symbol || ':' || date) AS id, *, (SELECT max(fetched_at) FROM payloads) AS processed_at
-FROM ({GOLD_METRICS_SQL})"""
-
-
 def rebuild_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all responses as text files, rebuild every table from those files alone, and take the snapshot."""
     landing = Landing(scratch_folder(spark, "landing"))

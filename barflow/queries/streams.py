@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
+from barflow.plans.analysis import refresh_analysis
 from barflow.queries.analysis import analysis_sql
 from barflow.queries.archive import CAST_BARS_SQL, STORABLE_CONDITION
 from barflow.queries.responses import CLASSIFIED_RESPONSES
 from barflow.queries.storage import IMPORTED_BARS, NEW_BARS_SQL, stocked_warehouse
-from barflow.session import estimated_bytes, session_setting
+from barflow.session import estimated_bytes, separate_session
 from barflow.sources.datasets import read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
-from barflow.sources.tables import ParquetTable, PeriodTable, period_for
+from barflow.sources.tables import ParquetTable, RevisedTable, buckets_for
 from barflow.streaming import jobs
 from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_order, replay
 
@@ -21,7 +22,7 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str, batches: int = 3) ->
     """Stream the archive out of order into an empty table that keeps the latest version of every bar."""
     archive = read_dataset(spark, data_dir, "raw_bars")
     folder = scratch_folder(spark, "latest-bars")
-    table = PeriodTable(folder / "table", schemas.LATEST_BARS, period_for(estimated_bytes(archive)))
+    table = RevisedTable(folder / "table", schemas.LATEST_BARS, buckets_for(spark, estimated_bytes(archive)))
     job = partial(jobs.upsert_bars, table=table, checkpoint=(folder / "checkpoint").path)
     replay(archive, batches_out_of_order(batches), job)
     return table.read().drop("pos")
@@ -38,11 +39,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, batches: int = 3) ->
     folder = scratch_folder(spark, "fetch-health")
     table = ParquetTable(folder / "table", schemas.HOURLY_HEALTH)
     job = partial(jobs.track_fetch_health, table=table, checkpoint=(folder / "checkpoint").path)
-    batch_number = batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches)
     # Tasks count before they shuffle, so all that reaches the state is a row per task and hour.
-    state_partitions = 1 + spark.sparkContext.defaultParallelism // 256
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
-        replay(read_responses(spark, data_dir), batch_number, job)
+    state_partitions = {"spark.sql.shuffle.partitions": str(1 + spark.sparkContext.defaultParallelism // 256)}
+    responses = read_responses(separate_session(spark, state_partitions), data_dir)
+    replay(responses, batches_in_arrival_order(responses, batches), job)
     return table.read()
 
 
@@ -60,8 +60,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) ->
     """Load the responses batch by batch on top of the stored bars, and return the refreshed analysis table."""
     warehouse = stocked_warehouse(spark, data_dir)
     job = partial(jobs.load_continuously, warehouse=warehouse, checkpoint=scratch_folder(spark, "checkpoint").path)
-    batch_number = batches_in_arrival_order(read_dataset(spark, data_dir, "payloads"), batches)
-    replay(read_responses(spark, data_dir), batch_number, job)
+    responses = read_responses(spark, data_dir)
+    replay(responses, batches_in_arrival_order(responses, batches), job)
+    # Has work to do only if there was no response, and so no batch.
+    refresh_analysis(warehouse)
     return warehouse.analysis.read()
 
 

@@ -25,6 +25,10 @@ WIRE_FIELDS = {
 }
 ERROR_KEYS = {"error_message": "Error Message", "information": "Information", "error": "error"}
 
+# Names of the table of stored bars and of the one derived from it.
+PRICE_TABLE = "stock_prices"
+ANALYSIS_TABLE = "stock_analysis"
+
 # Limits of the price table.
 PRICE = DecimalType(10, 4)
 MAX_SYMBOL_LENGTH = 10
@@ -50,6 +54,11 @@ def _layout(*inherited: StructField, **columns: DataType) -> StructType:
     return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def audited(layout: StructType) -> StructType:
+    """The layout with a row id before it and a processing time after."""
+    return _layout(StructField("id", _TEXT), *layout, processed_at=TimestampNTZType())
+
+
 WATCHLIST = _layout(symbol=_TEXT)
 RESPONSES = _layout(
     arrival_seq=LongType(), symbol=_TEXT, fetched_at=TimestampNTZType(), status_code=IntegerType(), body=_TEXT

@@ -1,5 +1,6 @@
 """Session set-up, and the little that jobs need to ask of a session or tell it."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,9 +25,29 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("barflow").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which thus never affect the caller's other queries."""
+    separate = spark.newSession()
+    initial = separate.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            separate.conf.set(key, value)
+    return separate
+
+
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed in a :func:`separate_session`."""
+    spark, name = rows.sparkSession, f"barflow_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return separate_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
+    """Change one SQL setting for the length of a ``with`` block. It affects every query of the session."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import schemas
-from barflow.session import estimated_bytes
 
 LAYOUTS = {
     "watchlist": schemas.WATCHLIST,
     "payloads": schemas.RESPONSES,
     "raw_bars": schemas.RAW_ENTRIES,
-    "stock_prices": schemas.NUMBERED_BARS,
+    schemas.PRICE_TABLE: schemas.NUMBERED_BARS,
     "selections": schemas.SELECTIONS,
     "symbol_colours": schemas.SYMBOL_COLOURS,
 }
 
-# Spark gives a scan task at least 4 MB by default. With less than this per core, most cores would be idle.
-_SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**19
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the named table lies in ``data_dir``."""
@@ -29,12 +25,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``payloads``, dealt out over all cores if it is too small for the scan to split.
-
-    Bodies compress tenfold, so a few megabytes are seconds of parsing. A larger table is not shuffled.
-    """
-    responses = read_dataset(spark, data_dir, "payloads")
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(responses) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return responses.repartition(cores, "arrival_seq")
-    return responses
+    """The responses that wait to be loaded."""
+    return read_dataset(spark, data_dir, "payloads")
+
+
+def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars."""
+    return read_dataset(spark, data_dir, schemas.PRICE_TABLE)

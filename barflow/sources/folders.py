@@ -89,7 +89,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = f"file:{tempfile.gettempdir()}"
     return (Folder(spark, shared) / f"barflow-{purpose}-{uuid.uuid4().hex}").create()
@@ -116,3 +116,8 @@ def materialise(rows: DataFrame, folder: Folder) -> DataFrame:
     """Compute ``rows`` once, into an empty folder. Unlike a cache, the copy outlives any executor."""
     rows.write.mode("append").options(**READ_ONCE).parquet(folder.path)
     return read_parquet(rows.sparkSession, rows.schema, [folder.path])
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialise` into a new scratch folder, which stays for as long as the result may be read."""
+    return materialise(rows, scratch_folder(rows.sparkSession, purpose))

@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from barflow.schemas import BAR_COLUMNS, MAX_SYMBOL_LENGTH
-from barflow.sources.folders import materialise, scratch_folder, temporary_folder
+from barflow.schemas import BAR_COLUMNS, BAR_KEY, MAX_SYMBOL_LENGTH
+from barflow.sources.folders import materialise, stored, temporary_folder
 
 # Left to itself, Spark declares strings as large objects, which some databases can neither index nor compare.
-_TEXT_WIDTHS = {"symbol": MAX_SYMBOL_LENGTH, "signal": 4}
+_TEXT_WIDTHS = {"id": 32, "symbol": MAX_SYMBOL_LENGTH, "signal": 4}
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,36 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
+    @property
+    def spark_options(self) -> dict[str, object]:
+        batches = {"fetchsize": self.batch_rows, "batchsize": self.batch_rows}
+        return {"url": self.url, "numPartitions": self.connections, **batches, **self.options}
+
+
+def read_table(spark: SparkSession, database: Database, name: str, split_by: str | None = None) -> DataFrame:
+    """Any table, with the columns that the database gives it. Filters and column choices are handed down.
+
+    With ``split_by``, a numeric, date or timestamp column, ranges of it are read over several connections.
+    """
+    _check_name(name)
+    split = {}
+    if split_by is not None:
+        quoted = '"' + split_by.replace('"', '""') + '"'
+        span = f"SELECT min({quoted}) AS lowest, max({quoted}) AS highest FROM {name}"
+        lowest, highest = _load(spark, database, query=span).first()
+        if lowest is not None:
+            split = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
+    return _load(spark, database, dbtable=name, **split)
+
+
+def _check_name(name: str) -> None:
+    if not re.fullmatch(r"\w+(\.\w+)?", name):
+        raise ValueError(f"not a plain table name: {name!r}")
+
+
+def _load(spark: SparkSession, database: Database, **options: object) -> DataFrame:
+    return spark.read.format("jdbc").options(**{**database.spark_options, **options}).load()
+
 
 class JdbcTable:
     """A table of bars, read and written over several connections at once.
@@ -32,35 +62,37 @@ class JdbcTable:
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
-        if not re.fullmatch(r"\w+(\.\w+)?", name):
-            raise ValueError(f"not a plain table name: {name!r}")
+        _check_name(name)
         self.schema = schema
         self._spark = spark
+        self._database = database
         self._name = name
-        self._options = {
-            "url": database.url,
-            "numPartitions": database.connections,
-            "fetchsize": database.batch_rows,
-            "batchsize": database.batch_rows,
-            **database.options,
-        }
 
     def read(self) -> DataFrame:
-        """The table, split by date range. Filters and column choices are handed to the database."""
-        span = f'SELECT min("date") AS first_date, max("date") AS last_date FROM {self._name}'
-        first, last = self._load(query=span).first()
-        split = {} if first is None else {"partitionColumn": "date", "lowerBound": first, "upperBound": last}
-        return self._load(dbtable=self._name, **split).selectExpr(*self.schema.names)
+        """The table, split by date range."""
+        return read_table(self._spark, self._database, self._name, split_by="date").selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Insert ``rows``. Any further column of the table, such as a serial id, gets its default.
 
         The rows are staged first: they usually depend on this table, and would change as it fills.
         """
-        staged = materialise(rows.selectExpr(*self.schema.names), scratch_folder(self._spark, "insert"))
+        staged = stored(rows.selectExpr(*self.schema.names), "insert")
         self._save(staged, "append")
         return staged
 
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of any with the same symbol and date, and return them.
+
+        Spark can only insert into a database, so the table is replaced unless all the keys are new.
+        """
+        staged, current = stored(rows.selectExpr(*self.schema.names), "upsert"), self.read()
+        if staged.join(current, list(BAR_KEY), "left_semi").isEmpty():
+            self._save(staged, "append")
+        else:
+            self.replace(current.join(staged, list(BAR_KEY), "left_anti").unionByName(staged))
+        return staged
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, which is not touched until they have all been computed."""
         with temporary_folder(self._spark, "replace") as staging:
@@ -80,10 +112,9 @@ class JdbcTable:
 
     def _execute(self, statement: str) -> None:
         """Spark runs a statement of one's own only as the prelude to a read."""
-        self._load(query=f"SELECT count(*) AS n FROM {self._name}", sessionInitStatement=statement).first()
-
-    def _load(self, **options: object) -> DataFrame:
-        return self._spark.read.format("jdbc").options(**{**self._options, **options}).load()
+        count = f"SELECT count(*) AS n FROM {self._name}"
+        _load(self._spark, self._database, query=count, sessionInitStatement=statement).first()
 
     def _save(self, rows: DataFrame, mode: str, **options: object) -> None:
-        rows.write.format("jdbc").mode(mode).options(**{**self._options, "dbtable": self._name, **options}).save()
+        options = {**self._database.spark_options, "dbtable": self._name, **options}
+        rows.write.format("jdbc").mode(mode).options(**options).save()

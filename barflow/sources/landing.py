@@ -26,6 +26,10 @@ class Landing:
         """Whether the run has started landing."""
         return self._run_folder(run).exists()
 
+    def begin(self, run: str) -> None:
+        """Start a new run, which can then be read even if it never lands anything."""
+        self._run_folder(run).create()
+
     def write(self, responses: DataFrame, run: str) -> None:
         """Add responses to a run. They appear only when the job succeeds, once however often tasks retry."""
         lines = responses.selectExpr(*RESPONSES.names).write.options(**_FORMAT)

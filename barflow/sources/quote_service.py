@@ -1,5 +1,7 @@
 """Asking the quote service for daily series, one request per symbol, from the executors."""
 
+import json
+import re
 import sys
 import time
 import urllib.error
@@ -17,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from barflow.schemas import RESPONSES
+from barflow.schemas import RESPONSES, SERIES_KEY
 
-# This is the only module that runs on executors. Sending it along spares them an installation.
+# This module runs on executors. Sending it along spares them an installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESPONSES_PER_BATCH = 256
 _HIDDEN_KEY = "[API key]"
+_JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[][{}]|[^][{}",:\s]+')
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,36 @@ class QuoteService:
         return status_code, self._without_key(body)
 
     def _without_key(self, body: str | None) -> str | None:
-        """Quota notices and error pages may repeat the key."""
-        if not body or not self.api_key:
+        """Quota notices and error pages may repeat the key. In the series it is a chance match, and stays."""
+        spellings = {self.api_key, urllib.parse.quote_plus(self.api_key), self.api_key.replace("/", "\\/")}
+        key = re.compile("|".join(map(re.escape, sorted(spellings, key=len, reverse=True))))
+        if not body or not self.api_key or not (key.search(body) or "\\" in body):
             return body
-        return body.replace(self.api_key, _HIDDEN_KEY).replace(urllib.parse.quote_plus(self.api_key), _HIDDEN_KEY)
+        try:
+            json.loads(body, parse_int=str)
+        except (ValueError, RecursionError):
+            return key.sub(_HIDDEN_KEY, body)
+        return _masked_outside_series(body, key)
+
+
+def _masked_outside_series(body: str, key: re.Pattern) -> str:
+    """Valid JSON with ``key`` hidden in every string and number, except within the top-level series object."""
+    depth, in_series, previous = 0, False, None
+
+    def mask(token: re.Match) -> str:
+        nonlocal depth, in_series, previous
+        written = token[0]
+        if written in ("{", "[", "]", "}"):
+            depth += 1 if written in "{[" else -1
+            in_series = depth > 1 and (in_series or (depth, written, previous) == (2, "{", SERIES_KEY))
+            previous = None
+        elif not in_series:
+            previous = json.loads(written) if written.startswith('"') else written
+            if previous != SERIES_KEY and key.search(previous):
+                return json.dumps(key.sub(_HIDDEN_KEY, previous), ensure_ascii=written.isascii())
+        return written
+
+    return _JSON_TOKEN.sub(mask, body)
 
 
 def fetch(symbols: DataFrame, service: QuoteService, first_seq: int = 0) -> DataFrame:

@@ -15,15 +15,18 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from barflow.session import session_setting
+from barflow.session import estimated_bytes, under_settings
 from barflow.sources.folders import Folder, read_parquet
 
-_COMPLETE = "_COMPLETE"
-_BUCKET_BYTES = 256 * 2**20
+BUCKET_BYTES = 256 * 2**20
 _MAX_BUCKETS = 100_000
-_MONTHLY_FROM_BYTES = 16 * 2**30
+_COMPLETE = "_COMPLETE"
+_MARK = "_SEEN-"
+# Lets a table that is bucketed by symbol be joined by symbol and date where it lies.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Table(Protocol):
@@ -48,22 +51,15 @@ def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str], among: C
     ``among`` is a condition on the key that all of ``rows`` meet. Stored rows that fail it are not read.
     """
     stored = table.read() if among is None else table.read().where(among)
-    # Lets a table bucketed by a part of the key be joined where it lies.
-    with session_setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-        return table.append(rows.join(stored, list(key), "left_anti"))
+    return table.append(rows.join(stored, list(key), "left_anti"))
 
 
 def buckets_for(spark: SparkSession, table_bytes: int) -> int:
     """A bucket count that keeps all cores busy and gives each task a few hundred megabytes at most."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(table_bytes / _BUCKET_BYTES))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(table_bytes / BUCKET_BYTES))
     return min(wanted, _MAX_BUCKETS)
 
 
-def period_for(table_bytes: int) -> str:
-    """Months, so that a change rewrites little, unless the table is so small that its files would be tiny."""
-    return "month" if table_bytes >= _MONTHLY_FROM_BYTES else "year"
-
-
 class _Versions:
     """The numbered folders of one table."""
 
@@ -98,10 +94,9 @@ class ParquetTable:
     """A table whose contents are the files of its newest complete version. Before the first it is empty."""
 
     def __init__(self, folder: Folder, schema: StructType):
-        self.schema = schema
+        self.schema = self._file_schema = schema
         self._spark = folder.spark
         self._versions = _Versions(folder)
-        self._suffix = ""
 
     def read(self) -> DataFrame:
         versions = self._versions.complete()
@@ -113,27 +108,50 @@ class ParquetTable:
         return self._read_files(self._add_part(rows, self._versions.complete()[-1]).path)
 
     def replace(self, rows: DataFrame) -> None:
-        with self._versions.new(self._suffix) as version:
+        with self._versions.new(self._suffix()) as version:
             self._add_part(rows, version)
         # The version before stays for readers that are still using it.
         self._versions.prune(keep=self._versions.complete()[-2:])
 
     def reset(self) -> None:
-        with self._versions.new(self._suffix):
+        with self._versions.new(self._suffix()):
             pass
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones."""
-        self.replace(self._read_files(*(version.path for version in self._versions.complete()[-1:])))
+        self.replace(self.read())
+
+    def parts(self) -> set[str]:
+        """The names of the writes that make up the table. No two writes ever share a name."""
+        return {part.name for part in self._in_current_version("part-*")}
+
+    def read_parts(self, names: set[str]) -> DataFrame:
+        """The rows that these writes added."""
+        return self._read_files(*(part.path for part in self._in_current_version("part-*") if part.name in names))
+
+    def mark(self, names: set[str]) -> None:
+        """Note the names of inputs that the table has taken in. Replacing or resetting it forgets them."""
+        version = self._versions.complete()[-1]
+        for name in names - self.marks():
+            (version / f"{_MARK}{name}").touch()
+
+    def marks(self) -> set[str]:
+        return {mark.name.removeprefix(_MARK) for mark in self._in_current_version(f"{_MARK}*")}
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention policy may delete."""
         return [version.path for version in self._versions.complete()[:-1]]
 
+    def _suffix(self) -> str:
+        return ""
+
+    def _in_current_version(self, pattern: str) -> list[Folder]:
+        return [found for version in self._versions.complete()[-1:] for found in version.matching(pattern)]
+
     def _add_part(self, rows: DataFrame, version: Folder) -> Folder:
         """Each write gets a folder of its own, from which exactly its rows can be read back."""
         part = version / f"part-{uuid.uuid4().hex}"
-        self._write(rows.selectExpr(*self.schema.names), part)
+        self._write(rows.selectExpr(*self._file_schema.names), part)
         return part
 
     def _read_files(self, *paths: str) -> DataFrame:
@@ -160,7 +178,19 @@ class BucketedTable(ParquetTable):
             versions = self._versions.complete()
             buckets = self._buckets(versions[-1]) if versions else buckets_for(folder.spark, table_bytes=0)
         self.buckets = int(buckets)
-        self._suffix = f"-b{self.buckets}"
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Rows to append usually come from a join with this very table, which is spared its shuffle."""
+        return super().append(under_settings(rows, _JOIN_IN_PLACE))
+
+    def compact(self, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Rewrite the table as a file per bucket, with more buckets if they have outgrown ``bucket_bytes``."""
+        needed = math.ceil(estimated_bytes(self.read_parts(self.parts())) / bucket_bytes) if self.parts() else 0
+        self.buckets = max(self.buckets, min(needed, _MAX_BUCKETS))
+        super().compact()
+
+    def _suffix(self) -> str:
+        return f"-b{self.buckets}"
 
     def _read(self, version: Folder) -> DataFrame:
         with self._in_catalog(version, self._buckets(version)) as name:
@@ -180,7 +210,7 @@ class BucketedTable(ParquetTable):
         """Spark learns of bucketing only from its catalog. Dropping an external table leaves its files."""
         name = f"barflow_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)"
+            f"CREATE TABLE {name} ({self._file_schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)"
             f" CLUSTERED BY (symbol) SORTED BY (symbol, date) INTO {buckets} BUCKETS LOCATION :location",
             args={"location": folder.path},
         )
@@ -190,44 +220,31 @@ class BucketedTable(ParquetTable):
             self._spark.sql(f"DROP TABLE {name}")
 
 
-class PeriodTable:
-    """A table of dated rows that is replaced a ``year``, ``quarter``, ``month`` or ``week`` at a time."""
+class RevisedTable(BucketedTable):
+    """A bucketed table in which a row supersedes any earlier one of its symbol and date.
 
-    def __init__(self, folder: Folder, schema: StructType, period: str = "month"):
-        if period not in ("year", "quarter", "month", "week"):
-            raise ValueError(f"not a calendar period: {period!r}")
-        self.schema = schema
-        self._folder = folder
-        self._period = period
-        self._first_day = f"trunc(date, '{period}')"
-        self._versions = _Versions(folder)
+    A change writes only its own rows. Readers pick the newest within each bucket, without a shuffle, until
+    :meth:`compact` drops the others.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, buckets: int | None = None):
+        super().__init__(folder, schema, buckets)
+        self._file_schema = StructType([*schema, StructField("revision", IntegerType())])
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall in, by their first days. Runs a job; the calendar bounds its result."""
-        return [str(first_day) for first_day in rows.selectExpr(f"collect_set({self._first_day})").first()[0]]
-
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or only the given periods of it."""
-        current = self._current()
-        wanted = current.keys() if periods is None else current.keys() & set(periods)
-        return read_parquet(self._folder.spark, self.schema, [current[first_day].path for first_day in wanted])
-
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Replace each period that has any of ``rows``, all of them at once. The others are not touched."""
-        before = self._current()
-        with self._versions.new() as version:
-            dated = rows.selectExpr(*self.schema.names, f"{self._first_day} AS {self._period}")
-            dated.write.mode("append").partitionBy(self._period).parquet(version.path)
-        self._versions.prune(keep=[folder.parent for folder in (*before.values(), *self._current().values())])
-
-    def _current(self) -> dict[str, Folder]:
-        """Each period's folder in the newest complete version that has one."""
-        complete = {version.name for version in self._versions.complete()}
-        current = {}
-        for folder in self._folder.matching("v[0-9]*/*=*"):
-            period, _, first_day = folder.name.partition("=")
-            if period != self._period:
-                raise ValueError(f"{self._folder.path} is stored by {period}, not by {self._period}")
-            if folder.parent.name in complete:
-                current[first_day] = folder
-        return current
+    def read(self) -> DataFrame:
+        rows = super().read()
+        if len(self.parts()) > 1:
+            age = "rank() OVER (PARTITION BY symbol, date ORDER BY revision DESC) AS age"
+            rows = rows.selectExpr("*", age).where("age = 1")
+        return rows.selectExpr(*self.schema.names)
+
+    def read_with_superseded(self) -> DataFrame:
+        """Every row written since the last compaction."""
+        return super().read().selectExpr(*self.schema.names)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, one per symbol and date, in place of any with the same keys, and return them."""
+        return self.append(rows)
+
+    def _add_part(self, rows: DataFrame, version: Folder) -> Folder:
+        return super()._add_part(rows.withColumn("revision", F.lit(len(version.matching("part-*")))), version)

@@ -9,36 +9,40 @@ Each function returns a writer that lacks only a trigger and ``start()``.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barflow.operators.cleaning import rename_fields
 from barflow.operators.deliveries import last_wins, valid_entries
 from barflow.operators.monitoring import hourly_health
 from barflow.plans.analysis import refresh_analysis
-from barflow.plans.loading import load_responses
+from barflow.plans.loading import store_responses
 from barflow.plans.warehouse import Warehouse
-from barflow.sources.tables import PeriodTable, Table
+from barflow.schemas import BAR_KEY, ENTRY_KEY
+from barflow.sources.tables import RevisedTable, Table
 
 
 def _for_each_batch(stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: action(batch))
 
 
-def merge_latest_bars(raw_entries: DataFrame, table: PeriodTable) -> None:
-    """Merge entries into a table of the latest version of every bar, rewriting only the periods they touch.
+def merge_latest_bars(raw_entries: DataFrame, table: RevisedTable) -> DataFrame:
+    """Merge entries into a table of the latest version of every bar. Writes, and returns, only those that win.
 
-    The table keeps each version's ``arrival_seq`` and ``pos``, so an older one that comes later cannot win.
+    The table keeps each version's ``arrival_seq`` and ``pos``, so an older or repeated one cannot win. Only those
+    and the keys are read of it, and it is not shuffled.
     """
-    updates = valid_entries(rename_fields(raw_entries)).persist()
-    try:
-        if touched := table.periods_of(updates):
-            table.replace_periods(last_wins(updates.unionByName(table.read(touched))))
-    finally:
-        updates.unpersist()
+    known = table.read_with_superseded().select(*(F.col(name).alias(f"known_{name}") for name in BAR_KEY + ENTRY_KEY))
+    outdone = """symbol = known_symbol AND date = known_date
+        AND (arrival_seq < known_arrival_seq OR arrival_seq = known_arrival_seq AND pos <= known_pos)"""
+    return table.upsert(last_wins(valid_entries(rename_fields(raw_entries))).join(known, F.expr(outdone), "left_anti"))
 
 
-def upsert_bars(raw_entries: DataFrame, table: PeriodTable, checkpoint: str) -> DataStreamWriter:
-    """Keep ``table`` at the latest version of every bar, from entries that may repeat and come in any order."""
+def upsert_bars(raw_entries: DataFrame, table: RevisedTable, checkpoint: str) -> DataStreamWriter:
+    """Keep ``table`` at the latest version of every bar, from entries that may repeat and come in any order.
+
+    Compact the table now and then between runs, to drop the versions that have been superseded.
+    """
     return _for_each_batch(raw_entries, lambda batch: merge_latest_bars(batch, table), checkpoint)
 
 
@@ -54,7 +58,7 @@ def load_continuously(responses: DataFrame, warehouse: Warehouse, checkpoint: st
     """Load responses as they land, and refresh the analysis table after each batch."""
 
     def load(batch: DataFrame) -> None:
-        load_responses(batch, warehouse)
+        store_responses(batch, warehouse)
         refresh_analysis(warehouse)
 
     return _for_each_batch(responses, load, checkpoint)

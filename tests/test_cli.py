@@ -31,7 +31,7 @@ def test_from_landed_responses_to_the_dashboard(spark, tmp_path, run):
 
     landing.write(frame(spark, [response(3, "A", body((day(3), fields("9"))))], schemas.RESPONSES), "second")
     run(f"follow {places} --checkpoint {{tmp}}/progress")
-    assert "stock_prices/v00000001-b2" in run("compact --warehouse {tmp}/w")
+    assert f"{schemas.PRICE_TABLE}/v00000001-b2" in run("compact --warehouse {tmp}/w")
     run("dashboard --warehouse {tmp}/w --symbol A --dates 2024-01-02 2024-01-09 --output {tmp}/page")
     assert rows_of(spark.read.parquet(str(tmp_path / "page" / "returns")), "daily_return") == [(-25,), (20,)]
     assert "|A|3|2024-01-01|2024-01-03|9.0000|" in run(f"rebuild {places}")

@@ -21,8 +21,9 @@ def entries(spark, rows=ARCHIVE):
     return rename_fields(frame(spark, rows, schemas.RAW_ENTRIES).repartition(3))
 
 
-def test_the_first_valid_delivery_wins(spark):
-    found = deliveries.first_wins(deliveries.incoming_bars(entries(spark)))
+@pytest.mark.parametrize("hot_from", [1_000_000, 400])
+def test_the_first_valid_delivery_wins(spark, hot_from):
+    found = deliveries.over_incoming_bars(entries(spark), deliveries.first_wins, hot_from)
     assert rows_of(found) == in_order(
         (*key, *arrivals[0][1], arrivals[0][0], len(arrivals)) for key, arrivals in INCOMING.items()
     )
@@ -79,7 +80,7 @@ def test_versions_that_span_many_stretches_are_joined_up(spark):
     rows = []
     for pos, (symbol, chance) in enumerate({"STILL": 0, "RARE": 0.005, "SOME": 0.05, "BUSY": 0.9}.items()):
         close = 1
-        for seq in range(-700, 900):
+        for seq in [*range(-700, 900), 2**62]:
             close = 3 - close if generator.random() < chance else close
             rows.append(entry(symbol, seq, 1, pos, close=str(close)))
     found = revisions.revision_history(entries(spark, rows), hot_from=100)

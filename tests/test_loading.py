@@ -42,17 +42,53 @@ def test_a_sequence_of_loads(spark, warehouse):
     assert load(response(2, "AAA", first)) == ([("AAA", 0, "success")], Refresh.UNCHANGED)
     assert load(response(3, "AAA", closes(d5=99, d8=9)), response(4, "NEW", closes(d1=1))) == (
         [("AAA", 1, "success"), ("NEW", 1, "success")],
-        Refresh.EXTENDED,
+        Refresh.UPDATED,
     )
     untraded = body((day(1), fields(volume="0")))
     assert load(response(5, "AAA", closes(d4=7)), response(6, "BBB", first, 503), response(7, "CCC", untraded)) == (
         [("AAA", 1, "success"), ("BBB", 0, "failed"), ("CCC", 0, "success")],
-        Refresh.REBUILT,
+        Refresh.UPDATED,
     )
     stored = rows_of(warehouse.prices.read().where("symbol = 'AAA'"), "day(date)", "close")
     assert stored == [(2, 10), (3, 11), (4, 7), (5, 12), (8, 9)]
 
 
+def store_and_refresh(warehouse, *bars, run_time=None) -> list[tuple]:
+    """The keys of the analysis rows that get written."""
+    before = warehouse.analysis.parts()
+    loading.store_bars(frame(warehouse.spark, bars, schemas.BARS), warehouse)
+    refresh_analysis(warehouse, run_time)
+    return rows_of(warehouse.analysis.read_parts(warehouse.analysis.parts() - before), "symbol", "date")
+
+
+def test_a_late_bar_recomputes_only_the_rows_of_its_symbol_that_it_reaches(warehouse):
+    store_and_refresh(warehouse, *(bar(symbol, 2 * n, 50 + 7 * n % 11) for symbol in "AB" for n in range(150)))
+    reached = [("A", day(number)) for number in [81, *range(82, 132, 2)]]
+    assert store_and_refresh(warehouse, bar("A", 81, close=500)) == reached
+    assert len(store_and_refresh(warehouse, bar("B", -1), bar("B", 161), bar("B", 400), bar("C", 1))) == 26 + 26 + 2
+    assert rows_of(warehouse.analysis.read()) == rows_of(analyse(warehouse.prices.read()))
+
+
+def test_compaction_resizes_buckets_and_forgets_no_pending_load(spark, warehouse):
+    store_and_refresh(warehouse, *(bar(f"S{number}", 2) for number in range(40)))
+    warehouse.compact(bucket_bytes=1000)
+    assert warehouse.prices.buckets == warehouse.analysis.buckets == len(warehouse.prices.read().inputFiles()) > 2
+    assert refresh_analysis(warehouse) is Refresh.UNCHANGED
+
+    loading.store_bars(frame(spark, [bar("S1", 1, close=5)], schemas.BARS), warehouse)
+    warehouse.compact()
+    refresh_analysis(warehouse)
+    assert rows_of(warehouse.analysis.read()) == rows_of(analyse(warehouse.prices.read()))
+
+
+def test_an_audited_warehouse_tells_when_each_row_was_refreshed(spark, tmp_path):
+    warehouse = Warehouse(Folder(spark, tmp_path), buckets=1, audited=True)
+    monday, tuesday = datetime(2024, 1, 1, 22), datetime(2024, 1, 2, 22)
+    store_and_refresh(warehouse, bar("A", 1), run_time=monday)
+    store_and_refresh(warehouse, bar("A", 2), run_time=tuesday)
+    assert rows_of(warehouse.analysis.read(), "date", "processed_at") == [(day(1), monday), (day(2), tuesday)]
+
+
 def test_failures_and_bad_entries_are_set_aside_once(spark, warehouse):
     rows = [
         response(3, "A", closes(d1=3, d2=3)),
@@ -92,7 +128,7 @@ def test_import_then_backfill(spark, warehouse):
     archive = [entry("A", 1, 1, close="3"), entry("A", 3, 2, close="5"), entry("A", 2, 2, close="4")]
     assert loading.backfill(frame(spark, archive, schemas.RAW_ENTRIES), warehouse).count() == 1
     warehouse.create_views()
-    assert rows_of(spark.sql("SELECT date, close FROM stock_prices")) == [(day(1), 1), (day(2), 4)]
+    assert rows_of(spark.sql(f"SELECT date, close FROM {schemas.PRICE_TABLE}")) == [(day(1), 1), (day(2), 4)]
 
 
 def test_other_periods_get_an_analysis_table_of_their_own(spark, warehouse, tmp_path):

@@ -16,7 +16,7 @@ def test_retry_queue_follows_arrival_order(spark):
     success_rates |= {f"S{number}": 0.2 for number in range(20)}
     symbols = ["DEAD", "dead"] * 12 + list(success_rates)
     rows = []
-    for seq in sorted(generator.sample(range(5000), 2000)):
+    for seq in [*sorted(generator.sample(range(5000), 2000)), 2**62]:
         symbol = generator.choice(symbols)
         failure = generator.choice([(None, None), (GOOD, 503), ("{}", 200)])
         text, status = (GOOD, 200) if generator.random() < success_rates[symbol] else failure

@@ -9,10 +9,10 @@ from barflow.operators.revisions import revision_history
 from barflow.operators.serving import latest_per_symbol
 from barflow.queries.dashboard import scan_history
 from barflow.queries.storage import stocked_warehouse
-from barflow.schemas import BAR_KEY
+from barflow.schemas import BAR_KEY, PRICE_TABLE
 from barflow.session import session_setting
 from barflow.sources.datasets import read_dataset
-from barflow.sources.tables import insert_if_absent
+from barflow.sources.tables import ParquetTable, insert_if_absent
 from tests.physical import largest_generated_method, plan_of, shuffles
 
 # The JVM never compiles a method longer than this, which makes a stage several times slower.
@@ -46,7 +46,7 @@ def warehouse(spark, data_root):
 
 
 def test_all_indicators_share_one_shuffle_and_one_sort(table):
-    analysis = indicators.analyse(table("stock_prices"))
+    analysis = indicators.analyse(table(PRICE_TABLE))
     assert shuffles(analysis) == plan_of(analysis).count(" Sort ") == 1
     assert plan_of(analysis).count(" Window ") == 2
     assert largest_generated_method(analysis) < JIT_LIMIT
@@ -57,13 +57,13 @@ def test_the_sorted_history_needs_no_second_shuffle(spark, data_root):
 
 
 def test_unused_indicators_and_columns_are_pruned(table):
-    plan = plan_of(indicators.analyse(table("stock_prices")).select("symbol", "daily_return"))
+    plan = plan_of(indicators.analyse(table(PRICE_TABLE)).select("symbol", "daily_return"))
     assert plan.count(" Window ") == 1
     assert "ReadSchema: struct<id:bigint,symbol:string,date:date,close:decimal(10,4)>" in plan
 
 
 def test_a_symbol_filter_passes_the_windows_to_the_scan(table):
-    one_symbol = selections.for_symbol(indicators.analyse(table("stock_prices")), "QZORV")
+    one_symbol = selections.for_symbol(indicators.analyse(table(PRICE_TABLE)), "QZORV")
     assert "EqualTo(symbol,QZORV)" in plan_of(one_symbol)
 
 
@@ -74,7 +74,8 @@ def test_bodies_are_parsed_once_in_the_jvm_without_a_shuffle(table, operator):
     result = operator(table("payloads"))
     assert shuffles(result) == 0
     assert "Python" not in plan_of(result)
-    assert plan_of(result).count("from_json") == plan_of(responses.parse(table("payloads"))).count("from_json")
+    parsed = responses.parse(table("payloads")).select("series", *{"error"} & set(result.columns))
+    assert plan_of(result).count("from_json") == plan_of(parsed).count("from_json")
     assert largest_generated_method(result) < JIT_LIMIT
 
 
@@ -97,12 +98,16 @@ def test_groups_are_cut_down_before_they_are_shuffled(table, entries):
     for result in (
         deliveries.incoming_bars(entries),
         deliveries.last_wins(deliveries.valid_entries(entries)),
-        indicators.analyse_newest(table("stock_prices")),
+        indicators.analyse_newest(table(PRICE_TABLE)),
     ):
         assert shuffles(result) == 1
         assert "WindowGroupLimit" in plan_of(result).partition(" Exchange ")[2]
 
 
+def test_ordinary_symbols_are_reconciled_with_one_shuffle(entries):
+    assert shuffles(deliveries.over_incoming_bars(entries, deliveries.late_bars)) == 1
+
+
 def test_only_hot_bars_take_the_longer_way_to_their_revisions(entries):
     assert shuffles(revision_history(entries)) == 1
     split = plan_of(revision_history(entries, hot_from=10))
@@ -114,13 +119,13 @@ def test_only_hot_bars_take_the_longer_way_to_their_revisions(entries):
 
 def test_the_retry_queue_shuffles_no_bodies(table):
     plan = plan_of(monitoring.retry_queue(table("watchlist"), table("payloads")))
-    assert plan.count("from_json") == plan_of(responses.classify(table("payloads"))).count("from_json")
+    assert plan.count("from_json") == plan_of(responses.classify(table("payloads")).drop("error")).count("from_json")
     assert "body#" not in plan[: plan.rindex("Exchange hashpartitioning")]
 
 
 def test_the_selections_of_a_hot_symbol_are_spread_over_tasks(spark, table):
     chosen = spark.range(400).selectExpr("id AS selection_id", "'QZORV' AS symbol")
-    joined = selections.for_selected_symbols(table("stock_prices"), chosen, selections_per_task=25)
+    joined = selections.for_selected_symbols(table(PRICE_TABLE), chosen, selections_per_task=25)
     per_task = [row["count"] for row in joined.selectExpr("spark_partition_id() p").groupBy("p").count().collect()]
     assert max(per_task) < sum(per_task) / 3
 
@@ -131,11 +136,9 @@ def test_a_stored_table_is_analysed_and_served_without_a_shuffle(warehouse):
     assert "SelectedBucketsCount: 1 out of" in plan_of(selections.for_symbol(prices, "QZORV"))
 
 
-def test_a_load_shuffles_the_incoming_bars_only(warehouse, table):
-    class PlanRecorder:
-        read = staticmethod(warehouse.prices.read)
-        append = staticmethod(plan_of)
-
-    plan = insert_if_absent(PlanRecorder, table("stock_prices"), BAR_KEY)
+def test_a_load_shuffles_the_incoming_bars_only(spark, warehouse, table, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "append", lambda _, rows: (plan_of(rows), spark.conf.getAll))
+    plan, settings_meanwhile = insert_if_absent(warehouse.prices, table(PRICE_TABLE), BAR_KEY)
+    assert settings_meanwhile == spark.conf.getAll
     assert plan.count(" Exchange ") == 1
     assert "Bucketed: true" in plan

@@ -1,12 +1,14 @@
 """Every ready-made query against its SQL, on the generated tables and on empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow.queries import dashboard, storage
+from barflow.queries.analysis import GOLD_METRICS_SQL
 from barflow.queries.catalogue import all_queries, equivalent_sql
 from barflow.sources.datasets import LAYOUTS, dataset_path
 from tests.builders import rows_of
@@ -52,7 +54,7 @@ def test_query_equals_its_sql(comparisons, name, tables):
 
 def test_the_queries_without_sql_are_the_ones_tested_otherwise():
     estimates = {"approx_distinct_bars", "approx_hot_symbols"}
-    assert set(QUERIES) - set(WITH_SQL) == {*estimates, "compare_closes", "reset_tables", "table_shape"}
+    assert set(QUERIES) - set(WITH_SQL) == {*estimates, "audit_columns", "table_shape"}
 
 
 def test_history_comes_sorted(spark, data_root):
@@ -60,23 +62,13 @@ def test_history_comes_sorted(spark, data_root):
     assert keys == sorted(keys)
 
 
-def test_compare_closes(spark, data_dir):
-    featured = connect(data_dir).sql("SELECT symbol FROM symbol_colours ORDER BY symbol").fetchall()
-    columns = ", ".join(f"""max(close) FILTER (symbol = '{symbol}') AS "{symbol}" """ for (symbol,) in featured)
-    sql = f"SELECT date, {columns} FROM stock_prices GROUP BY date"
-    assert_same_as_sql(dashboard.compare_closes(spark, data_dir), sql, data_dir)
-
-
 def test_table_shape(spark, data_dir):
     shapes = rows_of(storage.table_shape(spark, data_dir), "table_name", "row_count", "column_count")
     assert shapes == sorted((name, *pq.read_table(dataset_path(data_dir, name)).shape) for name in LAYOUTS)
 
 
-def test_reset_tables(spark, data_dir):
-    [(bars,)] = connect(data_dir).sql("SELECT count(DISTINCT (symbol, date)) FROM stock_prices").fetchall()
-    assert rows_of(storage.reset_tables(spark, data_dir), "table_name", "row_count", "column_count") == [
-        ("failed_responses", 0, 5),
-        ("rejected_entries", 0, 7),
-        ("stock_analysis", bars, 14),
-        ("stock_prices", bars, 7),
-    ]
+def test_audit_columns_store_the_time_of_the_run(spark, data_dir):
+    run_time = datetime(2024, 10, 6, 2, 30)
+    columns = f"md5(symbol || ':' || date) AS id, *, TIMESTAMP '{run_time}' AS processed_at"
+    sql = f"SELECT {columns} FROM ({GOLD_METRICS_SQL})"
+    assert_same_as_sql(storage.audit_columns(spark, data_dir, run_time), sql, data_dir)

@@ -70,6 +70,45 @@ def test_a_resumed_run_asks_for_and_lands_each_symbol_once(spark, tmp_path):
     assert landing.read().count() == 7
 
 
+def test_a_run_stopped_halfway_keeps_what_it_had_landed(spark, tmp_path):
+    class Stopping(Landing):
+        commits = 0
+
+        def write(self, responses, run):
+            if self.commits == 2:
+                raise InterruptedError
+            self.commits += 1
+            super().write(responses, run)
+
+    (tmp_path / "log").mkdir()
+    service, folder = recording_service(str(tmp_path / "log")), Folder(spark, tmp_path / "landing")
+    symbols = sorted(f"S{number}" for number in range(40))
+    with pytest.raises(InterruptedError):
+        fetch_and_land(watchlist(spark, *symbols), service, Stopping(folder), "monday")
+    assert 10 < Landing(folder).read().count() < 30
+    landed = fetch_and_land(watchlist(spark, *symbols), service, Landing(folder), "monday")
+    assert rows_of(landed, "symbol") == [(symbol,) for symbol in symbols]
+    assert sorted(path.read_text("utf-8") for path in (tmp_path / "log").iterdir()) == symbols
+
+
+SERIES = '"Time Series (Daily)": {"2024-01-02": {"4. close": "10.1234", "5. volume": 1234, "}": "\\"1234"}}'
+
+
+@pytest.mark.parametrize(
+    ("answered", "landed"),
+    [
+        (f"{{{SERIES}}}", f"{{{SERIES}}}"),
+        (f'{{"a": "key 1234",\n {SERIES}, "b": [1234]}}', f'{{"a": "key [API key]",\n {SERIES}, "b": ["[API key]"]}}'),
+        ('{"a": {"Time Series (Daily)": {"b": "1234"}}}', '{"a": {"Time Series (Daily)": {"b": "[API key]"}}}'),
+        ('{"Time Series (Daily)": "no key 1234"}', '{"Time Series (Daily)": "no key [API key]"}'),
+        (r'{"a": "\u1234", "b": "\u0031234"}', r'{"a": "\u1234", "b": "[API key]"}'),
+        ("<p>1234</p>", "<p>[API key]</p>"),
+    ],
+)
+def test_the_key_is_masked_outside_the_series_only(answered, landed):
+    assert QuoteService(URL, "1234", lambda _: (200, answered)).daily_series("A", {}) == (200, landed)
+
+
 def test_a_short_watchlist_still_uses_every_connection(spark, tmp_path):
     connections = int(spark.conf.get("spark.sql.shuffle.partitions"))
     service = QuoteService(URL, KEY, lambda _: (200, str(TaskContext.get().partitionId())), connections=connections)
@@ -90,9 +129,9 @@ def test_a_worker_lost_halfway_leaves_no_response_twice(spark, tmp_path):
             os._exit(1)
         return 200, request.params["symbol"]
 
-    symbols = sorted(f"S{number}" for number in range(1000))
+    symbols = sorted(f"S{number}" for number in range(4000))
     service, landing = QuoteService(URL, KEY, transport, connections=1), Landing(Folder(spark, tmp_path / "landing"))
-    landed = fetch_and_land(watchlist(spark, *symbols), service, landing, "monday")
+    landed = fetch_and_land(watchlist(spark, *symbols), service, landing, "monday", requests_per_commit=1000)
     assert os.path.exists(crashed)
     assert rows_of(landed, "symbol", "body") == [(symbol, symbol) for symbol in symbols]
 

@@ -9,7 +9,7 @@ from barflow import schemas
 from barflow.functions import labels
 from barflow.operators import histories, selections, serving
 from barflow.operators.indicators import analyse
-from barflow.plans.dashboard import page
+from barflow.plans.dashboard import page, saved_views
 from barflow.sources.folders import materialise, scratch_folder
 from tests.builders import bar, day, frame, in_order, rows_of
 
@@ -106,21 +106,25 @@ def test_saved_selections_are_the_same_with_hot_symbols_spread(spark, analysis,
     )
 
 
-def test_closes_side_by_side(analysis, colours):
-    compared = serving.compare_closes(analysis, [*serving.comparable_symbols(colours), "O'X.Y"])
-    assert compared.columns == ["date", "B", "UNSTORED", "O'X.Y"]
-    assert rows_of(compared) == [
-        (day(1), 10, None, None),
-        (day(2), 8, None, 1),
-        (day(3), 8, None, None),
-        (day(4), None, None, None),
-        (day(5), Decimal("12.345"), None, None),
+def test_saved_views_worked_by_hand(spark, analysis, colours):
+    default_symbol, reversed_range = (1, None, day(1), day(3)), (2, "B", day(3), day(1))
+    one_end, unstored = (3, "b", day(9), None), (4, "UNSTORED", None, None)
+    chosen = frame(spark, [default_symbol, reversed_range, one_end, unstored], schemas.SELECTIONS)
+    mean = Decimal("8.6667")
+    assert rows_of(saved_views(analysis, colours, chosen)) == [
+        (1, "B", "#112233", day(1), 10, 10, 10, 1000, "up", None, None, 0, "HOLD"),
+        (1, "B", "#112233", day(2), 8, 9, 9, 1000, "down", -20, "down", 0, "HOLD"),
+        (1, "B", "#112233", day(3), 8, mean, mean, 1000, "up", 0, "up", 0, "HOLD"),
+        (3, "b", "#FFFFFF", day(1), 5, 5, 5, 1000, "up", None, None, 0, "HOLD"),
     ]
 
 
-def test_too_many_symbols_are_refused_rather_than_cut_off(spark):
-    with pytest.raises(ValueError, match="side by side"):
-        serving.comparable_symbols(spark.range(serving.MAX_COMPARED_SYMBOLS + 1).selectExpr("string(id) symbol"))
+def test_any_number_of_symbols_can_be_compared_and_written(spark):
+    symbols = ["QZORV", "qzorv", *(f"S{number}" for number in range(998))]
+    bars = frame(spark, [bar(symbol, 1, close) for close, symbol in enumerate([*symbols, "OTHER"])], schemas.BARS)
+    featured = frame(spark, [(symbol,) for symbol in [*symbols, "QZORV", "UNSTORED"]], schemas.WATCHLIST)
+    compared = materialise(serving.compare_closes(bars, featured), scratch_folder(spark, "test"))
+    assert rows_of(compared) == in_order((day(1), symbol, close) for close, symbol in enumerate(symbols))
 
 
 def test_bars_are_numbered_newest_first_within_their_symbol(analysis):

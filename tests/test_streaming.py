@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from barflow.operators.monitoring import hourly_health
 from barflow.plans.warehouse import Warehouse
 from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
-from barflow.sources.tables import ParquetTable, PeriodTable
+from barflow.sources.tables import ParquetTable, RevisedTable
 from barflow.streaming import jobs
 from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_order, replay
 from tests import by_hand
-from tests.builders import FETCHED_AT, body, day, dirty_archive, fields, frame, in_order, response, rows_of
+from tests.builders import FETCHED_AT, body, day, dirty_archive, entry, fields, frame, in_order, response, rows_of
 
 ARCHIVE = dirty_archive(random.Random(4))
 
@@ -51,7 +52,7 @@ def stop_after_next_write(table, method: str) -> None:
 def test_upsert_keeps_the_latest_valid_entry(spark, tmp_path, cut):
     archive = frame(spark, ARCHIVE, schemas.RAW_ENTRIES)
     batches = batches_out_of_order(4) if cut == "scattered" else 9 - batches_in_arrival_order(archive, 3)
-    table = PeriodTable(Folder(spark, tmp_path / "table"), schemas.LATEST_BARS)
+    table = RevisedTable(Folder(spark, tmp_path / "table"), schemas.LATEST_BARS)
     replay(archive, batches, lambda stream: jobs.upsert_bars(stream, table, str(tmp_path / "checkpoint")))
     assert rows_of(table.read()) == latest_by_hand()
 
@@ -60,6 +61,21 @@ def test_upsert_keeps_the_latest_valid_entry(spark, tmp_path, cut):
     assert rows_of(table.read()) == latest_by_hand()
 
 
+def test_a_merge_writes_only_the_entries_that_win(spark, tmp_path):
+    table = RevisedTable(Folder(spark, tmp_path), schemas.LATEST_BARS, buckets=2)
+
+    def rows_written(*entries) -> int:
+        before = set(tmp_path.rglob("*.parquet"))
+        jobs.merge_latest_bars(frame(spark, entries, schemas.RAW_ENTRIES), table)
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before)
+
+    batch = [entry("A", 5, number, pos=number) for number in range(100)]
+    assert rows_written(*batch) == 100
+    assert rows_written(entry("A", 6, 7, close="11"), entry("A", 4, 8, close="11")) == 1
+    assert rows_written(*batch, entry("A", 4, 9, close="11")) == 0
+    assert rows_of(table.read().where("close = 11"), "date") == [(day(7),)]
+
+
 def test_replay_delivers_every_row_once_in_rising_batches(spark, tmp_path):
     seen = []
 

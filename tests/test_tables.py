@@ -10,8 +10,9 @@ import pytest
 from barflow import schemas
 from barflow.schemas import BAR_KEY
 from barflow.sources.folders import Folder, scratch_folder, temporary_folder
-from barflow.sources.tables import BucketedTable, ParquetTable, PeriodTable, insert_if_absent
+from barflow.sources.tables import BucketedTable, ParquetTable, RevisedTable, insert_if_absent
 from tests.builders import bar, frame, rows_of
+from tests.physical import shuffles
 
 
 def bars(spark, *rows):
@@ -116,26 +117,25 @@ def test_compaction_leaves_one_file_per_bucket(spark, root):
     assert rows_of(table.read()) == sorted(rows)
 
 
-def test_periods_are_replaced_one_by_one(spark, root):
-    table = PeriodTable(Folder(spark, root), schemas.BARS)
+def test_revised_rows_supersede_earlier_ones(spark, root):
+    table = RevisedTable(Folder(spark, root), schemas.BARS, 2)
     assert table.read().isEmpty()
-    table.replace_periods(bars(spark, bar("A", 0), bar("A", 1)))
-    for close in (11, 12, 13):
-        table.replace_periods(bars(spark, bar("A", 2, close)))
+    table.upsert(bars(spark, bar("A", 0), bar("A", 1)))
+    for close in (11, 13, 12):
+        assert rows_of(table.upsert(bars(spark, bar("A", 1, close)))) == [bar("A", 1, close)]
     with pytest.raises(Exception, match="made to fail"):
-        table.replace_periods(failing(bars(spark, bar("B", 0))))
-    assert rows_of(PeriodTable(Folder(spark, root), schemas.BARS).read()) == [bar("A", 0), bar("A", 2, 13)]
-    assert rows_of(table.read(table.periods_of(bars(spark, bar("B", -5), bar("B", 99))))) == [bar("A", 0)]
-    assert versions(root) == ["v00000001", "v00000003", "v00000004"]
-    with pytest.raises(ValueError, match="stored by month"):
-        PeriodTable(Folder(spark, root), schemas.BARS, "year").read()
+        table.upsert(failing(bars(spark, bar("A", 0, close=99))))
+    assert rows_of(RevisedTable(Folder(spark, root), schemas.BARS).read()) == [bar("A", 0), bar("A", 1, 12)]
+    assert shuffles(table.read()) == 0
+    table.compact()
+    assert rows_of(table.read_with_superseded()) == [bar("A", 0), bar("A", 1, 12)]
 
 
-def test_periods_at_the_ends_of_the_calendar(spark, root):
+def test_dates_at_the_ends_of_the_calendar(spark, root):
     rows = bars(spark, *(("A", when, *bar("A", 1)[2:]) for when in (date.min, date(1582, 10, 10), date.max)))
-    table = PeriodTable(Folder(spark, root), schemas.BARS, "week")
-    table.replace_periods(rows)
-    assert rows_of(table.read(table.periods_of(rows))) == rows_of(rows)
+    table = RevisedTable(Folder(spark, root), schemas.BARS, 1)
+    table.upsert(rows)
+    assert rows_of(table.read()) == rows_of(rows)
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
@@ -145,8 +145,9 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert not folder.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
