@@ -10,7 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import column, join_groups, salts_in_group, stored, text_of
+from barflow.functions.sql_text import identifier
+from barflow.llm.frames import column, text_of
+from barflow.operators.skew import join_groups, salts_in_group
+from barflow.sources.folders import stored
 
 TextFunction = Callable[[Column], Column]
 
@@ -69,7 +72,7 @@ def drop_duplicates(
     rank = F.struct(column(id_col).alias("id"), F.xxhash64(row.cast("string")).alias("tie"))
     rows = _with_digests(docs, normalise(text_of(text_col)), digest, rank.alias("rank"), row.alias("row"))
     # Unless normalising changed it, the text travels only as the key.
-    field, text = "`" + text_col.replace("`", "``") + "`", F.col("row")[text_col]
+    field, text = identifier(text_col), F.col("row")[text_col]
     is_key = text.eqNullSafe(F.col("content"))
     entry = F.struct(F.col("row").withField(field, F.when(~is_key, text)).alias("row"), is_key.alias("is_key"))
     winners = _combine(rows, winner=(F.max_by(entry, "rank"), F.max_by("winner", "rank")), rank=(F.max("rank"),) * 2)

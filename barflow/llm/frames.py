@@ -1,47 +1,16 @@
-"""DataFrame helpers that the corpus operators share."""
+"""Referring to the caller's columns, whatever they are called."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barflow.sources.folders import materialise, scratch_folder
-
-# As many as the bits of the mask in which a group records its salts.
-_SALTS = 64
+from barflow.functions.sql_text import identifier
 
 
 def column(name: str) -> Column:
     """The column with exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(identifier(name))
 
 
 def text_of(name: str) -> Column:
     """A text column with nulls read as empty."""
     return F.coalesce(column(name).cast("string"), F.lit(""))
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into the shared scratch folder, so that later steps survive the loss of executors."""
-    return materialise(rows, scratch_folder(rows.sparkSession, purpose))
-
-
-def salt_of(row_id: Column | str) -> Column:
-    """A small number that deals the rows of one group out over tasks."""
-    return F.pmod(F.hash(row_id), F.lit(_SALTS))
-
-
-def salts_in_group(row_id: Column | str) -> Column:
-    """An aggregate: the mask of the salts that occur in a group. Masks are merged with ``bit_or``."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt_of(row_id)))
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Attach to each row the one row of ``groups`` with its ``key``, however many rows share that key.
-
-    ``groups`` has a column ``salts`` from ``salts_in_group(row_id)``. A group is copied once for each salt that
-    its rows have, so a hot group is spread out and a group of one row costs nothing extra.
-    """
-    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    copies = copies.where("getbit(salts, salt) = 1").drop("salts")
-    return rows.withColumn("salt", salt_of(row_id)).join(copies, [*key, "salt"]).drop("salt")

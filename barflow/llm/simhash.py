@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from barflow.llm.batches import Words, text_function
 from barflow.llm.bit_slices import close_pairs
 from barflow.llm.components import connected_components, unite
-from barflow.llm.frames import column, join_groups, salts_in_group, stored, text_of
-from barflow.operators.skew import first_per_group, spread
+from barflow.llm.frames import column, text_of
+from barflow.operators.skew import first_per_group, join_groups, salts_in_group, spread
+from barflow.sources.folders import stored
 
 # A bucket is a mask of the bits in which its fingerprints may still differ, and the value of all other bits.
 _BUCKET = ["free_bits", "fixed_value"]
@@ -106,7 +107,7 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Dat
             linked = roots != places
             yield pa.record_batch([values[linked], values[roots[linked]]], ["one", "other"])
 
-    buckets = spread(_buckets(fingerprints, simhash), *_BUCKET).select(*_BUCKET, "fingerprint")
+    buckets = spread(buckets_of(fingerprints, simhash), *_BUCKET).select(*_BUCKET, "fingerprint")
     return buckets.sortWithinPartitions(*buckets.columns).mapInArrow(link, "one long, other long")
 
 
@@ -120,7 +121,7 @@ def _classes(rows: DataFrame, simhash: SimHash) -> DataFrame:
     return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _buckets(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
+def buckets_of(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """Fingerprints by bucket, such that any two within the radius share one and none is crowded."""
     rows, masks, finished = fingerprints.withColumn("free_bits", F.lit(-1).cast("long")), [-1], []
     while True:

@@ -69,13 +69,13 @@ class CompiledTokenizer:
 
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]]
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._merges = Merges(inner + closing, closing, merges)
+        self.merges = Merges(inner + closing, closing, merges)
         self._transducer = None
 
     @property
     def transducer(self) -> Transducer:
         """Made where it is first used, so that its empty table is not sent to the executors."""
-        self._transducer = self._transducer or Transducer(self._merges)
+        self._transducer = self._transducer or Transducer(self.merges)
         return self._transducer
 
     def count(self, texts: pa.Array) -> np.ndarray:
