@@ -171,19 +171,24 @@ class Transducer:
         For every entry of every map, the first chunk's coming first: the entry of the next map that it leads
         to (-1 in the last map), the tokens it emits and the transitions it takes.
         """
-        chunk = np.arange(len(chunks))
         guessed, _ = self._run(np.full(len(chunks) - 1, _START), chunks[:-1, -_LOOK_BACK:])
-        wanted = chunk << 32 | np.r_[first_state, guessed]
+        guesses = np.r_[first_state, guessed]
+        wanted = np.arange(len(chunks)) << 32 | guesses
         entries, exits, transitions = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         while len(wanted):
             chunk = wanted >> 32
-            states, taken = self._run(wanted & _FREE, chunks[chunk])
+            states, taken = self._run(wanted % 2**32, chunks[chunk])
             entries, exits = np.r_[entries, wanted], np.r_[exits, chunk + 1 << 32 | states]
             transitions.append(taken)
             order = np.argsort(entries)
             successors = order.take(np.searchsorted(entries, exits, sorter=order), mode="clip")
             successors[entries[successors] != exits] = -1
             wanted = np.unique(exits[(successors < 0) & (exits >> 32 < len(chunks))])
+            if len(wanted) and len(transitions) > 1:
+                # A guess stays wrong only in a periodic run such as "aaaa", whose other chunks need the same states.
+                missed = set(zip(guesses[wanted >> 32], wanted % 2**32))
+                alike = [np.flatnonzero(guesses == guess) << 32 | state for guess, state in missed]
+                wanted = np.setdiff1d(np.concatenate(alike), entries)
         transitions = np.concatenate(transitions)
         return successors, self._counts.take(transitions).sum(1, np.int64), transitions
 
