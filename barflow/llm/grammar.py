@@ -1,10 +1,12 @@
-"""A finite-state grammar of abusive clauses.
+"""A weighted finite-state grammar of abusive clauses.
 
 Five small transducers each read a stream of words and write it out again with what they have noticed: reported
 speech, negation, a target, an insult, a threat. Their composition is one deterministic machine whose transitions
-emit, at the end of a clause, the patterns that the clause matched.
+emit, at the end of a clause, the patterns that the clause matched. A match weighs as much as the clause's words of
+its kind.
 """
 
+import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barflow.llm.batches import Words, ranges, segment_sums
+from barflow.llm.batches import Words, offsets_of, ranges, segment_sums
 
 KINDS = PLAIN, CLAUSE_END, LINE_END, QUOTE, INSULT, THREAT, TARGET, NEGATION, REPORTING = range(9)
 
@@ -29,8 +31,8 @@ ENGLISH = {
     CLAUSE_END: "although but however".split(),
 }
 
-# An entry of this many letters and a star stands for every word that begins with them.
-STEM_LETTERS = 4
+# The weight of a listed insult or threat: aimed at somebody, it makes nine texts in ten toxic.
+LISTED_WEIGHT = -math.log(0.1)
 _NEGATION_REACH = 3
 
 # How punctuation becomes words of its own, in order of application, and the kinds of those words.
@@ -128,30 +130,52 @@ def _compose(transducers: Sequence[_Transducer]) -> tuple[list[list[int]], np.nd
 
 @dataclass(frozen=True)
 class Grammar:
-    """The composed machine, and the lexicon that tells it each word's kind."""
+    """The composed machine, and the lexicon that tells it each word's kind and weight."""
 
     entries: pa.Array
-    entry_kinds: pa.Array
+    entry_kinds: np.ndarray
+    entry_weights: np.ndarray
+    stem_lengths: list[int]
     targets: list[list[int]]
     emitted: np.ndarray
 
     @classmethod
-    def of(cls, lexicon: Mapping[int, Sequence[str]]) -> "Grammar":
-        """``lexicon`` lists lower-case words or stems by kind. A word listed twice has the later kind."""
-        kinds = {word: kind for kind, words in lexicon.items() for word in words} | _PUNCTUATION
+    def of(cls, lexicon: Mapping[int, Sequence[str]], learned_insults: Mapping[str, float]) -> "Grammar":
+        """From lower-case entries by kind, and further insults with their weights.
+
+        An entry that ends in ``*`` stands for all words that begin so, unless a longer entry fits.
+        """
+        entries = {"": (PLAIN, 0.0)} | {term: (INSULT, weight) for term, weight in learned_insults.items() if term}
+        entries |= {term: (kind, LISTED_WEIGHT) for kind, terms in lexicon.items() for term in terms}
+        entries |= {mark: (kind, 0.0) for mark, kind in _PUNCTUATION.items()}
+        kinds, weights = map(np.array, zip(*entries.values()))
+        stem_lengths = sorted({len(term) - 1 for term in entries if term.endswith("*")}, reverse=True)
         cascade = [_reported_speech, _negation, _target, partial(_abuse, INSULT), partial(_abuse, THREAT)]
-        return cls(pa.array(kinds.keys()), pa.array(kinds.values(), pa.uint8()), *_compose(cascade))
+        return cls(pa.array(list(entries)), kinds, weights, stem_lengths, *_compose(cascade))
 
-    def path_weights(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its transitions of ``weights``, which is indexed by state and kind."""
+    def matches(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the total weight of its matches of each of ``PATTERNS``."""
         words = words_and_punctuation(texts)
-        whole, by_stem = (pc.index_in(forms, self.entries) for forms in (words.values, stems(words.values)))
-        kinds = self.entry_kinds.take(pc.coalesce(whole, by_stem)).fill_null(PLAIN).to_numpy()
+        entries = self._look_up(words.values)
         # Without an insult or a threat a text can match nothing, and need not be walked.
-        walked = words.counts * (segment_sums((kinds == INSULT) | (kinds == THREAT), words.offsets, np.int64) > 0)
-        kinds = kinds[ranges(words.offsets[:-1], walked)]
+        abusive = np.isin(self.entry_kinds, (INSULT, THREAT))[entries]
+        walked = words.counts * (segment_sums(abusive, words.offsets, np.int64) > 0)
+        entries = entries[ranges(words.offsets[:-1], walked)]
+        kinds, weights = self.entry_kinds[entries], self.entry_weights[entries]
         states = accumulate(kinds.tolist(), lambda state, kind: self.targets[state][kind], initial=0)
-        return segment_sums(weights[np.fromiter(states, np.int64, len(kinds)), kinds], np.r_[0, walked.cumsum()])
+
+        ends = np.flatnonzero((kinds == CLAUSE_END) | (kinds == LINE_END))
+        by_kind = {kind: segment_sums(weights * (kinds == kind), np.r_[0, ends + 1]) for kind in (INSULT, THREAT)}
+        matched = self.emitted[np.fromiter(states, np.int64)[ends], kinds[ends]]
+        clauses = matched * np.column_stack([by_kind[pattern.kind] for pattern in PATTERNS])
+        return segment_sums(clauses, np.searchsorted(ends, offsets_of(walked)))
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word's entry; 0, that of the plain empty word, if it has none."""
+        distinct = words.dictionary_encode()
+        forms = [distinct.dictionary, *(stems(distinct.dictionary, length) for length in self.stem_lengths)]
+        places = pc.coalesce(*(pc.index_in(form, self.entries) for form in forms)).fill_null(0)
+        return places.take(distinct.indices).to_numpy()
 
 
 def words_and_punctuation(texts: pa.Array) -> Words:
@@ -163,8 +187,8 @@ def words_and_punctuation(texts: pa.Array) -> Words:
     return Words(pc.ascii_trim(words.values, "'"), words.offsets)
 
 
-def stems(words: pa.Array) -> pa.Array:
-    return _append(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*")
+def stems(words: pa.Array, length: int) -> pa.Array:
+    return _append(pc.utf8_slice_codeunits(words, 0, length), "*")
 
 
 def _append(strings: pa.Array, ending: str) -> pa.Array:

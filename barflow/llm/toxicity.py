@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted finite-state grammar, which judges clauses rather than single words.
 
-Each pattern of the grammar has a risk: the chance that one clause of that pattern makes a text toxic. Clauses
-act independently, so a transition weighs ``-log(1 - risk)`` for the patterns that it emits, and a text's score
-follows from the weight of its path. Labels teach the grammar both further insults and the risks.
+A matched clause weighs what its insults or threats do, times the force of its pattern: 1 when they are meant and
+aimed, less when they are negated, reported or aimless. Weights add up along a text, and a total of ``w`` means
+that it is toxic with probability ``1 - exp(-w)``. Labels teach the grammar further insults and the forces.
 """
 
 import math
@@ -20,48 +20,51 @@ from barflow.llm.grammar import ENGLISH, INSULT, PATTERNS, THREAT, Grammar, stem
 from barflow.llm.training import labelled_sample
 from barflow.sources.folders import materialise, temporary_folder
 
-# Risks before any label is seen: by kind and whether the clause has a target, then factors for how it is put.
-_PRIOR_RISKS = {(INSULT, True): 0.9, (INSULT, False): 0.45, (THREAT, True): 0.95, (THREAT, False): 0.02}
-_NEGATED, _REPORTED = 0.15, 0.3
+# Forces before any label is seen: by kind and whether the clause has a target, then factors for how it is put.
+_PRIOR_FORCES = {(INSULT, True): 1.0, (INSULT, False): 0.25, (THREAT, True): 1.0, (THREAT, False): 0.01}
+_NEGATED, _REPORTED = 0.07, 0.15
 _PRIOR_BACKGROUND = 0.01
-# The prior counts as much as this many labelled clauses of each pattern.
-_PRIOR_CLAUSES = 2
+# The prior counts as much as labelled matches of this total weight.
+_PRIOR_WEIGHT = 4
 _FITTING_STEPS = 200
 
-# An insult is expected to be this sure a sign of a toxic label, and needs this log-likelihood ratio over chance.
+# An insult is expected to be this sure a sign of a toxic label. A term needs this log-likelihood ratio over chance,
+# and a stem that much more than any longer term that it covers.
 _INSULT_PRECISION = 0.98
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE, _STEM_MARGIN = 4, 20
+# A term's weight is discounted by this many unseen clean texts, and by so many for each one that was seen.
+_DOUBT, _DOUBT_PER_CLEAN_TEXT = 12, 3
+_STEM_LENGTHS = (4, 5, 6)
 _TERMS_PER_EXAMPLE = 6
 _LONGEST_TERM = 64
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``risks`` follow ``grammar.PATTERNS``; ``background`` is the score of a text that matches nothing."""
+    """``forces`` follow ``grammar.PATTERNS``; ``background`` is the weight that every text starts with."""
 
     grammar: Grammar
-    risks: np.ndarray
+    forces: np.ndarray
     background: float
 
     @classmethod
-    def untrained(cls, lexicon: Mapping[int, Sequence[str]] = ENGLISH) -> "ToxicityModel":
-        """The grammar with its prior risks, for use without labels."""
-        risks = [
-            _PRIOR_RISKS[kind, targeted] * _NEGATED**negated * _REPORTED**reported
+    def untrained(cls, grammar: Grammar | None = None) -> "ToxicityModel":
+        """A grammar, by default the English one, with the prior forces: for use without labels."""
+        forces = [
+            _PRIOR_FORCES[kind, targeted] * _NEGATED**negated * _REPORTED**reported
             for kind, targeted, negated, reported in PATTERNS
         ]
-        return cls(Grammar.of(lexicon), np.array(risks), _PRIOR_BACKGROUND)
+        return cls(grammar or Grammar.of(ENGLISH, {}), np.array(forces), _PRIOR_BACKGROUND)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        weights = self.grammar.emitted @ -np.log1p(-self.risks)
-        return 1 - (1 - self.background) * np.exp(-self.grammar.path_weights(texts, weights))
+        return -np.expm1(-self.background - self.grammar.matches(texts) @ self.forces)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that the text is toxic, replacing a column of that name. Nothing is shuffled.
 
-    Every clause of a text counts, and harmless ones never dilute an abusive one. A null or empty text gets the
-    model's background score. Repeated rows stay, and an empty table stays empty.
+    Every clause of a text counts, and harmless ones never dilute an abusive one. A null or empty text scores like
+    any that matches nothing. Repeated rows stay, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.scores(texts)), "double")
@@ -71,80 +74,105 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
+    max_examples: int = 40_000,
     lexicon: Mapping[int, Sequence[str]] = ENGLISH,
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Extend ``lexicon``'s insults and fit the risks, on at most ``max_examples`` labelled documents.
+    """Learn insults beyond ``lexicon``, and the patterns' forces, from at most ``max_examples`` labelled documents.
 
-    That bound also limits what is collected and broadcast: six short terms and one row of counts per example.
+    That bound also limits what is collected and broadcast: six short terms and one row of weights per example.
     Null labels are ignored, a repeated id is one example, and without examples the model is the untrained one.
     """
-    with temporary_folder(docs.sparkSession, "toxicity-examples") as folder:
-        examples = materialise(labelled_sample(docs, labels, label_col, max_examples, id_col, text_col), folder)
-        # Learned terms come first, so that a word which the lexicon knows keeps its kind.
-        insults = [*learn_insults(examples), *lexicon.get(INSULT, ())]
-        prior = ToxicityModel.untrained({INSULT: (), **lexicon} | {INSULT: insults})
-        return _fit_risks(examples, prior)
+    with temporary_folder(docs.sparkSession, "toxicity") as folder:
+        sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
+        examples = materialise(sample, folder / "examples")
+        suspects = materialise(_suspects(examples), folder / "suspects")
+        return _fit_forces(examples, ToxicityModel.untrained(Grammar.of(lexicon, _insults(examples, suspects))))
 
 
-def learn_insults(examples: DataFrame) -> list[str]:
-    """The words and stems that best explain the toxic ones among ``examples`` (``doc_id``, ``text``, ``label``).
+def _suspects(examples: DataFrame) -> DataFrame:
+    """The words and stems that go with toxic labels, with their ``evidence`` and ``weight``."""
+    total, toxic = examples.selectExpr("count(*)", "count_if(label)").first()
+    chance = min((toxic + 1) / (total + 2), _INSULT_PRECISION)
+    for_it, against = math.log(_INSULT_PRECISION / chance), math.log((1 - chance) / (1 - _INSULT_PRECISION))
+    return (
+        _terms(examples)
+        .groupBy("term")
+        .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
+        .selectExpr(
+            "term",
+            f"toxic * {for_it}D - clean * {against}D AS evidence",
+            f"log1p(toxic / ({_DOUBT} + {_DOUBT_PER_CLEAN_TEXT} * clean)) AS weight",
+        )
+        .where(f"evidence >= {_LEAST_EVIDENCE} AND length(term) <= {_LONGEST_TERM}")
+    )
+
+
+def _insults(examples: DataFrame, suspects: DataFrame) -> dict[str, float]:
+    """The weights of the suspects that no others explain away.
 
     Long or much copied toxic texts make many innocent words look guilty. A term is therefore only taken if, in
-    some toxic text, it is among the few strongest and has at least half the evidence of the strongest.
+    some toxic text, it is among the few strongest and has at least a quarter of the strongest one's evidence.
     """
-    total, toxic = examples.selectExpr("count(*)", "count_if(label)").first()
-    chance = (toxic + 1) / (total + 2)
-    if not toxic or chance >= _INSULT_PRECISION:
-        return []
-    per_text = F.when(F.col("label"), math.log(_INSULT_PRECISION / chance))
-    per_text = per_text.otherwise(math.log((1 - _INSULT_PRECISION) / (1 - chance))).cast("decimal(8,4)")
-    found = text_function(_distinct_terms, "array<string>")(examples["text"])
-    terms = examples.select("doc_id", "label", F.explode(found).alias("term"))
-    suspects = terms.groupBy("term").agg(F.sum(per_text).alias("evidence"))
-    suspects = suspects.where(f"evidence >= {_LEAST_EVIDENCE} AND length(term) <= {_LONGEST_TERM}")
-    strongest_first = "(PARTITION BY doc_id ORDER BY evidence DESC, endswith(term, '*'), term)"
+    rivals = (
+        suspects.selectExpr("*", f"explode(array{_STEM_LENGTHS}) AS letters")
+        .where("letters <= length(term) - 2 * int(endswith(term, '*'))")
+        .groupBy(F.expr("left(term, letters) || '*' AS term"))
+        .agg(F.max("evidence").alias("rival"))
+    )
+    distinctive = suspects.join(rivals, "term", "left").where(
+        f"NOT endswith(term, '*') OR evidence >= coalesce(rival, 0) + {_STEM_MARGIN}"
+    )
+    strongest_first = "(PARTITION BY doc_id ORDER BY evidence DESC, term)"
     ranked = (
-        terms.where("label")
-        .join(suspects, "term")
+        _terms(examples.where("label"))
+        .join(distinctive, "term")
         .selectExpr(
             "term",
+            "weight",
             f"row_number() OVER {strongest_first} <= {_TERMS_PER_EXAMPLE} AS leads",
-            f"2 * evidence >= first(evidence) OVER {strongest_first} AS competes",
+            f"4 * evidence >= first(evidence) OVER {strongest_first} AS competes",
         )
     )
-    return sorted(row.term for row in ranked.where("leads AND competes").select("term").distinct().collect())
+    return dict(sorted(ranked.where("leads AND competes").select("term", "weight").distinct().collect()))
+
+
+def _terms(examples: DataFrame) -> DataFrame:
+    """A row for each different word and stem of each example."""
 
+    def distinct_terms(texts: pa.Array) -> pa.Array:
+        words = words_and_punctuation(texts)
+        spellings = words.values.dictionary_encode()
+        forms = [spellings.dictionary, *(stems(spellings.dictionary, length) for length in _STEM_LENGTHS)]
+        terms = pa.concat_arrays(forms).dictionary_encode()
+        numbers = terms.indices.to_numpy().reshape(len(forms), -1)[:, spellings.indices.to_numpy()]
+        pairs = np.sort(np.repeat(np.arange(len(texts)), words.counts) << 32 | numbers, axis=None)
+        owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, terms.dictionary.take(numbers))
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = words_and_punctuation(texts)
-    terms = pa.concat_arrays([words.values, stems(words.values)]).dictionary_encode()
-    owners = np.tile(np.repeat(np.arange(len(texts)), words.counts), 2)
-    pairs = np.sort(owners << 32 | terms.indices.to_numpy())
-    owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), terms.dictionary.take(numbers))
+    terms = text_function(distinct_terms, "array<string>")(examples["text"])
+    return examples.select("doc_id", "label", F.explode(terms).alias("term"))
 
 
-def _fit_risks(examples: DataFrame, prior: ToxicityModel) -> ToxicityModel:
-    """Expectation maximisation: the blame for each toxic label is shared among its clauses and the background."""
-    grammar = prior.grammar
+def _fit_forces(examples: DataFrame, prior: ToxicityModel) -> ToxicityModel:
+    """Expectation maximisation: the blame for each toxic label is shared among its matches and the background."""
 
-    def count_matches(texts: pa.Array) -> pa.Array:
-        counts = grammar.path_weights(texts, grammar.emitted.astype(np.int32))
-        return pa.ListArray.from_arrays(len(PATTERNS) * np.arange(len(texts) + 1), counts.ravel())
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(len(PATTERNS) * np.arange(len(texts) + 1), prior.grammar.matches(texts).ravel())
 
-    matches = text_function(count_matches, "array<int>")(examples["text"]).alias("matches")
+    matches = text_function(weigh, "array<double>")(examples["text"]).alias("matches")
     cases = examples.select(matches, "label").groupBy("matches").agg(F.count("*"), F.count_if("label"))
-    # The background acts as one more clause that every text has.
-    cases = np.array(sorted([*counts, 1, texts, toxic] for counts, texts, toxic in cases.collect()))
+    # The background acts as one more pattern, which every text matches with weight 1.
+    cases = np.array(sorted([*weights, 1, texts, toxic] for weights, texts, toxic in cases.collect()))
     if not len(cases):
         return prior
-    clauses, texts, toxic = cases[:, :-2], cases[:, -2], cases[:, -1]
-    risks = expected = np.append(prior.risks, prior.background)
+    weights, texts, toxic = cases[:, :-2], cases[:, -2], cases[:, -1]
+    forces = expected = np.append(prior.forces, prior.background)
     for _ in range(_FITTING_STEPS):
-        blame = risks * (toxic / -np.expm1(clauses @ np.log1p(-risks)) @ clauses)
-        risks = (blame + _PRIOR_CLAUSES * expected) / (texts @ clauses + _PRIOR_CLAUSES)
-    return ToxicityModel(grammar, risks[:-1], float(risks[-1]))
+        blame = forces * (toxic / -np.expm1(-weights @ forces) @ weights)
+        # Learned insults look surer on their own examples than they are, so no pattern may amplify them.
+        forces = np.minimum((blame + _PRIOR_WEIGHT * expected) / (texts @ weights + _PRIOR_WEIGHT), 1)
+    return ToxicityModel(prior.grammar, forces[:-1], float(forces[-1]))
