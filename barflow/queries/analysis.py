@@ -22,6 +22,12 @@ def _decimal_sql(ticks: str, precision: int) -> str:
     return f"(({ticks})::DECIMAL(30, 0) * 0.0001)::DECIMAL({precision}, 4)"
 
 
+def percent_change_sql(close: str, previous: str) -> str:
+    """SQL for the percent change between two prices, exactly rounded."""
+    now, before = (f"({price} * 10000)::HUGEINT" for price in (close, previous))
+    return _decimal_sql(_rounded_sql(f"({now} - {before}) * 1000000", before), 20)
+
+
 def analysis_sql(prices: str, keep_id: bool = False) -> str:
     """SQL for the analysis table of ``prices``, a relation with the columns of the price table."""
     return f"""

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.queries import analysis, archive, dashboard, quality, responses, storage, streams
+from barflow.queries import analysis, archive, dashboard, quality, research, responses, storage, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that returns a DataFrame."""
     return {
         name: function
-        for module in (responses, archive, storage, analysis, dashboard, quality, streams)
+        for module in (responses, archive, storage, analysis, dashboard, quality, research, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and function.__annotations__.get("return") is DataFrame

@@ -25,7 +25,7 @@ from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
 
 IMPORTED_BARS = f"SELECT * FROM {PRICE_TABLE} QUALIFY id = min(id) OVER (PARTITION BY symbol, date)"
-_FIRST_RESPONSE_BARS = f"""
+FIRST_RESPONSE_BARS = f"""
 SELECT symbol, date, open, high, low, close, volume, arrival_seq FROM ({CLEAN_BARS_SQL})
 WHERE length(symbol) <= 10 QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITION BY symbol, date)"""
 
@@ -93,7 +93,7 @@ def new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.new_bars(incoming, scan_table(spark, data_dir))
 
 
-NEW_BARS_SQL = f"SELECT * FROM ({_FIRST_RESPONSE_BARS}) ANTI JOIN {PRICE_TABLE} USING (symbol, date)"
+NEW_BARS_SQL = f"SELECT * FROM ({FIRST_RESPONSE_BARS}) ANTI JOIN {PRICE_TABLE} USING (symbol, date)"
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +149,5 @@ def rebuild_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 REBUILD_FROM_LANDED_FILES_SQL = f"""
 SELECT symbol, count(*) OVER whole AS bars, min(date) OVER whole AS first_date, date, close, daily_return,
     volume, signal
-FROM ({analysis_sql(f"(SELECT arrival_seq AS id, * FROM ({_FIRST_RESPONSE_BARS}))")})
+FROM ({analysis_sql(f"(SELECT arrival_seq AS id, * FROM ({FIRST_RESPONSE_BARS}))")})
 WINDOW whole AS (PARTITION BY symbol) QUALIFY date = max(date) OVER whole"""

@@ -92,3 +92,4 @@ HOURLY_HEALTH = _layout(
     service_errors=LongType(),
     bad_bodies=LongType(),
 )
+TRADES = _layout(symbol=_TEXT, bought_on=DateType(), bought_at=PRICE, sold_on=DateType(), sold_at=PRICE)

@@ -1,16 +1,16 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same folder."""
 
+from pathlib import Path
+
 import duckdb
 from pyspark.sql import DataFrame
 
-from barflow.sources.datasets import LAYOUTS, dataset_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table."""
     connection = duckdb.connect()
-    for name in LAYOUTS:
-        connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

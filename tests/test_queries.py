@@ -54,7 +54,8 @@ def test_query_equals_its_sql(comparisons, name, tables):
 
 def test_the_queries_without_sql_are_the_ones_tested_otherwise():
     estimates = {"approx_distinct_bars", "approx_hot_symbols"}
-    assert set(QUERIES) - set(WITH_SQL) == {*estimates, "audit_columns", "table_shape"}
+    floating_point = {"correlated_pairs", "risk_profile", "signal_backtest"}
+    assert set(QUERIES) - set(WITH_SQL) == {*estimates, *floating_point, "audit_columns", "table_shape"}
 
 
 def test_history_comes_sorted(spark, data_root):
