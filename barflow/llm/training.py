@@ -28,7 +28,10 @@ def labelled_sample(
     Null ids and labels are ignored. An id gives one example: its highest label, and the first of its texts.
     """
     known = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("doc_id", "label").dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Hashes that are far from making the cut go first, so that the final choice is among few however many there are.
+    share = (2 * max_examples + 100) / max(known.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    chosen = known.where(draw < share).groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = chosen.orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select(column(id_col), text_of(text_col)).toDF("doc_id", "text")
     return first_per_group(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], "text")
