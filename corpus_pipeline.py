@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the da
 to the shared scratch folder and read back, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.llm import queries
@@ -11,6 +13,7 @@ from barflow.llm.exact_dedup import drop_duplicates
 from barflow.llm.mixing import cyclic_weights, mix_sources
 from barflow.llm.quality import keep_good
 from barflow.llm.simhash import drop_near_duplicates
+from barflow.session import get_session
 from barflow.sources.folders import materialise, scratch_folder
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", metavar="OUTPUT", help="a new folder for the result")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir).write.parquet(args.output)
