@@ -49,7 +49,7 @@ def test_ingest_needs_a_key_and_reports_an_unreachable_service(run, monkeypatch)
 
 def test_backfill_and_query(run, data_root):
     data_dir = data_root / "sf0.001"
-    assert "|0|" not in run(f"backfill --warehouse {{tmp}}/w --prices {data_dir}/stock_prices.parquet")
-    assert "|0|" in run(f"backfill --warehouse {{tmp}}/w --prices {data_dir}/stock_prices.parquet")
+    assert "|0|" not in run(f"backfill --warehouse {{tmp}}/w --prices {data_dir}/{schemas.PRICE_TABLE}.parquet")
+    assert "|0|" in run(f"backfill --warehouse {{tmp}}/w --prices {data_dir}/{schemas.PRICE_TABLE}.parquet")
     assert "|0|" not in run(f"backfill --warehouse {{tmp}}/w --archive {data_dir}/raw_bars.parquet --rejects {{tmp}}/r")
     assert "|first_date|last_date|row_count|is_empty|" in run(f"query coverage {data_dir}")
