@@ -68,10 +68,10 @@ def plan_mix(
         F.struct(key.alias("key"), "doc_id", "size", mass.alias("mass")).alias("entrant"),
     )
 
-    decided = []
+    decided, outcome = [], _tournament(F.col("entrants"))
     while leaves:
         nodes = undecided.groupBy(*_QUOTA, "node").agg(F.sort_array(F.collect_list("entrant")).alias("entrants"))
-        nodes = nodes.withColumn("outcome", _tournament(F.col("entrants")))
+        nodes = nodes.withColumn("outcome", outcome)
         decided.append(nodes.select(*_QUOTA, F.explode("outcome.decided").alias("entrant")))
         undecided = nodes.selectExpr(*_QUOTA, f"node DIV {mix.fan_in} AS node", "outcome.undecided AS entrant")
         leaves = 0 if leaves == 1 else -(-leaves // mix.fan_in)
@@ -112,8 +112,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "s
 def _quotas(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame, int]:
     """Each source's target and rate of copying, and the most leaves that any source's tree has."""
     if isinstance(weights, Mapping):
-        listed = [(source, float(weight)) for source, weight in weights.items()]
-        weights = sizes.sparkSession.createDataFrame(listed, "source string, weight double")
+        names, values = F.lit(list(weights)).cast("array<string>"), F.lit(list(weights.values())).cast("array<double>")
+        weights = sizes.sparkSession.range(1).select(F.inline(F.arrays_zip(names, values))).toDF("source", "weight")
     # Decimal weights add up to the same in any order.
     weights = weights.selectExpr("source", "CAST(greatest(weight, 0) AS decimal(28,12)) AS weight")
     sources = (

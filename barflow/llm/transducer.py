@@ -241,7 +241,7 @@ class Transducer:
 def scan_maps(successors: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Compose a chain of ``length`` state maps by recursive doubling, starting from entry 0.
 
-    Returns the entry taken in each map, and the tokens emitted before each map and after the last. Every round
+    Returns the entry taken in each map, and the tokens emitted before each map and after the last. Every step
     extends the known prefixes by the current maps and then composes each map with the one it leads to.
     """
     successors, counts = np.append(successors, -1), np.append(counts, 0)

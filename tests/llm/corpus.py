@@ -39,7 +39,7 @@ ODD_ROWS = [
     (6, _REPEATED, "a"),
     (7, _REPEATED, None),
     (7, "another text under the same id", "b"),
-    (None, "a text without an id, Ünïcödé 😀", "a"),
+    (None, "a\x0btext\x0cWITHOUT\x1can\xa0id,\x85 Ünïcödé 😀", "a"),
     (None, None, None),
 ]
 
