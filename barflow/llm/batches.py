@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 2**20
+_SHINGLES_AT_ONCE = 2**16
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function from ``compute``, which is given slices of whole texts, with nulls read as empty."""
+    """A column function from ``compute``, which is given slices of whole texts.
+
+    Nulls are read as empty, and bytes that are not UTF-8 as the replacement character.
+    """
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])
 
     function = F.arrow_udf(over_texts, returns)
-    return lambda text: function(text.cast("string"))
+    return lambda text: function(F.make_valid_utf8(text.cast("string")))
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -73,9 +77,13 @@ class Words:
         """
         counts = np.maximum(self.counts - length + 1, self.counts > 0)
         first, end = ranges(self.offsets[:-1], counts), np.repeat(self.offsets[1:], counts)
-        parts = [self.values.take(pa.array(first + step, mask=first + step >= end)) for step in range(length)]
-        shingles = pc.binary_join_element_wise(*parts, pa.scalar(" ", self.values.type), null_handling="skip")
-        return hashes(shingles, seed), offsets_of(counts)
+        found, space = np.empty(len(first), np.uint64), pa.scalar(" ", self.values.type)
+        for start in range(0, len(first), _SHINGLES_AT_ONCE):
+            some = slice(start, start + _SHINGLES_AT_ONCE)
+            places = (first[some] + step for step in range(length))
+            parts = (self.values.take(pa.array(place, mask=place >= end[some])) for place in places)
+            found[some] = hashes(pc.binary_join_element_wise(*parts, space, null_handling="skip"), seed)
+        return found, offsets_of(counts)
 
 
 def hashes(strings: pa.Array, seed: int) -> np.ndarray:
