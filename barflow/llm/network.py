@@ -11,6 +11,8 @@ _WEIGHT_DECAY = 1e-4
 # Adam's decay rates for the mean and the mean square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _CALIBRATE_ON_EVERY = 5
+# The odds of a yes before any example is seen, so that a filter that was taught nothing rejects nothing.
+_PRIOR_ODDS = 3
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
 
@@ -42,7 +44,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32
     Without examples of both classes, the network answers with the smoothed share of positive ones.
     """
     size, positives = features.shape[1], int(labels.sum())
-    prior = np.log([(positives + 1) / (len(labels) - positives + 1)])
+    prior = np.log([(positives + _PRIOR_ODDS) / (len(labels) - positives + 1)])
     weights = np.random.default_rng(seed).normal(0, size**-0.5, (size, hidden_units))
     network = Network(np.zeros(size), np.ones(size), weights, np.zeros(hidden_units), np.zeros(hidden_units), prior)
     if positives in (0, len(labels)):

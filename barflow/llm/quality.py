@@ -38,7 +38,7 @@ def fit_quality_model(
 
     Only the examples' pooled vectors are collected, half a kilobyte each. Null labels are ignored, and a repeated
     id is one example. With examples of one class or none, every text with words gets the smoothed share of good
-    ones: one half for empty tables.
+    ones: three quarters for empty tables.
     """
     vectors = learn_word_vectors(docs, index, text_col)
     shared, size = share(docs.sparkSession, vectors), vectors.pooled_size

@@ -32,15 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """A quality classifier for ``docs`` that has seen no label of the test fold."""
-    return fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~QUALITY_TEST_FOLD.holds()))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A quality classifier fitted on the folder's documents, without any label of the test fold."""
+    labels = read_table(spark, data_dir, "labels").where(~QUALITY_TEST_FOLD.holds())
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out from training."""
-    docs = read_table(spark, sf_dir, "documents")
-    return _predictions(score_quality(docs, quality_model(spark, docs, sf_dir)), QUALITY_TEST_FOLD, GOOD_FROM)
+    scored = score_quality(read_table(spark, sf_dir, "documents"), quality_model(spark, sf_dir))
+    return _predictions(scored, QUALITY_TEST_FOLD, GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
