@@ -2,6 +2,9 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. Each result is written
 to the shared scratch folder and read back, so a lost executor never costs more than part of one stage.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the last pass on
+their rows unchanged, with any further columns, whatever those are called.
 """
 
 import argparse
@@ -18,27 +21,42 @@ from barflow.sources.folders import materialise, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
-    return keep_good(docs, queries.quality_model(spark, docs, sf_dir), queries.GOOD_FROM)
+    """The documents accepted by a classifier fitted on the folder's labelled documents.
+
+    Null, empty and blank texts go. No other column matters, and repeated rows stay or go together.
+    """
+    return keep_good(docs, queries.quality_model(spark, sf_dir), queries.GOOD_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each set of identical texts, the document with the largest id."""
+    """Of each set of identical texts, the document with the largest id.
+
+    A null text equals an empty one, a null id loses, and of repeated rows one stays.
+    """
     return drop_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, the document with the smallest id.
+
+    Texts without words, null ones too, form one group. A null id loses, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SIMHASH)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's target asks, from never to three times. Copies keep their id."""
+    """Each document as often as its source's target asks, from never to three times. Copies keep their id.
+
+    Texts without words go, a null source is the last source, and rows of equal id and source are copied together.
+    """
     return mix_sources(docs, cyclic_weights(docs, queries.SOURCE_WEIGHTS), queries.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every copy among the training sequences."""
+    """The place of every piece of every copy among the training sequences.
+
+    Every row is packed, also one with a null or repeated id. A null or empty text is a lone separator token.
+    """
     return queries.packing_manifest(docs)
 
 
