@@ -14,7 +14,7 @@ _SO_FAR = f"{_HISTORY} ROWS UNBOUNDED PRECEDING"
 
 def accounts(analysed: DataFrame) -> DataFrame:
     """From one bar with its ``signal`` per symbol and day, a row per symbol for :func:`trades` and :func:`outcomes`."""
-    growth = f"if(held, log1p(double(close - lag(close) OVER ({_HISTORY})) / lag(close) OVER ({_HISTORY})), 0)"
+    growth = f"if(held, ln(double(close) / lag(close) OVER ({_HISTORY})), 0)"
     last_order = f"lag(if(signal = 'HOLD', NULL, signal)) IGNORE NULLS OVER ({_HISTORY})"
     return (
         analysed.where("close > 0")

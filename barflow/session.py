@@ -27,22 +27,20 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which thus never affect the caller's other queries."""
-    separate = spark.newSession()
-    initial = separate.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
-            separate.conf.set(key, value)
+    separate = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        separate.conf.set(key, value)
     return separate
 
 
 def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows, to be computed in a :func:`separate_session`."""
     spark, name = rows.sparkSession, f"barflow_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(name)
+    rows.createTempView(name)
     try:
-        return separate_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        return separate_session(spark, settings).table(name)
     finally:
-        spark.catalog.dropGlobalTempView(name)
+        spark.catalog.dropTempView(name)
 
 
 @contextmanager
