@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.chat_layouts import ASSISTANT, TURNS
 from barflow.llm.frames import column
+from barflow.operators.skew import by_group_size, sequence_block, spread
 
 _ESCAPE = "\\"
 _SPANS = "array<struct<start: bigint, length: bigint>>"
@@ -104,34 +105,43 @@ def format_conversations(
     id_col: str = "conv_id",
     order_col: str = "turn",
     turns_col: str = "turns",
+    hot_from: int = 10_000,
 ) -> DataFrame:
     """For conversations spread over rows: ``conv_id``, ``formatted``, ``loss_mask`` and ``unreadable_records``.
 
-    Rows are formatted where they lie, as by ``format_records``, and meet once to be joined in order of
-    ``order_col``: nulls last, ties by their text, and repeated rows as often as they occur. Rows without an id are
-    one conversation, and those with null turns are only counted. Other columns are left out; an empty table stays
-    empty. A conversation becomes a single value, so it must fit in memory; ``format_records`` has no such need.
+    Rows are formatted where they lie, as by ``format_records``, and joined in order of the number in ``order_col``:
+    nulls last, ties by their text, and repeated rows as often as they occur. Rows without an id are one
+    conversation, and those with null turns are only counted. Other columns are left out; an empty table stays empty.
+
+    A conversation of over ``hot_from`` rows is ordered and joined in blocks across the cluster, and one task only
+    puts the blocks end to end. Its text is still one value and must fit in memory; ``format_records`` needs no such
+    thing.
     """
+
+    def formatted(rows: DataFrame) -> DataFrame:
+        return format_records(rows, template).withColumn("unreadable_records", F.expr("bigint(turns IS NULL)"))
+
+    def in_blocks(many: DataFrame) -> DataFrame:
+        block = F.when(F.isnotnull("place"), sequence_block(many, "bigint(place)"))
+        blocked = formatted(many).withColumn("block", block)
+        blocks = _joined(spread(blocked, "conv_id", "block"), "conv_id", "block")
+        return _joined(blocks.withColumnRenamed("block", "place"), "conv_id")
+
     rows = records.select(column(id_col), column(order_col), column(turns_col)).toDF("conv_id", "place", "turns")
-    earlier = "PARTITION BY conv_id ORDER BY place NULLS LAST, formatted ROWS UNBOUNDED PRECEDING"
-    placed = format_records(rows, template).selectExpr(
-        "conv_id",
-        "formatted",
-        "loss_mask",
-        "turns IS NULL AS unreadable",
-        f"sum(octet_length(formatted)) OVER ({earlier}) - octet_length(formatted) AS start",
-    )
+    return by_group_size(rows, ["conv_id"], hot_from, lambda few: _joined(formatted(few), "conv_id"), in_blocks)
+
+
+def _joined(parts: DataFrame, *group: str) -> DataFrame:
+    """Put each group's formatted parts end to end by ``place``, moving their masks along."""
+    earlier = f"PARTITION BY {', '.join(group)} ORDER BY place NULLS LAST, formatted ROWS UNBOUNDED PRECEDING"
+    placed = parts.selectExpr("*", f"sum(octet_length(formatted)) OVER ({earlier}) - octet_length(formatted) AS start")
     shifted = F.transform("loss_mask", lambda span: _span(span["start"] + F.col("start"), span["length"]))
-    conversations = placed.groupBy("conv_id").agg(
+    gathered = placed.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct("start", "formatted", shifted.alias("loss_mask")))).alias("parts"),
-        F.count_if("unreadable").alias("unreadable_records"),
-    )
-    return conversations.selectExpr(
-        "conv_id",
-        "array_join(parts.formatted, '') AS formatted",
-        "flatten(parts.loss_mask) AS loss_mask",
-        "unreadable_records",
+        F.sum("unreadable_records").alias("unreadable_records"),
     )
+    texts, masks = "array_join(parts.formatted, '') AS formatted", "flatten(parts.loss_mask) AS loss_mask"
+    return gathered.selectExpr(*group, texts, masks, "unreadable_records")
 
 
 def _span(start: Column, length: Column) -> Column:

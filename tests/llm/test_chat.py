@@ -93,6 +93,17 @@ def test_rows_are_joined_in_order_with_nulls_ties_and_repeats(spark):
     assert nameless == (None, "", [], 1)
 
 
+def test_a_huge_conversation_is_the_same_joined_in_blocks(spark):
+    records = spark.range(3000).selectExpr(
+        "if(id % 3 > 0, NULL, id DIV 12) AS conv_id",
+        "CASE WHEN id = 1 THEN shiftleft(1L, 62) WHEN id % 100 > 0 THEN id DIV 4 END AS turn",
+        "if(id % 77 > 0, array(struct(if(id % 2 = 0, 'user', 'assistant') AS role, 'é' || id AS text)), NULL) AS turns",
+    )
+    in_blocks = format_conversations(records, hot_from=100)
+    assert "block" in plan_of(in_blocks)
+    assert rows_of(in_blocks) == rows_of(format_conversations(records))
+
+
 def test_an_empty_table(spark):
     assert format_conversations(canonical_turns(frame(spark, [], "conv_id int, turn int, record string"))).isEmpty()
 
