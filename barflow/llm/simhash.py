@@ -88,12 +88,13 @@ def drop_near_duplicates(
     A null id loses to any other, and hashes of the text and of the whole row decide between equal ids.
     """
     doc_id, text = column(id_col), text_of(text_col)
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.unhex(F.md5(text)).alias("text"))
-    rows = stored(docs.select(identity, simhash.fingerprint(text)).toDF("doc_id", "fingerprint"), "fingerprints")
-    keepers = _classes(rows, simhash).groupBy("root").agg(F.min("first_id").alias("doc_id")).drop("root")
-    whole = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
-    unrepeated = first_per_group(whole, ["doc_id"], "xxhash64(string(row))")
-    return unrepeated.join(keepers, "doc_id", "left_semi").select("row.*")
+    # A plain key rather than a struct, so that the window's shuffle of the texts serves the join as well.
+    key = F.unhex(F.sha2(F.concat(F.to_json(F.array(doc_id)), text), 256)).alias("key")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), key)
+    rows = stored(docs.select(rank, simhash.fingerprint(text)).toDF("doc_id", "fingerprint"), "fingerprints")
+    keepers = _classes(rows, simhash).groupBy("root").agg(F.min("first_id")["key"].alias("key")).drop("root")
+    unrepeated = first_per_group(docs.select(key, F.struct("*").alias("row")), ["key"], "xxhash64(string(row))")
+    return unrepeated.join(keepers, "key", "left_semi").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
