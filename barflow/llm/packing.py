@@ -3,8 +3,9 @@
 ``cut_into_pieces`` tokenizes, ``pack`` gives each piece its place, and ``assemble`` builds the sequences.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import share, text_function
+from barflow.llm.batches import share, slices
 from barflow.llm.evolution import Island
 from barflow.llm.frames import column, text_of
 from barflow.llm.tokenizer import CompiledTokenizer
@@ -62,13 +63,15 @@ def cut_into_pieces(
         raise ValueError("a sequence must hold at least one token")
     tokenizer = share(docs.sparkSession, CompiledTokenizer(tokenizer_path))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = tokenizer.value.encode(texts)
-        ids = np.insert(ids, offsets[1:], separator_id).astype("<u4")
-        offsets = (_BYTES_PER_ID * (offsets + np.arange(len(offsets)))).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Ids are larger than their texts, so each slice's are handed on before the next is read.
+        for texts in chain.from_iterable(map(slices, batches)):
+            ids, offsets = tokenizer.value.encode(texts)
+            ids = np.insert(ids, offsets[1:], separator_id).astype("<u4")
+            offsets = (_BYTES_PER_ID * (offsets + np.arange(len(offsets)))).astype(np.int32)
+            yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-    encoded = docs.select(column(id_col), text_function(encode, "binary")(text_of(text_col))).toDF("doc_id", "ids")
+    encoded = docs.select(column(id_col), F.arrow_udf(encode, "binary")(text_of(text_col))).toDF("doc_id", "ids")
     tokens, capacity = f"length(ids) DIV {_BYTES_PER_ID}", int(capacity)
     return encoded.selectExpr("*", f"posexplode(sequence(0L, {tokens} - 1, {capacity})) AS (piece, start)").selectExpr(
         "doc_id",

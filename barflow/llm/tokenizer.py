@@ -26,6 +26,7 @@ _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # Kinds of character, numbered by how many words the pattern finds when two of them stand between two letters.
 _UNKNOWN, _LETTER, _SPACE, _OTHER, _SINGLE = range(5)
@@ -50,10 +51,9 @@ class CompiledTokenizer:
     """
 
     def __init__(self, path: str | None = None):
-        description = Path(path or default_tokenizer_path()).read_text("utf-8")
-        settings = json.loads(description)
+        settings = json.loads(Path(path or default_tokenizer_path()).read_text("utf-8"))
         _check_supported(settings)
-        library = Tokenizer.from_str(description)
+        library = Tokenizer.from_str(json.dumps(settings | {"model": _NO_MODEL, "added_tokens": []}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._kinds = np.zeros(0x110000, np.uint8)
         self._kinds_of_bytes = bytes(self._kinds_of(np.arange(128))).ljust(256, bytes([_SINGLE]))
@@ -67,15 +67,18 @@ class CompiledTokenizer:
         longest_first = sorted(self._special_bytes, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]]
-        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self.merges = Merges(inner + closing, closing, merges)
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+        merges = (vocabulary[token] for left, right in pairs for token in (left, right, left + right))
+        self._inner, self._closing, self._merges = inner, closing, np.fromiter(merges, np.int32).reshape(-1, 3)
         self._transducer = None
 
+    def merges(self) -> Merges:
+        return Merges(self._inner + self._closing, self._closing, self._merges.tolist())
+
     @property
     def transducer(self) -> Transducer:
-        """Made where it is first used, so that its empty table is not sent to the executors."""
-        self._transducer = self._transducer or Transducer(self.merges)
+        """Made where it is first used, so that only the merge list is sent to the executors."""
+        self._transducer = self._transducer or Transducer(self.merges())
         return self._transducer
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -110,13 +110,14 @@ def learn_word_vectors(docs: DataFrame, index: RandomIndex = RandomIndex(), text
     layout = ", ".join(f"{name} long" for name in ["cell", *components])
     totals = docs.select(text_of(text_col)).mapInArrow(sum_contexts, layout).groupBy("cell").sum(*components)
     cell, *sums = (values.to_numpy() for values in totals.toArrow().columns)
-    contexts, own = np.zeros((2, index.cells, index.dimensions))
-    contexts[cell] = np.column_stack(sums)
+    contexts, own = np.zeros((2, index.cells, index.dimensions), np.float32)
+    for place, component in enumerate(sums):
+        contexts[cell, place] = component
     # Every word keeps company with the commonest ones, a shared direction that says nothing about it.
     common = _unit(contexts.sum(axis=0))
     contexts -= np.outer(contexts @ common, common)
     np.put_along_axis(own, *index.index_vectors(), axis=1)
-    return WordVectors(index, _unit(_unit(contexts) + _unit(own)).astype(np.float32))
+    return WordVectors(index, _unit(_unit(contexts) + _unit(own)))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

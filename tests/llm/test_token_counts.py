@@ -55,7 +55,7 @@ def test_words_that_span_many_chunks_and_defeat_the_guessed_states(tokenizer, li
 
 def test_a_full_transition_table_is_emptied_without_changing_results(tokenizer, library_ids):
     texts = [prose(random.Random(3), 2000), prose(random.Random(4), 2000).replace(" ", "").replace(".", "")]
-    assert_same_ids(tokenizer, Transducer(tokenizer.merges, slot_bits=10), texts, library_ids)
+    assert_same_ids(tokenizer, Transducer(tokenizer.merges(), slot_bits=10), texts, library_ids)
 
 
 def test_the_scan_follows_the_entries_that_are_really_taken():
