@@ -71,7 +71,8 @@ def cut_into_pieces(
             offsets = (_BYTES_PER_ID * (offsets + np.arange(len(offsets)))).astype(np.int32)
             yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
-    encoded = docs.select(column(id_col), F.arrow_udf(encode, "binary")(text_of(text_col))).toDF("doc_id", "ids")
+    text = F.make_valid_utf8(text_of(text_col))
+    encoded = docs.select(column(id_col), F.arrow_udf(encode, "binary")(text)).toDF("doc_id", "ids")
     tokens, capacity = f"length(ids) DIV {_BYTES_PER_ID}", int(capacity)
     return encoded.selectExpr("*", f"posexplode(sequence(0L, {tokens} - 1, {capacity})) AS (piece, start)").selectExpr(
         "doc_id",

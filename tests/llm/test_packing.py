@@ -80,6 +80,12 @@ def test_the_sequences_of_odd_rows_hold_every_token(odd_docs, no_docs, library_i
     assert queries.packing_manifest(no_docs).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, library_ids):
+    # The corrupted text is made up for the test.
+    [(ids,)] = rows_of(packing.cut_into_pieces(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")), "ids")
+    assert np.frombuffer(ids, "<u4").tolist() == [*library_ids("a\N{REPLACEMENT CHARACTER}b"), 1]
+
+
 def test_a_search_needs_two_parents():
     with pytest.raises(ValueError, match="two parents"):
         packing.Search(population=1)
