@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barflow.functions.parsing import parse_date, parse_price, parse_volume
-from barflow.session import session_setting
 from tests import by_hand
 from tests.builders import frame
+from tests.settings import session_setting
 
 PRICES = {
     "89.2000": "89.2",

@@ -10,10 +10,10 @@ from barflow.operators.serving import latest_per_symbol
 from barflow.queries.dashboard import scan_history
 from barflow.queries.storage import stocked_warehouse
 from barflow.schemas import BAR_KEY, PRICE_TABLE
-from barflow.session import session_setting
 from barflow.sources.datasets import read_dataset
 from barflow.sources.tables import ParquetTable, insert_if_absent
 from tests.physical import largest_generated_method, plan_of, shuffles
+from tests.settings import session_setting
 
 # The JVM never compiles a method longer than this, which makes a stage several times slower.
 JIT_LIMIT = 8000

@@ -9,11 +9,11 @@ import pytest
 
 from barflow import schemas
 from barflow.operators import cleaning, responses, validation
-from barflow.session import session_setting
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import deliver_by_outcome
 from tests import by_hand
 from tests.builders import body, day, fields, frame, in_order, response, rows_of
+from tests.settings import session_setting
 
 GOOD = body((day(2), fields()))
 SERIES = '"Time Series (Daily)"'
