@@ -4,7 +4,10 @@ A source's target divided by its size is how often each of its documents should
 given outright. The fractions are rounded dependently: two documents meet, and mass moves at random from one to the
 other until one of them has all or none of an extra copy. Each meeting keeps the words taken and both documents'
 expectations. The undecided one goes on to the next meeting, up a tree whose nodes are small groups, so a source of
-any size is spread over the cluster. At the root one document is left, and is rounded to the nearer end.
+any size is spread over the cluster.
+
+One document is left at the root, and it tends to be the longest. Long documents therefore meet first, and the
+short ones make up for rounding the last of them. The last short one is rounded to the nearer end.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,16 +29,20 @@ _QUOTA = ["source", "source_size", "target", "whole_copies"]
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix has ``share`` times the corpus's words, and no document more than ``max_copies`` times."""
+    """The mix has ``share`` times the corpus's words, and no document more than ``max_copies`` times.
+
+    A document is long if rounding it could miss its source's target by more than the share ``tolerance``.
+    """
 
     share: float = 1.0
     max_copies: int = 3
     seed: int = 0
     fan_in: int = 64
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        if self.share < 0 or self.max_copies < 1 or self.fan_in < 2:
-            raise ValueError(f"{self} needs a share of at least 0, at least one copy and a fan-in of at least 2")
+        if min(self.share, self.tolerance) < 0 or self.max_copies < 1 or self.fan_in < 2:
+            raise ValueError(f"{self} needs shares of at least 0, at least one copy and a fan-in of at least 2")
 
 
 def plan_mix(
@@ -49,8 +56,9 @@ def plan_mix(
     """For each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and its ``copies``.
 
     Sizes are words between ASCII white space. Sources share the mix by weight; what one cannot supply within
-    ``max_copies`` is shared out among the others. The words taken from a source miss its target by at most half of
-    one document, and depend only on the rows and the seed.
+    ``max_copies`` is shared out among the others. The words taken from a source depend only on the rows and the
+    seed. They miss its target by at most half of one document, and by at most ``tolerance`` if its short documents
+    together are as long as its longest.
 
     A null or empty text has size 0 and no copies. A null source is a source, and one without a positive weight
     gets nothing. Rows that share id (null too) and source are one document of their total size. Other columns are
@@ -60,24 +68,18 @@ def plan_mix(
     sizes = rows.toDF("doc_id", "source", "size").groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
     sizes = stored(sizes, "document-sizes")
     quotas, leaves = _quotas(sizes, weights, mix)
-    key = F.xxhash64("doc_id", "source", F.lit(mix.seed))
-    mass = F.col("fraction") * F.col("size")
-    undecided = sizes.join(quotas, F.expr("source <=> quota_source")).select(
-        *_QUOTA,
-        F.pmod(key, F.col("leaves")).alias("node"),
-        F.struct(key.alias("key"), "doc_id", "size", mass.alias("mass")).alias("entrant"),
-    )
+    documents = sizes.join(quotas, F.expr("source <=> quota_source"))
+    is_long = F.col("size") > 2 * mix.tolerance * F.col("target")
 
-    decided, outcome = [], _tournament(F.col("entrants"))
-    while leaves:
-        nodes = undecided.groupBy(*_QUOTA, "node").agg(F.sort_array(F.collect_list("entrant")).alias("entrants"))
-        nodes = nodes.withColumn("outcome", outcome)
-        decided.append(nodes.select(*_QUOTA, F.explode("outcome.decided").alias("entrant")))
-        undecided = nodes.selectExpr(*_QUOTA, f"node DIV {mix.fan_in} AS node", "outcome.undecided AS entrant")
-        leaves = 0 if leaves == 1 else -(-leaves // mix.fan_in)
-    rounded = reduce(DataFrame.unionByName, decided, undecided.drop("node"))
-    copies = "IF(entrant.size = 0, 0, whole_copies + int(2 * entrant.mass > entrant.size)) AS copies"
-    return rounded.selectExpr("entrant.doc_id", "source", "entrant.size", "source_size", "target", copies)
+    long_ones = stored(_up_the_tree(documents.where(is_long), leaves, mix), "long-documents")
+    settled = stored(_settle(long_ones.where("is_last"), documents.where(~is_long)), "settled-documents")
+    fractions = settled.selectExpr("source AS settled_source", "fraction_left")
+    short_ones = documents.where(~is_long).join(fractions, F.expr("source <=> settled_source"), "left")
+    short_ones = _up_the_tree(short_ones.withColumn("fraction", F.coalesce("fraction_left", "fraction")), leaves, mix)
+
+    rounded = long_ones.where("NOT is_last").unionByName(settled.drop("fraction_left")).unionByName(short_ones)
+    copies = "IF(size = 0, 0, whole_copies + int(2 * mass > size)) AS copies"
+    return rounded.selectExpr("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mix_sources(
@@ -150,6 +152,42 @@ def _quotas(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame, in
     return quotas, leaves
 
 
+def _up_the_tree(documents: DataFrame, leaves: int, mix: Mix) -> DataFrame:
+    """Each document's ``mass`` in words after all meetings: its size or nothing, unless it ``is_last`` of a source."""
+    key = F.xxhash64("doc_id", "source", F.lit(mix.seed))
+    mass = F.col("fraction") * F.col("size")
+    undecided = documents.select(
+        *_QUOTA,
+        F.pmod(key, F.col("leaves")).alias("node"),
+        F.struct(key.alias("key"), "doc_id", "size", mass.alias("mass")).alias("entrant"),
+    )
+    decided, outcome = [], _tournament(F.col("entrants"))
+    while leaves:
+        nodes = undecided.groupBy(*_QUOTA, "node").agg(F.sort_array(F.collect_list("entrant")).alias("entrants"))
+        nodes = nodes.withColumn("outcome", outcome)
+        decided.append(nodes.selectExpr(*_QUOTA, "inline(outcome.decided)", "false AS is_last"))
+        undecided = nodes.selectExpr(*_QUOTA, f"node DIV {mix.fan_in} AS node", "outcome.undecided AS entrant")
+        leaves = 0 if leaves == 1 else -(-leaves // mix.fan_in)
+    return reduce(DataFrame.unionByName, decided, undecided.selectExpr(*_QUOTA, "entrant.*", "true AS is_last"))
+
+
+def _settle(last_long: DataFrame, short_ones: DataFrame) -> DataFrame:
+    """Round each source's last long document, and give the ``fraction_left`` that keeps the source's words.
+
+    It is rounded at its own odds if the short documents can make up for either outcome, and otherwise the way that
+    misses the target least.
+    """
+    pools = short_ones.groupBy("source", "fraction").sum("size").toDF("pool_source", "fraction", "pool")
+    size, pool = F.col("size"), F.zeroifnull("pool")
+    total = F.col("mass") + pool * F.zeroifnull("fraction")
+    excess, shortfall = F.greatest(size - total, F.lit(0)), F.greatest(total - pool, F.lit(0))
+    taken = F.when(excess == shortfall, _draw(F.col("key")) * size < F.col("mass")).otherwise(excess < shortfall)
+    mass = size * taken.cast("double")
+    fraction_left = F.least(F.greatest(F.try_divide(total - mass, pool), F.lit(0)), F.lit(1))
+    met = last_long.join(pools, F.expr("source <=> pool_source"), "left")
+    return met.withColumns({"mass": mass, "fraction_left": fraction_left}).drop(*pools.columns)
+
+
 def _tournament(entrants: Column) -> Column:
     """Let each entrant in turn meet the ``undecided`` one. All others end up ``decided``, with all or no mass."""
     first = _standing(entrants[0], F.slice(entrants, 1, 0))
@@ -168,11 +206,15 @@ def _meet(standing: Column, newcomer: Column) -> Column:
 
     could_gain = F.least(holder["size"] - holder["mass"], newcomer["mass"])
     could_lose = F.least(holder["mass"], newcomer["size"] - newcomer["mass"])
-    draw = F.shiftrightunsigned(F.xxhash64(holder["key"], newcomer["key"]), 11) / 2.0**53
     # At these odds the holder's expected gain equals its expected loss.
-    holder_gains = draw * (could_gain + could_lose) < could_lose
+    holder_gains = _draw(holder["key"], newcomer["key"]) * (could_gain + could_lose) < could_lose
     return F.when(holder_gains, pour(holder, newcomer)).otherwise(pour(newcomer, holder))
 
 
+def _draw(*keys: Column) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the keys."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
 def _standing(undecided: Column, decided: Column) -> Column:
     return F.struct(undecided.alias("undecided"), decided.alias("decided"))

@@ -8,11 +8,11 @@ import pytest
 
 from barflow.llm import queries
 from barflow.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
-from barflow.session import session_setting
 from barflow.sources.datasets import dataset_path
 from tests.builders import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents
 from tests.physical import plan_of
+from tests.settings import session_setting
 
 
 def targets_by_hand(sizes: dict, weights: dict) -> dict:
@@ -59,6 +59,17 @@ def test_short_and_long_documents_are_equally_likely_to_be_taken(spark):
     assert sorted(plans[0]) != sorted(plans[1])
 
 
+def test_short_documents_make_up_for_very_long_ones_which_keep_their_odds(spark):
+    words = "if(id % 203 < 3, 1000, 20)"
+    docs = spark.range(200 * 203).selectExpr("id AS doc_id", f"repeat('w ', {words}) AS text", "id DIV 203 AS source")
+    plan = plan_mix(docs, cyclic_weights(docs, (1,)), Mix(share=0.4)).where("copies > 0").collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.size
+    assert taken == dict.fromkeys(range(200), pytest.approx(0.4 * 7000, abs=10))
+    assert sum(row.size == 1000 for row in plan) == pytest.approx(0.4 * 600, abs=20)
+
+
 def test_odd_rows(odd_docs):
     weights = {"a": 1, "b": 2, None: 3}
     plan = plan_mix(odd_docs, cyclic_weights(odd_docs, (1, 2, 3))).collect()
