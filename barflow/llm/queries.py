@@ -107,6 +107,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """``docs`` packed as in ``packing_manifest``, as a row of token ids for each sequence."""
+    return packing.assemble(packing.pack(packing.cut_into_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the copy of it that stays."""
     groups = exact_dedup.duplicate_groups(read_table(spark, sf_dir, "documents"))

@@ -8,6 +8,7 @@ their rows unchanged, with any further columns, whatever those are called.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,9 @@ from barflow.llm.mixing import cyclic_weights, mix_sources
 from barflow.llm.quality import keep_good
 from barflow.llm.simhash import drop_near_duplicates
 from barflow.session import get_session
-from barflow.sources.folders import materialise, scratch_folder
+from barflow.sources.folders import Folder, materialise, scratch_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. A stage's files are removed once the next has written its own."""
+    """Apply all stages to the folder's ``documents``."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As :func:`run`, but ending in what a trainer reads: each sequence's token ids and the bounds of its pieces."""
+    return queries.training_sequences(_apply(spark, STAGES[:-1], sf_dir))
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """A stage's files are removed once the next has written its own."""
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = scratch_folder(spark, name)
         docs = materialise(stage(spark, docs, sf_dir), folder)
         if previous:
@@ -81,9 +94,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", metavar="FOLDER", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", metavar="OUTPUT", help="a new folder for the result")
-    args = parser.parse_args()
-    run(get_session(), args.data_dir).write.parquet(args.output)
+    parser.add_argument("--sequences", action="store_true", help="write token ids instead of places and checksums")
+    args = parser.parse_args(arguments)
+    spark = get_session()
+    # Spark would only notice once all stages have run.
+    if Folder(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    (training_sequences if args.sequences else run)(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,9 @@
 """The pipeline's stages, over a made-up corpus with planted junk, copies and odd rows."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -55,5 +56,27 @@ def test_all_stages_but_the_last_return_whole_documents(results):
         assert_clashing_columns_kept(docs)
 
 
+def test_the_script_writes_sequences_that_hold_the_documents_tokens(spark, tmp_path, library_ids):
+    generator = random.Random(12)
+    rows = [(doc_id, prose(generator, 6000 if doc_id == 0 else 200), "a") for doc_id in range(30)]
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([write_tables(spark, tmp_path, rows, []), output, "--sequences"])
+
+    pieces = {}
+    for sequence in spark.read.parquet(output).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= queries.SEQUENCE_TOKENS
+        pieces |= {(piece.doc_id, piece.piece): ids[piece.offset :][: piece.length] for piece in sequence.pieces}
+    restored = defaultdict(list)
+    for (doc_id, _), ids in sorted(pieces.items()):
+        restored[doc_id] += ids
+    assert restored == {key: [*library_ids(text), 1] for key, text, _ in rows}
+
+
+def test_the_script_refuses_an_existing_output_before_reading_anything(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "absent"), str(tmp_path)])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
