@@ -3,6 +3,7 @@
 A correlation is the cosine of the angle between two centred series, and a random hyperplane parts them with a
 chance of that angle over pi (Charikar, 2002). Symbols on the same side of all hyperplanes of a band are
 candidates. A longer signature weeds out nearly all false ones inside the join, and the rest are checked exactly.
+A code that very many symbols share, as after a market-wide misprint, is compared in tiles across the cluster.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.quality import trading_calendar
+from barflow.operators.skew import matches_within_groups
 from barflow.sources.folders import stored
 
 # This module runs on executors. Sending it along spares them an installation.
@@ -59,7 +61,7 @@ class _Bands:
 
 
 def correlated_pairs(
-    bars: DataFrame, threshold: float = 0.9, min_returns: int = 60, miss_chance: float = 1e-3
+    bars: DataFrame, threshold: float = 0.9, min_returns: int = 60, miss_chance: float = 1e-3, tile_symbols: int = 2048
 ) -> DataFrame:
     """The pairs whose ``daily_return`` has a Pearson ``correlation`` of at least ``threshold``.
 
@@ -67,14 +69,16 @@ def correlated_pairs(
     0 where the return is missing; it takes part if it has ``min_returns`` returns and is not constant. Reported
     correlations are exact, and ``shared_days`` are those on which both have a return. A pair at the threshold is
     overlooked with ``miss_chance``, and a closer one more rarely. The lower the threshold, the greater the cost.
+    About ``tile_symbols`` at most are compared with as many in one place, which changes no result.
     """
-    if not (0 < threshold <= 1 and 0 < miss_chance < 1):
-        raise ValueError("the threshold must lie in (0, 1] and the chance of a miss in (0, 1)")
+    if not (0 < threshold <= 1 and 0 < miss_chance < 1 and tile_symbols > 0):
+        raise ValueError("the threshold must lie in (0, 1], the chance of a miss in (0, 1), and a tile hold a symbol")
     calendar = stored(trading_calendar(bars), "calendar")
     days = max(calendar.count(), 1)
     series = stored(_series(bars.join(calendar, "date"), days, min_returns), "return-series")
     agreement = 1 - math.acos(threshold) / math.pi
-    pairs = _candidates(series, _Bands.for_market(series.count(), days, agreement, miss_chance), agreement)
+    bands = _Bands.for_market(series.count(), days, agreement, miss_chance)
+    pairs = _candidates(series, bands, agreement, tile_symbols)
     for side in "ab":
         pairs = pairs.join(series.toDF(*(f"{name}_{side}" for name in series.columns)), f"symbol_{side}")
     products = "array_compact(map_values(map_zip_with(returns_a, returns_b, (day, a, b) -> a * b))) AS products"
@@ -97,12 +101,12 @@ def _series(bars: DataFrame, days: int, min_returns: int) -> DataFrame:
     return summed.where(f"size(returns) >= {int(min_returns)} AND spread > 0")
 
 
-def _candidates(series: DataFrame, bands: _Bands, agreement: float) -> DataFrame:
+def _candidates(series: DataFrame, bands: _Bands, agreement: float, tile_symbols: int) -> DataFrame:
     def encode(days: pa.Array, returns: pa.Array) -> pa.Array:
         return bands.codes(days, returns)
 
     codes = F.arrow_udf(encode, "array<long>")(F.map_keys("returns"), F.map_values("returns"))
-    banded = series.select("symbol", codes.alias("codes")).selectExpr(
+    banded = stored(series.select("symbol", codes.alias("codes")), "codes").selectExpr(
         "symbol",
         *(f"codes[{word}] AS word_{word}" for word in range(_SIGNATURE_WORDS)),
         f"posexplode(slice(codes, {_SIGNATURE_WORDS + 1}, {bands.count})) AS (band, code)",
@@ -111,6 +115,9 @@ def _candidates(series: DataFrame, bands: _Bands, agreement: float) -> DataFrame
     expected = _SIGNATURE_WORDS * _BITS_PER_WORD * (1 - agreement)
     # Six standard deviations: next to the chance of sharing no band, this loses nothing.
     plausible = f"{distance} <= {math.ceil(expected + 6 * math.sqrt(expected * agreement)) + 2}"
-    matched = banded.alias("a").join(banded.alias("b").hint("merge"), ["band", "code"])
-    pairs = matched.where(f"a.symbol < b.symbol AND {plausible}")
-    return pairs.selectExpr("a.symbol AS symbol_a", "b.symbol AS symbol_b").distinct()
+
+    def likely(matched: DataFrame) -> DataFrame:
+        pairs = matched.where(f"a.symbol < b.symbol AND {plausible}")
+        return pairs.selectExpr("a.symbol AS symbol_a", "b.symbol AS symbol_b")
+
+    return matches_within_groups(banded, ["band", "code"], "symbol", tile_symbols, likely).distinct()

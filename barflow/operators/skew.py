@@ -78,6 +78,29 @@ def by_group_size(
     return ordinary(few).unionByName(hot(many))
 
 
+def matches_within_groups(
+    rows: DataFrame, group: Sequence[str], row_id: str, tile_rows: int, choose: Step
+) -> DataFrame:
+    """Join ``rows`` to themselves on ``group``, as sides ``a`` and ``b``, and let ``choose`` filter and project.
+
+    The work on a group is the square of its size, which adaptive execution cannot see. A group of over
+    ``tile_rows`` is therefore dealt into parts of about that many, and each two parts meet under a key of their own.
+    """
+
+    def matched(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+        return choose(one.alias("a").join(other.alias("b").hint("merge"), list(key)))
+
+    def in_tiles(many: DataFrame) -> DataFrame:
+        parts = many.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("_parts"))
+        dealt, tile = many.join(parts, list(group)), [*group, "_part_a", "_part_b"]
+        own, every = f"pmod(xxhash64({row_id}), _parts)", "explode(sequence(0, _parts - 1))"
+        one = dealt.selectExpr(*many.columns, f"{own} AS _part_a", f"{every} AS _part_b")
+        other = dealt.selectExpr(*many.columns, f"{every} AS _part_a", f"{own} AS _part_b")
+        return matched(spread(one, *tile), spread(other, *tile), tile)
+
+    return by_group_size(rows, group, tile_rows, lambda few: matched(few, few, group), in_tiles)
+
+
 def salts_in_group(row_id: str) -> Column:
     """An aggregate for :func:`join_groups`: the mask of the salts in a group. Masks are merged with ``bit_or``."""
     return F.expr(f"bit_or(shiftleft(1L, {_salt(row_id)}))")

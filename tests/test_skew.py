@@ -1,5 +1,8 @@
 """Hot groups are found by counting rows, and are all split."""
 
+from collections import Counter
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from barflow.operators import skew
@@ -36,6 +39,16 @@ def test_more_than_a_thousand_hot_keys_are_all_spread(spark):
     assert rows_of(per_key) == [(40, True)] * 1200
 
 
+def test_a_crowded_group_meets_itself_in_tiles_and_loses_no_match(spark):
+    rows = spark.range(400).selectExpr("id", "if(id < 300, -1, id DIV 2) AS key")
+    matches = skew.matches_within_groups(
+        rows, ["key"], "id", 30, lambda both: both.selectExpr("a.id AS one", "b.id AS other", "spark_partition_id()")
+    ).collect()
+    expected = [*product(range(300), repeat=2), *((one, one ^ flip) for one in range(300, 400) for flip in (0, 1))]
+    assert sorted((one, other) for one, other, _ in matches) == sorted(expected)
+    assert max(Counter(task for _, _, task in matches).values()) < len(matches) / 3
+
+
 def test_a_join_with_groups_is_salted_and_keeps_every_row_once(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, -1, id) AS key")
     groups = rows.groupBy("key").agg(F.count("*").alias("size"), skew.salts_in_group("id").alias("salts"))
