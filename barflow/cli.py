@@ -19,7 +19,7 @@ from barflow.plans import analysis, dashboard, loading, recovery
 from barflow.plans.warehouse import Warehouse
 from barflow.queries.catalogue import all_queries
 from barflow.session import get_session
-from barflow.sources.folders import Folder, read_parquet
+from barflow.sources.folders import Folder, read_parquet, scratch_scope
 from barflow.sources.jdbc import Database
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
@@ -217,9 +217,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.job is _ingest and not os.environ.get("BARFLOW_API_KEY"):
         parser.error("set BARFLOW_API_KEY to the quote service's key")
     spark = get_session({key: value for key, _, value in (setting.partition("=") for setting in args.conf)})
-    for name, result in args.job(spark, args).items():
-        if args.output:
-            result.write.parquet(f"{args.output}/{name}")
-        else:
-            print(name)
-            result.show(args.show, truncate=60)
+    with scratch_scope():
+        for name, result in args.job(spark, args).items():
+            if args.output:
+                result.write.parquet(f"{args.output}/{name}")
+            else:
+                print(name)
+                result.show(args.show, truncate=60)

@@ -6,8 +6,9 @@ import copy
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 # let many tasks read what few have written.
 READ_ONCE = {"parquet.enable.dictionary": False, "parquet.block.size": 4 * 2**20}
 
+_FINISHED = "_FINISHED"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on HDFS, an object store or the local disk."""
@@ -92,7 +96,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = f"file:{tempfile.gettempdir()}"
-    return (Folder(spark, shared) / f"barflow-{purpose}-{uuid.uuid4().hex}").create()
+    folder = (Folder(spark, shared) / f"barflow-{purpose}-{uuid.uuid4().hex}").create()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the ``with`` block, however the block ends.
+
+    An operator's lazy result still reads its intermediate tables, so only the caller knows when they can go. Write
+    or collect results inside the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager
@@ -119,5 +138,23 @@ def materialise(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """:func:`materialise` into a new scratch folder, which stays for as long as the result may be read."""
+    """:func:`materialise` into a new scratch folder, which stays until a :func:`scratch_scope` around it ends."""
     return materialise(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def computed_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished writing beneath ``folder``, or else those of ``compute``, written there.
+
+    Each attempt has a folder of its own and is marked only when whole, so what a killed one left is never read.
+    """
+    if finished := folder.matching(f"attempt-*/{_FINISHED}"):
+        return folder.spark.read.parquet(finished[0].parent.path)
+    attempt = (folder / f"attempt-{uuid.uuid4().hex}").create()
+    try:
+        with scratch_scope():
+            rows = materialise(compute(), attempt)
+    except Exception:
+        attempt.remove()
+        raise
+    (attempt / _FINISHED).touch()
+    return rows

@@ -19,11 +19,16 @@ from barflow.plans.analysis import refresh_analysis
 from barflow.plans.loading import store_responses
 from barflow.plans.warehouse import Warehouse
 from barflow.schemas import BAR_KEY, ENTRY_KEY
+from barflow.sources.folders import scratch_scope
 from barflow.sources.tables import RevisedTable, Table
 
 
 def _for_each_batch(stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: action(batch))
+    def write(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            action(batch)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
 def merge_latest_bars(raw_entries: DataFrame, table: RevisedTable) -> DataFrame:

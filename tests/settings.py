@@ -1,5 +1,6 @@
-"""Running part of a test under other Spark settings."""
+"""Running part of a test under other Spark settings, and looking into the shared folder that one of them names."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,3 +19,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def shared_folders(spark: SparkSession) -> set[str]:
+    return set(os.listdir(spark.conf.get("spark.checkpoint.dir")))

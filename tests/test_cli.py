@@ -6,6 +6,7 @@ from barflow import cli, schemas
 from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
 from tests.builders import body, day, fields, frame, response, rows_of
+from tests.settings import shared_folders
 
 
 @pytest.fixture
@@ -47,6 +48,13 @@ def test_ingest_needs_a_key_and_reports_an_unreachable_service(run, monkeypatch)
     assert "|A|0|failed|" in run(line)
 
 
+def test_a_command_leaves_its_output_and_no_scratch(spark, tmp_path, run, data_root):
+    before = shared_folders(spark)
+    run(f"query market_summary {data_root / 'sf0.001'} --output {{tmp}}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/*").count() > 0
+    assert shared_folders(spark) == before
+
+
 def test_backfill_and_query(run, data_root):
     data_dir = data_root / "sf0.001"
     assert "|0|" not in run(f"backfill --warehouse {{tmp}}/w --prices {data_dir}/{schemas.PRICE_TABLE}.parquet")

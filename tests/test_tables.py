@@ -9,10 +9,11 @@ import pytest
 
 from barflow import schemas
 from barflow.schemas import BAR_KEY
-from barflow.sources.folders import Folder, scratch_folder, temporary_folder
+from barflow.sources.folders import Folder, computed_once, scratch_folder, scratch_scope, stored, temporary_folder
 from barflow.sources.tables import BucketedTable, ParquetTable, RevisedTable, insert_if_absent
 from tests.builders import bar, frame, rows_of
 from tests.physical import shuffles
+from tests.settings import shared_folders
 
 
 def bars(spark, *rows):
@@ -145,6 +146,32 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert not folder.exists()
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope():
+        outer = scratch_folder(spark, "outer")
+        with pytest.raises(ZeroDivisionError), scratch_scope(), temporary_folder(spark, "removed-twice"):
+            inner = scratch_folder(spark, "inner")
+            raise ZeroDivisionError
+        assert outer.exists() and not inner.exists()
+        after_inner = scratch_folder(spark, "after-inner")
+    assert earlier.exists() and not outer.exists() and not after_inner.exists()
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_only_a_finished_result_is_reused(spark, tmp_path, count):
+    folder, before = Folder(spark, tmp_path), shared_folders(spark)
+    spark.range(7).write.parquet(str(tmp_path / "attempt-killed"))
+    with pytest.raises(Exception, match="made to fail"):
+        computed_once(folder, lambda: failing(stored(spark.range(1, 3).toDF("volume"), "input")))
+    assert os.listdir(tmp_path) == ["attempt-killed"]
+
+    first = computed_once(folder, lambda: stored(spark.range(count), "input"))
+    again = computed_once(folder, lambda: pytest.fail("computed twice"))
+    assert first.count() == again.count() == count and again.dtypes == first.dtypes
+    assert shared_folders(spark) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
