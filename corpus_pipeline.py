@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. Each result is written
-to the shared scratch folder and read back, so a lost executor never costs more than part of one stage.
+to the shared scratch folder and read back, so a lost executor never costs more than part of one stage. Given a work
+folder, the results are kept there instead, and a job that was stopped goes on after its last finished stage.
 
 Every stage reads texts of any length whole and turns an empty table into an empty one. All but the last pass on
 their rows unchanged, with any further columns, whatever those are called.
 """
 
 import argparse
+import hashlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,7 @@ from barflow.llm.mixing import cyclic_weights, mix_sources
 from barflow.llm.quality import keep_good
 from barflow.llm.simhash import drop_near_duplicates
 from barflow.session import get_session
-from barflow.sources.folders import Folder, materialise, scratch_folder
+from barflow.sources.folders import Folder, computed_once, materialise, scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -72,39 +75,56 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    return _apply(spark, STAGES, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``.
+
+    With ``work_dir``, a stage that finished there for the same input files is not run again. Files are told apart by
+    their paths, so take a new folder after overwriting one in place or changing a stage.
+    """
+    return _apply(spark, STAGES, sf_dir, work_dir)
 
 
-def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+def training_sequences(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """As :func:`run`, but ending in what a trainer reads: each sequence's token ids and the bounds of its pieces."""
-    return queries.training_sequences(_apply(spark, STAGES[:-1], sf_dir))
+    return queries.training_sequences(_apply(spark, STAGES[:-1], sf_dir, work_dir))
 
 
-def _apply(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
-    """A stage's files are removed once the next has written its own."""
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str, work_dir: str | None) -> DataFrame:
+    """A stage's intermediate tables go when it ends. Outside a work folder, so does the result of the one before."""
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    if work_dir:
+        work = Folder(spark, work_dir) / _input_digest(spark, sf_dir)
+        for name, stage in stages:
+            docs = computed_once(work / name, partial(stage, spark, docs, sf_dir))
+        return docs
     for name, stage in stages:
         folder = scratch_folder(spark, name)
-        docs = materialise(stage(spark, docs, sf_dir), folder)
+        with scratch_scope():
+            docs = materialise(stage(spark, docs, sf_dir), folder)
         if previous:
             previous.remove()
         previous = folder
     return docs
 
 
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    files = (path for name in ("documents", "labels") for path in queries.read_table(spark, sf_dir, name).inputFiles())
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", metavar="FOLDER", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", metavar="OUTPUT", help="a new folder for the result")
     parser.add_argument("--sequences", action="store_true", help="write token ids instead of places and checksums")
+    parser.add_argument("--work", metavar="FOLDER", help="keep every stage's result here, and resume from them")
     args = parser.parse_args(arguments)
     spark = get_session()
     # Spark would only notice once all stages have run.
     if Folder(spark, args.output).exists():
         parser.error(f"{args.output} exists already")
-    (training_sequences if args.sequences else run)(spark, args.data_dir).write.parquet(args.output)
+    with scratch_scope():
+        (training_sequences if args.sequences else run)(spark, args.data_dir, args.work).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ from barflow.sources.datasets import dataset_path
 from barflow.sources.folders import stored
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.settings import shared_folders
 
 CLEAN, JUNK, EXACT_COPIES, NEAR_COPIES = range(100, 300), range(300, 360), range(400, 430), range(500, 503)
 
@@ -59,8 +60,9 @@ def test_all_stages_but_the_last_return_whole_documents(results):
 def test_the_script_writes_sequences_that_hold_the_documents_tokens(spark, tmp_path, library_ids):
     generator = random.Random(12)
     rows = [(doc_id, prose(generator, 6000 if doc_id == 0 else 200), "a") for doc_id in range(30)]
-    output = str(tmp_path / "sequences")
+    output, before = str(tmp_path / "sequences"), shared_folders(spark)
     corpus_pipeline.main([write_tables(spark, tmp_path, rows, []), output, "--sequences"])
+    assert shared_folders(spark) == before
 
     pieces = {}
     for sequence in spark.read.parquet(output).collect():
@@ -78,5 +80,30 @@ def test_the_script_refuses_an_existing_output_before_reading_anything(spark, tm
         corpus_pipeline.main([str(tmp_path / "absent"), str(tmp_path)])
 
 
+def test_a_stopped_run_resumes_but_other_input_starts_afresh(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1)])
+    work = str(tmp_path / "work")
+    first, second = (
+        write_tables(spark, tmp_path / str(size), [(doc_id, "text", "a") for doc_id in range(size)], [])
+        for size in (3, 4)
+    )
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, first, work)
+    assert rows_of(corpus_pipeline.run(spark, first, work), "doc_id") == [(2,)]
+    assert calls == [0, 1, 1]
+    assert rows_of(corpus_pipeline.run(spark, second, work), "doc_id") == [(2,), (3,)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
