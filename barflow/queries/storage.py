@@ -18,12 +18,15 @@ from barflow.queries.analysis import analysis_sql
 from barflow.queries.archive import DEDUPE_FIRST_WINS_SQL
 from barflow.queries.responses import CLASSIFIED_RESPONSES, CLEAN_BARS_SQL
 from barflow.schemas import PRICE_TABLE
-from barflow.session import estimated_bytes
+from barflow.session import session_with_tasks
 from barflow.sources.datasets import LAYOUTS, read_dataset, read_prices, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.landing import Landing
 from barflow.sources.tables import buckets_for
 
+# About the least that a bar's date, field names and values take up in the body of a response.
+_BODY_BYTES_PER_BAR = 100
+
 IMPORTED_BARS = f"SELECT * FROM {PRICE_TABLE} QUALIFY id = min(id) OVER (PARTITION BY symbol, date)"
 FIRST_RESPONSE_BARS = f"""
 SELECT symbol, date, open, high, low, close, volume, arrival_seq FROM ({CLEAN_BARS_SQL})
@@ -34,14 +37,21 @@ def scratch_warehouse(
     spark: SparkSession, data_dir: str, sized_for: str = PRICE_TABLE, audited: bool = False
 ) -> Warehouse:
     """A new warehouse in the shared scratch space, with enough buckets for the named table."""
-    buckets = buckets_for(spark, estimated_bytes(read_dataset(spark, data_dir, sized_for)))
+    buckets = buckets_for(spark, _estimated_bars(read_dataset(spark, data_dir, sized_for)))
     return Warehouse(scratch_folder(spark, "warehouse"), buckets=buckets, audited=audited)
 
 
-def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _estimated_bars(rows: DataFrame) -> int:
+    """One for each row, or for responses as many as their bodies have room for."""
+    if "body" not in rows.columns:
+        return rows.count()
+    return (rows.selectExpr("sum(octet_length(body))").first()[0] or 0) // _BODY_BYTES_PER_BAR
+
+
+def stocked_warehouse(spark: SparkSession, data_dir: str, audited: bool = False) -> Warehouse:
     """A scratch warehouse that has taken over the stored bars."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    import_prices(read_prices(spark, data_dir), warehouse)
+    warehouse = scratch_warehouse(spark, data_dir, audited=audited)
+    import_prices(read_prices(session_with_tasks(spark, warehouse.prices.buckets), data_dir), warehouse)
     return warehouse
 
 
@@ -133,8 +143,7 @@ FROM ({DEDUPE_FIRST_WINS_SQL}) ANTI JOIN {PRICE_TABLE} USING (symbol, date)"""
 
 def audit_columns(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The analysis table of an audited warehouse: with row ids, and ``processed_at`` the run's time or else now."""
-    warehouse = scratch_warehouse(spark, data_dir, audited=True)
-    import_prices(read_prices(spark, data_dir), warehouse)
+    warehouse = stocked_warehouse(spark, data_dir, audited=True)
     rebuild_analysis(warehouse, run_time)
     return warehouse.analysis.read()
 

@@ -32,6 +32,17 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     return separate
 
 
+def session_with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """A :func:`separate_session` that cuts the files it reads, and its shuffles, into ``tasks`` pieces or more.
+
+    Spark sizes tasks by compressed bytes, which leaves each with millions of bars to group or sort.
+    """
+    scans = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {"spark.sql.files.minPartitionNum": scans, "spark.sql.shuffle.partitions": shuffles}
+    return separate_session(spark, {key: str(max(count, tasks)) for key, count in pieces.items()})
+
+
 def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows, to be computed in a :func:`separate_session`."""
     spark, name = rows.sparkSession, f"barflow_{uuid.uuid4().hex}"

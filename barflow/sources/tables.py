@@ -21,6 +21,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from barflow.session import estimated_bytes, under_settings
 from barflow.sources.folders import Folder, read_parquet
 
+# One task sorts a whole bucket. An analysed bar takes about 400 bytes there, however well it compresses on disk.
+BUCKET_ROWS = 500_000
 BUCKET_BYTES = 256 * 2**20
 _MAX_BUCKETS = 100_000
 _COMPLETE = "_COMPLETE"
@@ -54,9 +56,9 @@ def insert_if_absent(table: Table, rows: DataFrame, key: Sequence[str], among: C
     return table.append(rows.join(stored, list(key), "left_anti"))
 
 
-def buckets_for(spark: SparkSession, table_bytes: int) -> int:
-    """A bucket count that keeps all cores busy and gives each task a few hundred megabytes at most."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(table_bytes / BUCKET_BYTES))
+def buckets_for(spark: SparkSession, bars: int) -> int:
+    """A bucket count for so many bars that keeps all cores busy and each task within a few hundred megabytes."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(bars / BUCKET_ROWS))
     return min(wanted, _MAX_BUCKETS)
 
 
@@ -176,7 +178,7 @@ class BucketedTable(ParquetTable):
         super().__init__(folder, schema)
         if buckets is None:
             versions = self._versions.complete()
-            buckets = self._buckets(versions[-1]) if versions else buckets_for(folder.spark, table_bytes=0)
+            buckets = self._buckets(versions[-1]) if versions else buckets_for(folder.spark, bars=0)
         self.buckets = int(buckets)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -184,9 +186,11 @@ class BucketedTable(ParquetTable):
         return super().append(under_settings(rows, _JOIN_IN_PLACE))
 
     def compact(self, bucket_bytes: int = BUCKET_BYTES) -> None:
-        """Rewrite the table as a file per bucket, with more buckets if they have outgrown ``bucket_bytes``."""
-        needed = math.ceil(estimated_bytes(self.read_parts(self.parts())) / bucket_bytes) if self.parts() else 0
-        self.buckets = max(self.buckets, min(needed, _MAX_BUCKETS))
+        """Rewrite the table as a file per bucket, with more if they outgrew ``BUCKET_ROWS`` or ``bucket_bytes``."""
+        if parts := self.parts():
+            rows = self.read_parts(parts)
+            needed = math.ceil(max(rows.count() / BUCKET_ROWS, estimated_bytes(rows) / bucket_bytes))
+            self.buckets = max(self.buckets, min(needed, _MAX_BUCKETS))
         super().compact()
 
     def _suffix(self) -> str:
