@@ -10,7 +10,7 @@ from barflow.queries.analysis import analysis_sql
 from barflow.queries.archive import CAST_BARS_SQL, STORABLE_CONDITION
 from barflow.queries.responses import CLASSIFIED_RESPONSES
 from barflow.queries.storage import IMPORTED_BARS, NEW_BARS_SQL, stocked_warehouse
-from barflow.session import separate_session
+from barflow.session import separate_session, session_with_tasks
 from barflow.sources.datasets import read_dataset, read_responses
 from barflow.sources.folders import scratch_folder
 from barflow.sources.tables import ParquetTable, RevisedTable, buckets_for
@@ -20,9 +20,10 @@ from barflow.streaming.replay import batches_in_arrival_order, batches_out_of_or
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Stream the archive out of order into an empty table that keeps the latest version of every bar."""
-    archive = read_dataset(spark, data_dir, "raw_bars")
+    entries = read_dataset(spark, data_dir, "raw_bars").count()
+    archive = read_dataset(session_with_tasks(spark, buckets_for(spark, entries // batches)), data_dir, "raw_bars")
     folder = scratch_folder(spark, "latest-bars")
-    table = RevisedTable(folder / "table", schemas.LATEST_BARS, buckets_for(spark, archive.count()))
+    table = RevisedTable(folder / "table", schemas.LATEST_BARS, buckets_for(spark, entries))
     job = partial(jobs.upsert_bars, table=table, checkpoint=(folder / "checkpoint").path)
     replay(archive, batches_out_of_order(batches), job)
     return table.read().drop("pos")
