@@ -18,12 +18,13 @@ from barflow.operators.monitoring import watched_symbols
 from barflow.operators.responses import route
 from barflow.plans.warehouse import Warehouse
 from barflow.schemas import BAR_KEY, ENTRY_KEY
-from barflow.sources.folders import materialise, stored, temporary_folder
+from barflow.sources.folders import materialise, materialise_apart, stored, temporary_folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService, fetch
 from barflow.sources.tables import Table, insert_if_absent
 
 _LEAST_SLICES = 4
+_OUTCOME = "CASE WHEN error_kind IS NOT NULL THEN 'failed' WHEN reason IS NOT NULL THEN 'rejected' ELSE 'storable' END"
 
 
 def fetch_and_land(
@@ -64,14 +65,23 @@ def store_bars(bars: DataFrame, warehouse: Warehouse, earliest: date | None = No
 
 @contextmanager
 def _loaded(responses: DataFrame, warehouse: Warehouse) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Load in one pass over the bodies. Gives the screened responses, for the block only, and the bars saved."""
+    """Load in one pass over the bodies. Gives the screened responses, for the block only, and the bars saved.
+
+    The screened rows are staged by outcome, so that each table's load reads only the rows meant for it.
+    """
+    tagged = validation.screen(responses).withColumn("outcome", F.expr(_OUTCOME))
+    # As text, the date comes back unchanged whatever the JVM's calendar and time zone.
+    bounds = ["min(arrival_seq) AS arrival_seq", "string(min(date)) AS date"]
     with temporary_folder(warehouse.spark, "load") as staging:
-        screened = materialise(validation.screen(responses), staging)
-        first_seq, earliest = screened.selectExpr("min(arrival_seq)", "min(date)").first()
-        this_load = F.col("arrival_seq") >= first_seq
-        insert_if_absent(warehouse.failed_responses, route(screened).failed, ["arrival_seq"], this_load)
-        insert_if_absent(warehouse.rejected_entries, validation.rejected_entries(screened), ENTRY_KEY, this_load)
-        yield screened, store_bars(loading.bars_to_load(screened), warehouse, earliest)
+        screened, least = materialise_apart(tagged, staging, "outcome", bounds)
+        failed = screened.where("outcome = 'failed'")
+        rejected = screened.where("outcome = 'rejected'")
+        storable = screened.where("outcome = 'storable'")
+        this_load = F.col("arrival_seq") >= least["arrival_seq"]
+        earliest = date.fromisoformat(least["date"]) if least["date"] else None
+        insert_if_absent(warehouse.failed_responses, route(failed).failed, ["arrival_seq"], this_load)
+        insert_if_absent(warehouse.rejected_entries, validation.rejected_entries(rejected), ENTRY_KEY, this_load)
+        yield screened, store_bars(loading.bars_to_load(storable), warehouse, earliest)
 
 
 def store_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,12 +10,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.session import under_settings
+
 # Parquet options for short-lived files. Dictionaries cost more to build than they save, and small row groups
 # let many tasks read what few have written.
 READ_ONCE = {"parquet.enable.dictionary": False, "parquet.block.size": 4 * 2**20}
+# A task keeps a file open for each subfolder, with one small row group in memory. Otherwise it would sort all its rows.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 _FINISHED = "_FINISHED"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -131,10 +136,25 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str] =
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def materialise(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Compute ``rows`` once, into an empty folder. Unlike a cache, the copy outlives any executor."""
-    rows.write.mode("append").options(**READ_ONCE).parquet(folder.path)
-    return read_parquet(rows.sparkSession, rows.schema, [folder.path])
+def materialise(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into an empty folder. Unlike a cache, the copy outlives any executor.
+
+    A column to ``partition_by`` names each row's subfolder, and is left out of the copy.
+    """
+    rows.write.mode("append").options(**READ_ONCE).parquet(folder.path, partitionBy=partition_by)
+    written = StructType([field for field in rows.schema if field.name != partition_by])
+    return read_parquet(rows.sparkSession, written, [folder.path])
+
+
+def materialise_apart(rows: DataFrame, folder: Folder, by: str, totals: Sequence[str]) -> tuple[DataFrame, dict]:
+    """:func:`materialise` with separate files for each of the few values of the column ``by``.
+
+    Returns all the rows, of which a filter on ``by`` reads only those it keeps, and the values of the aggregates in
+    ``totals`` by name. These are taken while the rows are written, and so need no pass of their own.
+    """
+    observation = Observation()
+    materialise(under_settings(rows, WRITE_UNSORTED).observe(observation, *map(F.expr, totals)), folder, by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), observation.get
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barflow.session import under_settings
-from barflow.sources.folders import READ_ONCE, temporary_folder
-
-# A task keeps a file open for each batch, with one small row group in memory. Otherwise it would sort all its rows.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+from barflow.sources.folders import READ_ONCE, WRITE_UNSORTED, temporary_folder
 
 
 def batches_in_arrival_order(rows: DataFrame, batches: int) -> Column:
@@ -34,7 +31,7 @@ def replay(rows: DataFrame, batch_number: Column, job: Callable[[DataFrame], Dat
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", (folder / "inbox").create()
-        numbered = under_settings(rows.withColumn("batch", batch_number), _WRITE_UNSORTED)
+        numbered = under_settings(rows.withColumn("batch", batch_number), WRITE_UNSORTED)
         numbered.write.options(**READ_ONCE).partitionBy("batch").parquet(waiting.path)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
         writer = job(stream).trigger(availableNow=True)

@@ -1,6 +1,36 @@
-"""Looking at the plans that Spark chooses."""
+"""Looking at the plans that Spark chooses, and at what their stages do."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Stage(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    rows_written: int
+    memory: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the ``with`` block has ended, holds the stages of the jobs run in it, in order."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    for run in map(store.lastStageAttempt, sorted(numbers)):
+        stages.append(
+            Stage(run.inputRecords(), run.shuffleWriteRecords(), run.outputRecords(), run.peakExecutionMemory())
+        )
 
 
 def plan_of(result: DataFrame) -> str:

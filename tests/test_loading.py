@@ -16,6 +16,7 @@ from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
 from tests.builders import bar, body, day, entry, fields, frame, response, rows_of
+from tests.physical import stages_run
 
 
 @pytest.fixture
@@ -106,6 +107,35 @@ def test_failures_and_bad_entries_are_set_aside_once(spark, warehouse):
     ]
 
 
+def test_a_load_reads_each_screened_row_once_and_stages_them_unsorted(spark, warehouse):
+    text = body(*((day(number), fields("10" if number % 10 else "n/a")) for number in range(100)))
+    responses = frame(spark, [response(1, "A", text), response(2, "B", text), response(3, "C", "")], schemas.RESPONSES)
+    with stages_run(spark) as stages:
+        loading.store_responses(responses, warehouse)
+    assert (stages[0].rows_written, stages[0].memory) == (201, 0)
+    assert [stage.rows_read for stage in stages if stage.rows_read] == [1, 20, 180]
+
+
+@pytest.mark.parametrize(
+    ("rows", "bars", "failed", "rejected"),
+    [
+        ([], 0, 0, 0),
+        ([response(1, "A", None), response(2, None, None, None)], 0, 2, 0),
+        ([response(1, "A", body(("undated", fields())))] * 2, 0, 0, 1),
+        ([response(1, None, closes(d1=1)), *[response(2, "", closes(d1=1))] * 2], 1, 0, 1),
+        ([response(1, "A", "", 503)] * 2, 0, 2, 0),
+        ([response(-(2**63), "A", body(("0001-01-01", fields()), ("", None)))], 1, 0, 1),
+    ],
+)
+def test_empty_and_odd_loads_can_be_repeated(spark, warehouse, rows, bars, failed, rejected):
+    for saved in (bars, 0):
+        report = loading.load_responses(frame(spark, rows, schemas.RESPONSES), warehouse)
+        assert report.sparkSession is spark
+        assert sum(row.rows_saved for row in report.collect()) == saved
+    tables = warehouse.prices, warehouse.failed_responses, warehouse.rejected_entries
+    assert [table.read().count() for table in tables] == [bars, failed, rejected]
+
+
 def test_the_daily_job(spark, warehouse, tmp_path):
     answers = {"A": (200, closes(d1=1, d2=2)), "TOTAL": (200, closes(d1=1)), "B": (200, "<html>")}
     # The address and the key are made up. A symbol without an answer fails in transport.
