@@ -3,6 +3,8 @@
 The series work on one selection or on many: a ``selection_id`` column is carried along if there is one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def history(analysis: DataFrame) -> DataFrame:
     return analysis.selectExpr(*BAR_COLUMNS, *_averages(analysis), "daily_return", "daily_range", "signal")
 
 
-def latest_per_symbol(analysis: DataFrame) -> DataFrame:
-    """Each symbol's own newest row, whichever date its history ends on."""
-    return first_per_group(analysis.selectExpr(*SNAPSHOT_COLUMNS), ["symbol"], order="date DESC")
+def latest_per_symbol(analysis: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """The ``columns`` of each symbol's own newest row, whichever date its history ends on."""
+    return first_per_group(analysis.selectExpr(*columns), ["symbol"], order="date DESC")
 
 
 def distinct_symbols(bars: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """A cold start, or recovery from lost tables, with nothing but the landed responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barflow.operators.serving import latest_per_symbol
+from barflow.operators.serving import SNAPSHOT_COLUMNS, latest_per_symbol
 from barflow.plans.analysis import rebuild_analysis
 from barflow.plans.loading import store_responses
 from barflow.plans.warehouse import Warehouse
@@ -20,6 +19,8 @@ def rebuild_from_landing(landing: Landing, warehouse: Warehouse) -> DataFrame:
     warehouse.reset()
     store_responses(responses, warehouse)
     rebuild_analysis(warehouse)
-    analysis = warehouse.analysis.read()
-    extent = analysis.groupBy("symbol").agg(F.expr("count(*) AS bars"), F.expr("min(date) AS first_date"))
-    return extent.join(latest_per_symbol(analysis), "symbol")
+    # Ordered like the window that finds the newest row, so that both share one scan, one sort and one pass.
+    whole = "OVER (PARTITION BY symbol ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    counted = warehouse.analysis.read().selectExpr("*", f"count(*) {whole} AS bars", f"min(date) {whole} AS first_date")
+    figures = [name for name in SNAPSHOT_COLUMNS if name != "symbol"]
+    return latest_per_symbol(counted, ["symbol", "bars", "first_date", *figures])

@@ -16,7 +16,7 @@ from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
 from tests.builders import bar, body, day, entry, fields, frame, response, rows_of
-from tests.physical import stages_run
+from tests.physical import plan_of, shuffles, stages_run
 
 
 @pytest.fixture
@@ -181,6 +181,21 @@ def test_recovery_uses_the_landed_files_alone(spark, warehouse, tmp_path):
     assert rows_of(rebuild_from_landing(landing, warehouse)) == [("A", 2, day(1), day(3), 15, 50, 100, "HOLD")]
 
 
+def test_the_snapshot_of_a_recovery_takes_one_scan_of_the_analysis_table(spark, warehouse, tmp_path):
+    landing = Landing(Folder(spark, tmp_path / "landing"))
+    landing.begin("monday")
+    assert rows_of(rebuild_from_landing(landing, warehouse)) == []
+
+    rows = [response(1, "A", closes(d2=10, d5=15)), response(2, "", closes(d9=3)), response(3, None, closes(d1=1))]
+    landing.write(frame(spark, [*rows, *rows, response(4, "B", None)], schemas.RESPONSES), "monday")
+    snapshot = rebuild_from_landing(landing, warehouse)
+    assert (plan_of(snapshot).count("FileScan"), shuffles(snapshot)) == (1, 0)
+    assert rows_of(snapshot) == [
+        ("", 1, day(9), day(9), 3, None, 100, "HOLD"),
+        ("A", 2, day(2), day(5), 15, 50, 100, "HOLD"),
+    ]
+
+
 def test_audit_columns(spark):
     bars = frame(spark, [bar("A", 1)], schemas.BARS)
     moment = datetime(2024, 10, 6, 2, 30)
