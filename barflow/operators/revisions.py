@@ -28,7 +28,7 @@ def revision_history(entries: DataFrame, hot_from: int | None = HOT_GROUP_ROWS)
         blocked = incoming_bars(many).withColumn("block", sequence_block(many, "arrival_seq"))
         return _join_up(_runs(spread(blocked, *_BLOCK_KEY), _BLOCK_KEY))
 
-    versions = by_group_size(entries, ("symbol", "date_text"), hot_from, whole, in_blocks)
+    versions = by_group_size(entries, ("symbol", "date_text"), hot_from, whole, in_blocks, pooled=True)
     return versions.selectExpr(*BAR_KEY, "version", "quote.*", "from_seq", "to_seq", "deliveries")
 
 

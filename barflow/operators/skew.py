@@ -13,6 +13,8 @@ HOT_GROUP_ROWS = 250_000
 # As many as the bits of the mask in which a group records its salts.
 _SALTS = 64
 _SAMPLES_PER_BLOCK = 8
+# Small groups alone fill a pool only once every task of a shuffle has the rows of this many hot groups.
+_POOLS_PER_TASK = 64
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,9 +34,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Such rows compress well, and Spark would merge their partitions again unless their number is stated.
     """
+    return rows.repartition(_shuffle_tasks(rows), *key)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
 
 def place_among(value: str, cuts: Sequence[int]) -> Column:
@@ -60,20 +65,29 @@ def sequence_block(rows: DataFrame, counter: str) -> Column:
 
 
 def by_group_size(
-    rows: DataFrame, group: Sequence[str], hot_from: int | None, ordinary: Step, hot: Step
+    rows: DataFrame, group: Sequence[str], hot_from: int | None, ordinary: Step, hot: Step, pooled: bool = False
 ) -> DataFrame:
     """Apply ``hot`` to every group of over ``hot_from`` rows, and the cheaper ``ordinary`` to the rest.
 
     The groups are counted by a hash of their key, in a job over the key columns. It is skipped only when
     ``hot_from`` is ``None`` because the caller knows a bound.
+
+    Where most groups have just a few rows, that job would shuffle nearly a count per row. If ``pooled``, many groups
+    share each count, and they are counted one by one only if some pool is large enough to hold a hot one.
     """
+
+    def over_limit(counted: Column) -> DataFrame:
+        return rows.groupBy(counted.alias("_hot_key")).count().where(f"count > {int(hot_from)}").drop("count")
+
     if hot_from is None:
         return ordinary(rows)
     key = F.xxhash64(*group)
-    crowded = rows.groupBy(key.alias("_hot_key")).count().where(f"count > {int(hot_from)}").drop("count")
-    if crowded.isEmpty():
+    pool = F.pmod(key, _POOLS_PER_TASK * _shuffle_tasks(rows)) if pooled else key
+    if over_limit(pool).isEmpty():
+        return ordinary(rows)
+    crowded = stored(over_limit(key), "hot-groups")
+    if pooled and crowded.isEmpty():
         return ordinary(rows)
-    crowded = stored(crowded, "hot-groups")
     few, many = (rows.join(crowded, key == F.col("_hot_key"), how) for how in ("left_anti", "left_semi"))
     return ordinary(few).unionByName(hot(many))
 

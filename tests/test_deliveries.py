@@ -10,6 +10,7 @@ from barflow.operators import deliveries, revisions
 from barflow.operators.cleaning import rename_fields
 from tests import by_hand
 from tests.builders import bar, day, dirty_archive, entry, frame, in_order, rows_of
+from tests.physical import stages_run
 
 ARCHIVE = dirty_archive(random.Random(3))
 INCOMING = by_hand.incoming_bars(ARCHIVE)
@@ -75,6 +76,23 @@ def test_revision_history_is_the_same_whole_and_split(spark, hot_from):
     assert rows_of(found) == in_order(versions_by_hand(INCOMING))
 
 
+def test_the_search_for_hot_bars_does_not_shuffle_a_count_per_bar(spark):
+    rows = [entry(f"S{seq}", seq, number, pos=number) for seq in range(200) for number in range(100)]
+    archive = rename_fields(frame(spark, rows, schemas.RAW_ENTRIES))
+    with stages_run(spark) as stages:
+        revisions.revision_history(archive)
+    assert 0 < sum(stage.rows_shuffled for stage in stages) < len(rows) / 10
+
+
+@pytest.mark.parametrize("hot_from", [1_000_000, 2])
+def test_revision_history_of_empty_and_odd_archives(spark, hot_from):
+    assert rows_of(revisions.revision_history(entries(spark, []), hot_from)) == []
+    unnamed = [entry(None, 1, 1), ("A", 2, 0, None, None)]
+    hidden = [entry("", 4, 1, close="1"), entry("", 4, 1, pos=1, close=None)]
+    found = revisions.revision_history(entries(spark, [*unnamed, entry("", 3, 1), *hidden] * 3), hot_from)
+    assert rows_of(found) == [("", day(1), 1, 9, 11, 8, 10, 100, 3, None, 1)]
+
+
 def test_versions_that_span_many_stretches_are_joined_up(spark):
     generator = random.Random(5)
     rows = []

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators import skew
@@ -31,6 +32,15 @@ def test_every_hot_group_is_found_however_small_the_table(spark):
     assert rows_of(marked.groupBy("hot").count()) == [(False, 1500), (True, 4500)]
 
 
+@pytest.mark.parametrize(("null_keys", "hot_from", "hot"), [(100, 100, 0), (101, 100, 101), (2, 2, 0), (3, 2, 3)])
+def test_pooled_counts_find_exactly_the_hot_groups(spark, null_keys, hot_from, hot):
+    rows = spark.range(6000).selectExpr(f"if(id < {null_keys}, NULL, id) AS key")
+    steps = lambda few: few.selectExpr("false AS hot"), lambda many: many.selectExpr("true AS hot")
+    marked = skew.by_group_size(rows, ["key"], hot_from, *steps, pooled=True)
+    assert ("Union" in plan_of(marked)) == bool(hot)
+    assert rows_of(marked, "count(*)", "count_if(hot)") == [(6000, hot)]
+
+
 def test_more_than_a_thousand_hot_keys_are_all_spread(spark):
     requests = spark.range(1200 * 40).selectExpr("id", "id % 1200 AS key")
     joined = skew.join_spreading_hot_keys(requests, spark.range(1200).toDF("key"), "key", "id", rows_per_task=2)
