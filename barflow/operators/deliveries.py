@@ -24,13 +24,14 @@ def valid_entries(entries: DataFrame) -> DataFrame:
 def keyed_entries(entries: DataFrame) -> DataFrame:
     """The typed entries that name a bar. One that is not clean stays: it hides earlier ones of its delivery."""
     named = cast_bars(entries).where(f"{validity.symbol_fits()} AND date IS NOT NULL")
-    return named.selectExpr(*BAR_COLUMNS, *ENTRY_KEY, f"{validity.is_clean()} AS is_clean")
+    # These rows are about to be shuffled. What a delivery's entries share comes first, where it compresses as one.
+    return named.selectExpr("symbol", *ENTRY_KEY, "date", *QUOTE_COLUMNS)
 
 
 def last_of_each_delivery(keyed: DataFrame) -> DataFrame:
     """The incoming bars among :func:`keyed_entries`."""
     last = first_per_group(keyed, (*BAR_KEY, "arrival_seq"), order="pos DESC")
-    return last.where("is_clean").drop("pos", "is_clean")
+    return last.where(validity.is_clean()).selectExpr(*BAR_COLUMNS, "arrival_seq")
 
 
 def incoming_bars(entries: DataFrame) -> DataFrame:

@@ -41,6 +41,14 @@ def shuffles(result: DataFrame) -> int:
     return plan_of(result).count(" Exchange ")
 
 
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """Of the last shuffle in a plan without joins. Adaptive execution must be off."""
+    node = result._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    return list(node.schema().fieldNames())
+
+
 def largest_generated_method(result: DataFrame) -> int:
     """In bytes of bytecode. Adaptive execution must be off, or the query already run."""
     stages = result._jdf.queryExecution().debug().codegenToSeq()

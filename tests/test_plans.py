@@ -12,7 +12,7 @@ from barflow.queries.storage import stocked_warehouse
 from barflow.schemas import BAR_KEY, PRICE_TABLE
 from barflow.sources.datasets import read_dataset
 from barflow.sources.tables import ParquetTable, insert_if_absent
-from tests.physical import largest_generated_method, plan_of, shuffles
+from tests.physical import largest_generated_method, plan_of, shuffled_columns, shuffles
 from tests.settings import session_setting
 
 # The JVM never compiles a method longer than this, which makes a stage several times slower.
@@ -117,6 +117,11 @@ def test_only_hot_bars_take_the_longer_way_to_their_revisions(entries):
     assert "ReusedExchange" in split
 
 
+def test_entries_are_shuffled_without_derived_columns_and_with_their_delivery_first(entries):
+    shuffled = shuffled_columns(revision_history(entries))
+    assert shuffled == ["symbol", "arrival_seq", "pos", "date", "open", "high", "low", "close", "volume"]
+
+
 def test_the_retry_queue_shuffles_no_bodies(table):
     plan = plan_of(monitoring.retry_queue(table("watchlist"), table("payloads")))
     assert plan.count("from_json") == plan_of(responses.classify(table("payloads")).drop("error")).count("from_json")
