fetch_and_land_payloads: let each slice read only its own symbols

Symptom: The staged symbols were scanned once to count them and once more for every slice. Slices grow with the watchlist, so rows read grew with its square.
Evidence: For 9,718 symbols the query read 88,489 rows in 8 scans and 14 stages; five of the scans read the same staged rows.
Fix: Stage the symbols by hash quarter in small files, and count them during that write. A slice is now a quarter's folder or a run of files, so a stop still costs only the slice in progress.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 290 -> 418 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 1.63 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 2562 -> 1328 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 148.35 -> 9.77 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 518 -> 460 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 1.63 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -18,12 +18,14 @@ from barflow.operators.monitoring import watched_symbols
 from barflow.operators.responses import route
 from barflow.plans.warehouse import Warehouse
 from barflow.schemas import BAR_KEY, ENTRY_KEY
-from barflow.sources.folders import materialise, materialise_apart, stored, temporary_folder
+from barflow.sources.folders import Folder, materialise_apart, read_parquet, stored, temporary_folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService, fetch
 from barflow.sources.tables import Table, insert_if_absent
 
 _LEAST_SLICES = 4
+# Enough for slices of whole files to come out about equal.
+_FILES_PER_SLICE = 8
 _OUTCOME = "CASE WHEN error_kind IS NOT NULL THEN 'failed' WHEN reason IS NOT NULL THEN 'rejected' ELSE 'storable' END"
 
 
@@ -43,17 +45,30 @@ def fetch_and_land(
         pending = pending.join(landing.read(run).select("symbol"), "symbol", "left_anti")
     else:
         landing.begin(run)
+    connections = service.connections or spark.sparkContext.defaultParallelism
     with temporary_folder(spark, "pending-symbols") as folder:
-        pending = materialise(pending, folder)
-        symbols, connections = pending.count(), service.connections or spark.sparkContext.defaultParallelism
-        slices = max(min(symbols, _LEAST_SLICES), math.ceil(symbols / connections / requests_per_commit))
-        for number in range(slices):
-            # Hashed otherwise than between the connections, so that every slice uses all of them.
-            chosen = pending.where(f"pmod(hash(symbol), {slices}) = {number}")
+        for chosen in _slices(pending, folder, most=connections * requests_per_commit):
             landing.write(fetch(chosen, service, first_seq=time.time_ns() // 1000), run)
     return landing.read(run)
 
 
+def _slices(symbols: DataFrame, folder: Folder, most: int) -> Iterator[DataFrame]:
+    """Stage ``symbols`` in an empty folder, and give them back about a quarter, or ``most`` if fewer, at a time.
+
+    A slice is the folder of one quarter or else a run of files, so each row is read once however many there are.
+    """
+    # Hashed otherwise than between the connections, so that every slice uses all of them.
+    quartered = symbols.withColumn("_quarter", F.expr(f"pmod(hash(symbol), {_LEAST_SLICES})"))
+    rows_per_file = math.ceil(most / _FILES_PER_SLICE)
+    _, totals = materialise_apart(quartered, folder, "_quarter", ["count(*) AS symbols"], rows_per_file)
+    needed = math.ceil(totals["symbols"] / most)
+    pieces = [piece.path for piece in folder.matching("*/*.parquet" if needed > _LEAST_SLICES else "_quarter=*")]
+    slices = min(max(needed, _LEAST_SLICES), len(pieces))
+    for number in range(slices):
+        start, end = number * len(pieces) // slices, (number + 1) * len(pieces) // slices
+        yield read_parquet(symbols.sparkSession, symbols.schema, pieces[start:end])
+
+
 def store_bars(bars: DataFrame, warehouse: Warehouse, earliest: date | None = None) -> DataFrame:
     """Insert those of ``bars``, one per symbol and date, that are not stored yet, and return them.
 

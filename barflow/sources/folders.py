@@ -146,14 +146,17 @@ def materialise(rows: DataFrame, folder: Folder, partition_by: str | None = None
     return read_parquet(rows.sparkSession, written, [folder.path])
 
 
-def materialise_apart(rows: DataFrame, folder: Folder, by: str, totals: Sequence[str]) -> tuple[DataFrame, dict]:
+def materialise_apart(
+    rows: DataFrame, folder: Folder, by: str, totals: Sequence[str], rows_per_file: int | None = None
+) -> tuple[DataFrame, dict]:
     """:func:`materialise` with separate files for each of the few values of the column ``by``.
 
     Returns all the rows, of which a filter on ``by`` reads only those it keeps, and the values of the aggregates in
     ``totals`` by name. These are taken while the rows are written, and so need no pass of their own.
     """
-    observation = Observation()
-    materialise(under_settings(rows, WRITE_UNSORTED).observe(observation, *map(F.expr, totals)), folder, by)
+    file_size = {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)} if rows_per_file else {}
+    unsorted, observation = under_settings(rows, WRITE_UNSORTED | file_size), Observation()
+    materialise(unsorted.observe(observation, *map(F.expr, totals)), folder, by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), observation.get
 
 

@@ -18,6 +18,8 @@ from barflow.sources.folders import Folder
 from barflow.sources.landing import Landing
 from barflow.sources.quote_service import QuoteService
 from tests.builders import frame, response, rows_of
+from tests.physical import stages_run
+from tests.settings import shared_folders
 
 URL = "https://quotes.invalid/query"
 KEY = "made/up+key"
@@ -91,6 +93,35 @@ def test_a_run_stopped_halfway_keeps_what_it_had_landed(spark, tmp_path):
     assert sorted(path.read_text("utf-8") for path in (tmp_path / "log").iterdir()) == symbols
 
 
+@pytest.mark.parametrize(("requests_per_commit", "commits"), [(500, 4), (30, 5), (16, 10)])
+def test_pending_symbols_are_read_once_however_many_slices_they_make(spark, tmp_path, requests_per_commit, commits):
+    symbols = sorted(f"S{number}" for number in range(300))
+    service, landing = QuoteService(URL, KEY, lambda _: (200, ""), connections=2), Landing(Folder(spark, tmp_path))
+    with stages_run(spark) as stages:
+        landed = fetch_and_land(watchlist(spark, *symbols), service, landing, "monday", requests_per_commit)
+    slices = [stage.rows_read for stage in stages if stage.rows_read]
+    assert (len(slices), sum(slices)) == (commits, len(symbols))
+    assert max(slices) < 1.3 * len(symbols) / commits
+    assert rows_of(landed, "symbol") == [(symbol,) for symbol in symbols]
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], []),
+        ([(None, "east")], []),
+        ([("", None), ("", None), ("a=b/c", "west")], [("", "{'route': None}"), ("a=b/c", "{'route': 'west'}")]),
+    ],
+)
+def test_empty_and_odd_watchlists_reach_the_transport_with_their_own_tags_only(spark, tmp_path, rows, expected):
+    service, scratch = QuoteService(URL, KEY, lambda request: (200, str(request.tags))), shared_folders(spark)
+    tagged = frame(spark, rows, "symbol STRING, route STRING")
+    for _ in range(2):
+        landed = fetch_and_land(tagged, service, Landing(Folder(spark, tmp_path)), "monday")
+        assert rows_of(landed, "symbol", "body") == expected
+    assert shared_folders(spark) == scratch
+
+
 SERIES = '"Time Series (Daily)": {"2024-01-02": {"4. close": "10.1234", "5. volume": 1234, "}": "\\"1234"}}'
 
 
