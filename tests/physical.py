@@ -27,7 +27,9 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    for run in map(store.lastStageAttempt, sorted(numbers)):
+    # A job also lists the stages that it skipped, which a long session soon forgets.
+    ran = [info.stageId for info in map(tracker.getStageInfo, sorted(numbers)) if info and info.numCompletedTasks]
+    for run in map(store.lastStageAttempt, ran):
         stages.append(
             Stage(run.inputRecords(), run.shuffleWriteRecords(), run.outputRecords(), run.peakExecutionMemory())
         )
